@@ -1,0 +1,65 @@
+"""Score every smaller forest that a fitted forest contains.
+
+A forest's trees are independent, and a split does not depend on how deep the tree may still grow.
+The first t trees cut off at depth d are therefore a random forest of t trees and depth d in their
+own right. A grid over both settings needs one fit of the largest forest and one scoring pass.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossloom.workspace import new_folder
+
+
+def subforest_predictions(
+    forest: RandomForestRegressionModel, vectors: DataFrame, sizes: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Add ``predictions``: one for each (trees, depth) in ``sizes``."""
+    depths = sorted({depth for _, depth in sizes})
+    first_leaf, amounts = _leaf_amounts(_nodes(vectors.sparkSession, forest), depths)
+    tree_counts = np.array([trees for trees, _ in sizes])
+    depth_places = np.array([depths.index(depth) for _, depth in sizes])
+
+    @F.pandas_udf("array<double>")
+    def predictions(leaves: pd.Series) -> pd.Series:
+        running = amounts[np.stack(leaves).astype(int) + first_leaf].cumsum(axis=1)
+        return pd.Series(list(running[:, tree_counts - 1, depth_places] / tree_counts))
+
+    reached = forest.transform(vectors, {forest.leafCol: "leaves", forest.predictionCol: ""})
+    return reached.withColumn("predictions", predictions(vector_to_array("leaves"))).drop("leaves")
+
+
+def _nodes(spark: SparkSession, forest: RandomForestRegressionModel) -> pd.DataFrame:
+    """All nodes, tree by tree in preorder. Python can see them only in the saved model."""
+    folder = new_folder(spark, "forest")
+    forest.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild"
+    )
+    return nodes.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
+
+
+def _leaf_amounts(nodes: pd.DataFrame, depths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Each tree's first leaf, and what each leaf's rows get from the tree cut at each depth."""
+    place = np.arange(len(nodes))
+    root = place - nodes.id.to_numpy()
+    children = nodes[["leftChild", "rightChild"]].to_numpy()
+    is_leaf = children[:, 0] < 0
+
+    node_depth = np.zeros(len(nodes), int)
+    level = np.flatnonzero(place == root)
+    while level.size:
+        parents = level[~is_leaf[level]]
+        level = (children[parents] + root[parents, None]).ravel()
+        node_depth[level] = np.repeat(node_depth[parents], 2) + 1
+
+    # In preorder, the last node so far that is no deeper than d is a leaf's ancestor at depth d.
+    ancestors = [np.maximum.accumulate(np.where(node_depth <= d, place, 0)) for d in depths]
+    amounts = nodes.prediction.to_numpy()[np.column_stack(ancestors)[is_leaf]]
+    return (is_leaf.cumsum() - is_leaf)[place == root], amounts
