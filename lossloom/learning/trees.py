@@ -17,6 +17,9 @@ from lossloom.schema import DEFAULT_SEED, TREE_BINS
 
 OBJECTIVES = ("absolute", "squared")
 
+# Every task carries the trees since the residuals' last checkpoint, and replays them if it is lost.
+_TREES_PER_CHECKPOINT = 3
+
 
 @dataclass(frozen=True)
 class TreeModel(LossModel):
@@ -122,6 +125,7 @@ class BoostedTrees(Learner):
             lossType=self.objective,
             featureSubsetStrategy="all",
             subsamplingRate=1.0,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
         fitted = boosting.fit(_with_label(data.training, unit))

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from lossloom.errors import InputError
 from lossloom.functions.columns import is_finite
 
-# The claim number, and the loss under each of the names it takes on its way to a learner.
-NON_FEATURES = ("id", "loss", "label", "newlabel")
+# The claim number, the loss under each of its names, and the bookkeeping that splits, loads and
+# merges add. Any stored table of claims can thus be trained on as it is.
+NON_FEATURES = frozenset(
+    ["id", "loss", "label", "newlabel", "source", "part", "fold"]
+    + ["line_id", "file_name", "line_no", "action"]
+    + ["message_id", "sent_at", "settlement_id", "settled_at", "received_at"]
+)
 
 
 def is_categorical(name: str) -> bool:
