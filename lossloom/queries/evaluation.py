@@ -20,7 +20,10 @@ pairs AS (
     FROM {sql.ESTIMATE_PAIRS})"""
 
 _SCOPED_PAIRS = """(
-    SELECT 'desk' AS scope, * FROM pairs UNION ALL SELECT 'all', * REPLACE (NULL AS desk) FROM pairs)"""
+    SELECT 'desk' AS scope, * FROM pairs
+    UNION ALL SELECT 'all', * REPLACE (NULL AS desk) FROM pairs)"""
+
+_ROW_FOR_NO_PAIRS = "SELECT 'all' AS scope, 0 AS pair_count WHERE NOT EXISTS (FROM pairs)"
 
 
 def _bucket_confusion(spark: SparkSession, sf_dir: str, by: Sequence[str] = ()) -> DataFrame:
@@ -47,6 +50,7 @@ SELECT scope, desk, count(*) AS pair_count, avg((estimate - loss) ** 2) AS mse,
 FROM (SELECT *, avg(loss) OVER own AS mean_loss, avg(estimate) OVER own AS mean_estimate
       FROM {_SCOPED_PAIRS} WINDOW own AS (PARTITION BY scope, desk))
 GROUP BY scope, desk
+UNION ALL BY NAME {_ROW_FOR_NO_PAIRS}
 """
 
 
@@ -70,6 +74,7 @@ FROM (SELECT *, (SELECT count(*) FROM scoped s
                      AND s.predicted_bucket = c.bucket) AS predicted
       FROM classes c)
 GROUP BY scope, desk
+UNION ALL BY NAME {_ROW_FOR_NO_PAIRS}
 """
 
 

@@ -11,6 +11,8 @@ from lossloom.queries import sql_fragments as sql
 from lossloom.schema import CATEGORICAL, CLAIM_COLUMNS, CONTINUOUS, WIDE_CATEGORICAL
 from lossloom.sources.tables import read_table, spread
 
+_NUMBERS = (*CONTINUOUS, "loss")
+
 
 def category_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile each categorical column: distinct values, nulls, singletons, the dominant value."""
@@ -140,17 +142,18 @@ FROM {sql.names(CATEGORICAL)} LEFT JOIN counts USING (feature) GROUP BY feature
 
 def continuous_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise the continuous features and the loss, for past and open claims side by side."""
-    train = continuous_profile(inputs.past_claims(spark, sf_dir), [*CONTINUOUS, "loss"])
+    train = continuous_profile(inputs.past_claims(spark, sf_dir), _NUMBERS)
     test = continuous_profile(inputs.open_claims(spark, sf_dir), CONTINUOUS)
     return stack_sources(train, test)
 
 
 CONTINUOUS_COLUMN_PROFILE_SQL = f"""
-SELECT source, feature AS column_name, count(*) - count(x) AS missing_rows,
+SELECT source, feature AS column_name, count(position) - count(x) AS missing_rows,
        count(x) AS finite_rows, count(DISTINCT x) AS distinct_values, min(x) AS min_value,
        max(x) AS max_value, avg(x) AS mean_value, stddev_pop(x) AS std_dev
-FROM (SELECT *, if(isfinite(category), category, NULL) AS x
-      FROM {sql.cells(sql.ALL_CLAIMS, [*CONTINUOUS, "loss"], "source")})
+FROM (SELECT feature, unnest(['train', 'test']) AS source FROM {sql.names(_NUMBERS)})
+LEFT JOIN (SELECT *, if(isfinite(category), category, NULL) AS x
+           FROM {sql.cells(sql.ALL_CLAIMS, _NUMBERS, "source")}) USING (source, feature)
 WHERE source = 'train' OR feature <> 'loss' GROUP BY source, feature
 """
 
@@ -171,14 +174,15 @@ FROM {sql.cells(sql.LABELLED, CATEGORICAL, "loss")} GROUP BY feature, category
 
 def continuous_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find redundant continuous features, and those that move with the loss."""
-    return correlations(spread(inputs.past_claims(spark, sf_dir)), [*CONTINUOUS, "loss"])
+    return correlations(spread(inputs.past_claims(spark, sf_dir)), _NUMBERS)
 
 
 CONTINUOUS_CORRELATIONS_SQL = f"""
 WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS line, * FROM claims_train),
 numbers AS (
     SELECT line, position, feature, if(isfinite(category), category, NULL) AS x
-    FROM {sql.cells("numbered", [*CONTINUOUS, "loss"], "line")})
+    FROM {sql.cells("numbered", _NUMBERS, "line")}
+    UNION ALL SELECT 0, position, feature, NULL FROM {sql.names(_NUMBERS)})
 SELECT a.feature AS column_a, b.feature AS column_b, count(a.x + b.x) AS row_count,
        if(isfinite(corr(a.x, b.x)), corr(a.x, b.x), NULL) AS correlation
 FROM numbers a JOIN numbers b ON a.line = b.line AND a.position < b.position GROUP BY ALL

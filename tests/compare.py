@@ -1,10 +1,14 @@
 """Comparing results with DuckDB and with expected rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -61,3 +65,39 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
 
     assert [kind(field) for field in found.schema] == [kind(field) for field in expected.schema]
     assert_rows(rows_of(found), rows_of(expected))
+
+
+def frame_of(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def read_frame(folder: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{folder}/{name}.parquet")
+
+
+def labelled_frame(folder: str) -> pd.DataFrame:
+    train = read_frame(folder, "claims_train")
+    return train[np.isfinite(train.loss)]
+
+
+def sql_frame(sql: str, folder: str) -> pd.DataFrame:
+    with open_tables(folder) as connection:
+        return connection.sql(sql).to_arrow_table().to_pandas()
+
+
+def weighted_f1(true: pd.Series, predicted: pd.Series) -> float:
+    """The classes' F1 weighted by their true rows, computed the long way."""
+    total = 0.0
+    for label, support in true.value_counts().items():
+        correct = ((true == label) & (predicted == label)).sum()
+        if correct:
+            precision, recall = correct / (predicted == label).sum(), correct / support
+            total += support * 2 * precision * recall / (precision + recall)
+    return total / len(true)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
