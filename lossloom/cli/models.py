@@ -48,7 +48,7 @@ def register(commands: Commands) -> None:
     _add_choices(boosted, "--bins", int, [BoostedTrees.bins], "bin limits")
     _add_choices(boosted, "--objective", str, [BoostedTrees.objective], f"errors of {OBJECTIVES}")
     for parser in (network, networks):
-        _add_choices(parser, "--layers", _layers, [BucketNetwork.layers], "shapes, as auto,64,auto,")
+        _add_choices(parser, "--layers", _layers, [BucketNetwork.layers], "shapes (auto,64,auto)")
         _add_choices(parser, "--block-size", int, [BucketNetwork.block_size], "rows per block")
         _add_choices(parser, "--iterations", int, [BucketNetwork.iterations], "iteration limits")
     by_profile.add_argument("--max-categories", type=int, default=TREE_BINS, help="category limit")
@@ -57,7 +57,7 @@ def register(commands: Commands) -> None:
     for parser in (forest, boosted, network, by_profile, retrain, forests, networks):
         _add_data_settings(parser)
     for parser in (forest, boosted, network, retrain, forests, networks):
-        parser.add_argument("--drop", nargs="*", default=DataSettings.dropped, help="unused columns")
+        parser.add_argument("--drop", nargs="*", default=DataSettings.dropped, help="left out")
     for parser in (forest, boosted, network, forests, networks):
         parser.add_argument("--folds", type=int, default=DataSettings.folds, help="folds")
     for parser in (forest, boosted, network, by_profile, retrain):

@@ -137,18 +137,22 @@ class ModelData:
         are laid out separately, so not even the order of training rows depends on validation.
         """
         spark = claims.rows.sparkSession
-        cores = math.ceil(spark.sparkContext.defaultParallelism / min(fits, MAX_CONCURRENT))
         sizes = {"training": claims.training_rows, "validation": claims.validation_rows}
 
         def encode(part: str) -> DataFrame:
-            worthwhile = min(cores, sizes[part] // MIN_ROWS_PER_TASK)
-            tasks = max(1, worthwhile, math.ceil(sizes[part] / MAX_ROWS_PER_TASK))
             rows = claims.part(part) if sizes[part] else claims.rows.limit(0)
-            vectors = claims.encoder.encode(rows, ROW_COLUMNS)
-            return checkpointed(vectors.repartition(tasks).sortWithinPartitions("id"))
+            tasks = _task_count(spark, sizes[part], fits if part == "training" else 1)
+            return _dealt(claims.encoder.encode(rows, ROW_COLUMNS), tasks)
 
         return cls(claims, *map_concurrently(spark, encode, sizes))
 
+    def for_one_fit(self) -> Self:
+        """The same rows, laid out for a fit that has the whole cluster to itself."""
+        tasks = _task_count(self.spark, self.claims.training_rows, fits=1)
+        if tasks <= self.training.rdd.getNumPartitions():
+            return self
+        return replace(self, training=_dealt(self.training, tasks))
+
     @property
     def spark(self) -> SparkSession:
         """The session that holds the rows."""
@@ -164,3 +168,12 @@ class ModelData:
         return replace(
             self, training=self.training.where(~held_out), validation=self.training.where(held_out)
         )
+
+
+def _task_count(spark: SparkSession, rows: int, fits: int) -> int:
+    cores = math.ceil(spark.sparkContext.defaultParallelism / min(fits, MAX_CONCURRENT))
+    return max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def _dealt(vectors: DataFrame, tasks: int) -> DataFrame:
+    return checkpointed(vectors.repartition(tasks).sortWithinPartitions("id"))

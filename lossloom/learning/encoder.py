@@ -53,9 +53,8 @@ class FeatureEncoder:
 
     def narrowed(self, columns: Sequence[str]) -> Self:
         """The same encodings for some of the columns."""
-        vocabularies = {name: self.index.vocabularies[name] for name in categorical_columns(columns)}
-        index = replace(self.index, vocabularies=vocabularies)
-        return replace(self, columns=list(columns), index=index)
+        kept = {name: self.index.vocabularies[name] for name in categorical_columns(columns)}
+        return replace(self, columns=list(columns), index=replace(self.index, vocabularies=kept))
 
     @property
     def element_names(self) -> list[str]:

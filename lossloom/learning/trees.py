@@ -77,6 +77,7 @@ class Forest(Learner):
             maxBins=self.bins,
             featureSubsetStrategy="onethird",
             bootstrap=True,
+            cacheNodeIds=True,
             seed=self.seed,
         )
         return TreeModel(data.claims.encoder, forest.fit(data.training))

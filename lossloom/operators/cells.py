@@ -24,6 +24,20 @@ def melt(rows: DataFrame, values: Column, keep: Sequence[str] = ()) -> DataFrame
     return rows.select(*keep, F.posexplode(values).alias("position", "value"))
 
 
+def in_column_groups(
+    columns: Sequence[str], step: Callable[[Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Stack a step's results for groups of the columns, with ``position`` counted across groups."""
+    if not columns:
+        raise InputError("There are no columns to work on")
+    width = math.ceil(len(columns) / math.ceil(len(columns) / _COLUMNS_PER_GROUP))
+    groups = (
+        step(columns[start : start + width]).withColumn("position", F.col("position") + start)
+        for start in range(0, len(columns), width)
+    )
+    return reduce(DataFrame.union, groups)
+
+
 def cells(
     rows: DataFrame,
     columns: Sequence[str],
@@ -35,16 +49,7 @@ def cells(
     ``rows`` is evaluated once per group of columns, so it should be a plain columnar scan. After
     a join or a parse, pack the columns into an array and use ``melt``.
     """
-    if not columns:
-        raise InputError("There are no columns to work on")
-    width = math.ceil(len(columns) / math.ceil(len(columns) / _COLUMNS_PER_GROUP))
-    groups = (
-        summarise(melt(rows, array_of(columns[start : start + width]), keep)).withColumn(
-            "position", F.col("position") + start
-        )
-        for start in range(0, len(columns), width)
-    )
-    return reduce(DataFrame.union, groups)
+    return in_column_groups(columns, lambda group: summarise(melt(rows, array_of(group), keep)))
 
 
 def category_counts(

@@ -9,6 +9,7 @@ from lossloom.functions import metrics
 from lossloom.functions.buckets import bucket_of
 from lossloom.functions.columns import array_of, is_finite, name_at, total
 from lossloom.operators.cells import melt
+from lossloom.operators.joins import measured
 from lossloom.schema import GOAL_MAE
 
 
@@ -83,7 +84,8 @@ def error_per_category(
     without a finite estimate are left out.
     """
     packed = claims.select("id", array_of(columns).alias("values"))
-    pairs = packed.join(estimates.where(is_finite("estimate")), "id")
+    known = estimates.where(is_finite("estimate")).select("id", "loss", "estimate")
+    pairs = packed.join(measured(known), "id")
     summary = melt(pairs, F.col("values"), ["loss", "estimate"]).groupBy("position", "value").agg(
         F.count("*").alias("claim_count"),
         F.avg("loss").alias("mean_loss"),

@@ -3,7 +3,7 @@
 Ties go by ascending code points. Null and unseen values share the index after the last.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Self
@@ -126,14 +126,15 @@ class CategoryIndex:
 
     def coverage(self, rows: DataFrame, keep: Sequence[str], strict: bool = False) -> DataFrame:
         """The ``keep`` columns, ``indexes``, and each row's ``unseen_count`` and ``null_count``."""
-        nulls = F.array_size(F.filter(array_of(self.columns), lambda value: value.isNull()))
-        sizes = F.expr(f"array({', '.join(map(str, self.sizes))})")
-        shared = F.array_size(F.filter("indexes", lambda index, at: index == sizes[at]))
-        return (
-            self.apply(rows, strict)
-            .select(*keep, self.indexes().alias("indexes"), nulls.alias("null_count"))
-            .withColumn("unseen_count", shared - F.col("null_count"))
-            .select(*keep, "indexes", "unseen_count", "null_count")
+        nulls = _count_true(f"{quoted(name)} IS NULL" for name in self.columns)
+        shared = _count_true(
+            f"{quoted(index_column(name))} = {size}" for name, size in zip(self.columns, self.sizes)
+        )
+        return self.apply(rows.withColumn("null_count", nulls), strict).select(
+            *keep,
+            self.indexes().alias("indexes"),
+            (shared - F.col("null_count")).alias("unseen_count"),
+            "null_count",
         )
 
     def active_slots(self) -> Column:
@@ -141,14 +142,12 @@ class CategoryIndex:
 
         Every column owns a block with a slot per value. Null and unseen values activate none.
         """
-        starts = accumulate(self.sizes, initial=0)
-        blocks = (f"struct({a} AS start, {b} AS size)" for a, b in zip(starts, self.sizes))
-        slots = F.zip_with(
-            self.indexes(),
-            F.expr(f"array({', '.join(blocks)})"),
-            lambda index, block: F.when(index < block["size"], block["start"] + index),
+        indexes = (quoted(index_column(name)) for name in self.columns)
+        slots = (
+            f"if({index} < {size}, {start} + {index}, -1)"
+            for index, size, start in zip(indexes, self.sizes, accumulate(self.sizes, initial=0))
         )
-        return F.array_compact(slots)
+        return F.expr(f"array_remove(array({', '.join(slots)}), -1)")
 
     def unmatched_values(self) -> Column:
         """A row's values as an array, with null for each that is known without a join.
@@ -169,6 +168,11 @@ class CategoryIndex:
         return lookup_join(rows, lookup, [name], weight="count")
 
 
+def _count_true(conditions: Iterable[str]) -> Column:
+    """How many conditions hold. Unlike a lambda over an array, this is compiled."""
+    return F.expr(f"array_size(array_remove(array({', '.join(conditions)}), false))")
+
+
 def _inline_lookup(name: str, vocabulary: Vocabulary) -> str:
     if not vocabulary.values:
         return "int(null)"

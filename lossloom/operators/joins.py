@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossloom.functions.columns import total
@@ -13,6 +13,24 @@ BLOCK_ROWS = 2000
 _BYTES_PER_FIELD = 16
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    """An upper bound on the memory that a row of numbers, instants and text takes."""
+    texts = (name for name, kind in table.dtypes if kind in ("string", "binary"))
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    return sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+
+
+def measured(narrow: DataFrame) -> DataFrame:
+    """The narrow side of a join: broadcast if it fits ``BROADCAST_BYTES``, else sorted and merged.
+
+    Left alone, Spark goes by file sizes. Claims take some fifty times as much room in memory as
+    in Parquet, so it could mistake them for the small side.
+    """
+    kept = checkpointed(narrow)
+    fits = kept.agg(total(_row_bytes(kept))).first()[0] <= BROADCAST_BYTES
+    return kept.hint("broadcast" if fits else "merge")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Inner join with a lookup table of any size that has one row per key. Null keys match.
 
@@ -21,13 +39,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight:
     broadcast if its share of the rows is at least its share of that budget, so these entries fit
     the budget together. Only the rows of the remaining, light keys are shuffled.
     """
-    entry_bytes = F.lit(_BYTES_PER_FIELD * len(lookup.columns))
-    for name, kind in lookup.dtypes:
-        if kind == "string":
-            entry_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     own_names = {name: f"lookup_{name}" for name in keys} | {weight: "entry_weight"}
     entries = checkpointed(
-        lookup.withColumn("entry_bytes", entry_bytes).withColumnsRenamed(own_names)
+        lookup.withColumn("entry_bytes", _row_bytes(lookup)).withColumnsRenamed(own_names)
     )
     all_bytes, all_weight = entries.agg(total("entry_bytes"), total("entry_weight")).first()
 

@@ -72,10 +72,12 @@ def top_per_group(
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's row that is last in ``order``, nulls first.
 
-    This is an aggregate, so every task passes on one row per key, however many it reads.
+    This is an aggregate, so every task passes on one row per key, however many it reads. The key
+    comes first in the result, and a following join on it needs no second shuffle.
     """
-    latest = F.max_by(struct_of(rows.columns), struct_of(order)).alias("latest")
-    return rows.groupBy(key).agg(latest).select("latest.*")
+    others = struct_of(name for name in rows.columns if name != key)
+    latest = F.max_by(others, struct_of(order)).alias("latest")
+    return rows.groupBy(key).agg(latest).select(key, "latest.*")
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:

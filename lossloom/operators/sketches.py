@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lossloom.functions.columns import name_at, quoted
 from lossloom.functions.times import utc_week_start
+from lossloom.operators.cells import in_column_groups
 
 # 2^14 registers: at most 16 kB a sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -18,18 +19,24 @@ SKETCH_BITS = 14
 
 def column_sketches(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` group and column: ``position``, ``feature``, ``filled_rows`` and ``sketch``."""
-    # Values go in as hashes because a sketch ignores the empty string.
-    summaries = (
-        f"struct(count({name}) AS filled_rows, "
-        f"hll_sketch_agg(if({name} IS NULL, null, xxhash64({name})), {SKETCH_BITS}) AS sketch)"
-        for name in map(quoted, columns)
-    )
-    return (
-        rows.groupBy(*by)
-        .agg(F.expr(f"array({', '.join(summaries)})").alias("summaries"))
-        .select(*by, F.posexplode("summaries").alias("position", "summary"))
-        .select(*by, "position", name_at(columns, "position").alias("feature"), "summary.*")
-    )
+
+    def sketch(group: Sequence[str]) -> DataFrame:
+        names = [quoted(name) for name in group]
+        # Values go in as hashes because a sketch ignores the empty string.
+        hashes = (f"if({name} IS NULL, null, xxhash64({name})) AS {name}" for name in names)
+        summaries = (
+            f"struct(count({name}) AS filled_rows, hll_sketch_agg({name}, {SKETCH_BITS}) AS sketch)"
+            for name in names
+        )
+        return (
+            rows.selectExpr(*by, *hashes)
+            .groupBy(*by)
+            .agg(F.expr(f"array({', '.join(summaries)})").alias("summaries"))
+            .select(*by, F.posexplode("summaries").alias("position", "summary"))
+        )
+
+    feature = name_at(columns, "position").alias("feature")
+    return in_column_groups(columns, sketch).select(*by, "position", feature, "summary.*")
 
 
 def estimated_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

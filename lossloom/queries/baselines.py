@@ -68,7 +68,8 @@ used AS (
     SELECT feature, category, NULL, loss
     FROM {sql.cells("claims", CONTINUOUS, "loss")} WHERE isfinite(category)),
 whole AS (
-    SELECT feature, count(*) AS n, sum(loss) AS s, var_pop(loss) AS variance FROM used GROUP BY ALL),
+    SELECT feature, count(*) AS n, sum(loss) AS s, var_pop(loss) AS variance
+    FROM used GROUP BY ALL),
 sides AS (
     SELECT feature, sum(count(*)) OVER low AS low_n, sum(sum(loss)) OVER low AS low_s
     FROM used GROUP BY feature, x, category

@@ -19,7 +19,9 @@ def train_test_union(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(CLAIMS_VIEW).select("source", "id", *inputs.feature_lists(), "label")
 
 
-TRAIN_TEST_UNION_SQL = f"SELECT source, id, {sql.FEATURE_LISTS}, loss AS label FROM {sql.ALL_CLAIMS}"
+TRAIN_TEST_UNION_SQL = f"""
+SELECT source, id, {sql.FEATURE_LISTS}, loss AS label FROM {sql.ALL_CLAIMS}
+"""
 
 
 def bernoulli_sample(

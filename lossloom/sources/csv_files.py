@@ -59,12 +59,14 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     No file has to fit into one task. A first pass counts the lines of each split, which tells the
     second pass the number of the split's first line.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    scan = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
+    # Splits depend on the number of cores, which can change between two scans of the files.
+    lines = staged(scan, "csv-lines")
     keys = ["file_name", "split"]
     in_file = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
     splits = (

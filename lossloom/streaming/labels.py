@@ -12,7 +12,9 @@ from lossloom.streaming.runtime import first_deliveries, run_batches
 
 MATCH_HOURS = 720
 
-_LABEL_SCHEMA = "id bigint, settlement_id bigint, loss double, settled_at timestamp, versions bigint"
+_LABEL_SCHEMA = (
+    "id bigint, settlement_id bigint, loss double, settled_at timestamp, versions bigint"
+)
 _MATCH_SCHEMA = (
     "message_id bigint, settlement_id bigint, id bigint, label double, wait_seconds bigint"
 )

@@ -106,9 +106,9 @@ def track_daily_error(
 
     A late settlement corrects the day on which it was made, however long ago that is.
     """
-    usable = settlements.where(is_finite("loss") & is_finite("estimate") & F.isnotnull("settled_at"))
+    is_usable = is_finite("loss") & is_finite("estimate") & F.isnotnull("settled_at")
     delay = F.unix_micros("received_at") - F.unix_micros("settled_at")
-    pairs = usable.select(
+    pairs = settlements.where(is_usable).select(
         "settlement_id",
         "loss",
         "estimate",
