@@ -26,51 +26,47 @@ from lossloom.sources.claims import read_claims
 from lossloom.sources.score_files import write_scores
 
 _SCORES = "the score file (header CSV with id and loss)"
+_DATA_SETTINGS = {
+    "train_rate": "share of the past claims to use",
+    "test_rate": "share of the open claims to score",
+    "training_share": "share that is not held out for validation",
+    "folds": "number of cross-validation folds",
+    "dropped": "columns to leave out",
+    "seed": "seed of samples, parts and folds",
+}
 
 
 def register(commands: Commands) -> None:
     """Add this module's commands."""
-    forest = add_command(commands, "forest", _forest, "train", "test")
-    boosted = add_command(commands, "boosted", _boosted, "train", "test")
-    network = add_command(commands, "network", _network, "train", "test")
+    for name, run, add_grid in (
+        ("forest", _forest, _add_forest_grid),
+        ("boosted", _boosted, _add_boosted_grid),
+        ("network", _network, _add_network_grid),
+    ):
+        job = add_command(commands, name, run, "train", "test")
+        add_grid(job)
+        _add_data_settings(job, "train_rate", "test_rate", "folds", "dropped")
+        _add_training_outputs(job)
+        job.add_argument("--ledger", metavar="PATH", help="keeps fold scores for a restart")
+
+    for name, run, add_grid, paths in (
+        ("search-forests", _search_forests, _add_forest_grid, ["train"]),
+        ("search-boosted", _search_boosted, _add_boosted_grid, ["train"]),
+        ("search-networks", _search_networks, _add_network_grid, ["train", "test"]),
+    ):
+        job = add_command(commands, name, run, *paths, "folder")
+        add_grid(job)
+        _add_data_settings(job, "train_rate", "folds", "dropped")
+
     by_profile = add_command(commands, "profile-and-train", _profile_and_train, "train", "test")
-    retrain = add_command(commands, "retrain", _retrain, "train", "test", "settlements")
-    forests = add_command(commands, "search-forests", _search_forests, "train", "folder")
-    networks = add_command(commands, "search-networks", _search_networks, "train", "test", "folder")
-
-    for parser in (forest, forests):
-        _add_choices(parser, "--trees", int, FOREST_TREES, "numbers of trees")
-        _add_choices(parser, "--depth", int, FOREST_DEPTHS, "depths")
-        _add_choices(parser, "--bins", int, FOREST_BINS, "bin limits")
-    _add_choices(boosted, "--rounds", int, [BoostedTrees.rounds], "numbers of boosted trees")
-    _add_choices(boosted, "--depth", int, [BoostedTrees.depth], "depths")
-    _add_choices(boosted, "--step", float, [BoostedTrees.step], "step sizes")
-    _add_choices(boosted, "--bins", int, [BoostedTrees.bins], "bin limits")
-    _add_choices(boosted, "--objective", str, [BoostedTrees.objective], f"errors of {OBJECTIVES}")
-    for parser in (network, networks):
-        _add_choices(parser, "--layers", _layers, [BucketNetwork.layers], "shapes (auto,64,auto)")
-        _add_choices(parser, "--block-size", int, [BucketNetwork.block_size], "rows per block")
-        _add_choices(parser, "--iterations", int, [BucketNetwork.iterations], "iteration limits")
     by_profile.add_argument("--max-categories", type=int, default=TREE_BINS, help="category limit")
     by_profile.add_argument("--profile", metavar="PATH", help="where to write the profile")
+    _add_data_settings(by_profile, "train_rate", "test_rate")
+    _add_training_outputs(by_profile)
 
-    for parser in (forest, boosted, network, by_profile, retrain, forests, networks):
-        _add_data_settings(parser)
-    for parser in (forest, boosted, network, retrain, forests, networks):
-        parser.add_argument("--drop", nargs="*", default=DataSettings.dropped, help="left out")
-    for parser in (forest, boosted, network, forests, networks):
-        parser.add_argument("--folds", type=int, default=DataSettings.folds, help="folds")
-    for parser in (forest, boosted, network, by_profile, retrain):
-        parser.add_argument("--test-rate", type=float, default=1.0, help="share of claims to score")
-        add_outputs(
-            parser,
-            scores=_SCORES,
-            model="the model with its encodings",
-            report="the report as JSON",
-            quarantine="the training rows without a finite loss",
-        )
-    for parser in (forest, boosted, network):
-        parser.add_argument("--ledger", metavar="PATH", help="keeps fold scores for a restart")
+    retrain = add_command(commands, "retrain", _retrain, "train", "test", "settlements")
+    _add_data_settings(retrain, "train_rate", "test_rate", "dropped")
+    _add_training_outputs(retrain)
 
     add_outputs(add_command(commands, "score", _score, "saved_model", "test"), scores=_SCORES)
     add_command(commands, "rescore", _rescore, "saved_model", "test", "folder")
@@ -79,16 +75,48 @@ def register(commands: Commands) -> None:
     add_outputs(baseline, scores=_SCORES)
 
 
-def _add_choices(parser: ArgumentParser, flag: str, kind, default: Sequence, what: str) -> None:
+def _add_choices(parser: ArgumentParser, flag: str, default: Sequence, what: str) -> None:
+    kind = _layers if isinstance(default[0], tuple) else type(default[0])
     parser.add_argument(flag, nargs="+", type=kind, default=default, help=f"{what} to try")
 
 
-def _add_data_settings(parser: ArgumentParser) -> None:
-    share, seed = DataSettings.training_share, DataSettings.seed
-    parser.add_argument("--train-rate", type=float, default=1.0, help="share of claims to use")
-    parser.add_argument("--training-share", type=float, default=share, help="share not held out")
-    parser.add_argument("--seed", type=int, default=seed, help="seed of samples, parts and folds")
-    parser.set_defaults(test_rate=1.0, folds=DataSettings.folds, drop=(), ledger=None)
+def _add_forest_grid(parser: ArgumentParser) -> None:
+    _add_choices(parser, "--trees", FOREST_TREES, "numbers of trees")
+    _add_choices(parser, "--depth", FOREST_DEPTHS, "depths")
+    _add_choices(parser, "--bins", FOREST_BINS, "bin limits")
+
+
+def _add_boosted_grid(parser: ArgumentParser) -> None:
+    _add_choices(parser, "--rounds", [BoostedTrees.rounds], "numbers of boosted trees")
+    _add_choices(parser, "--depth", [BoostedTrees.depth], "depths")
+    _add_choices(parser, "--step", [BoostedTrees.step], "step sizes")
+    _add_choices(parser, "--bins", [BoostedTrees.bins], "bin limits")
+    _add_choices(parser, "--objective", [BoostedTrees.objective], f"errors of {OBJECTIVES}")
+
+
+def _add_network_grid(parser: ArgumentParser) -> None:
+    _add_choices(parser, "--layers", [BucketNetwork.layers], "shapes, such as auto,64,auto,")
+    _add_choices(parser, "--block-size", [BucketNetwork.block_size], "rows per block")
+    _add_choices(parser, "--iterations", [BucketNetwork.iterations], "iteration limits")
+
+
+def _add_data_settings(parser: ArgumentParser, *names: str) -> None:
+    for name in (*names, "training_share", "seed"):
+        default = getattr(DataSettings, name)
+        shape = {"nargs": "*"} if isinstance(default, tuple) else {"type": type(default)}
+        flag = f"--{name.replace('_', '-')}"
+        parser.add_argument(flag, default=default, help=_DATA_SETTINGS[name], **shape)
+
+
+def _add_training_outputs(parser: ArgumentParser) -> None:
+    parser.set_defaults(ledger=None)
+    add_outputs(
+        parser,
+        scores=_SCORES,
+        model="the model with its encodings",
+        report="the report as JSON",
+        quarantine="the training rows without a finite loss",
+    )
 
 
 def _layers(text: str) -> tuple[int | None, ...]:
@@ -96,9 +124,7 @@ def _layers(text: str) -> tuple[int | None, ...]:
 
 
 def _settings(args: Namespace) -> DataSettings:
-    return DataSettings(
-        args.train_rate, args.test_rate, args.training_share, args.folds, args.drop, seed=args.seed
-    )
+    return DataSettings(**{name: getattr(args, name) for name in _DATA_SETTINGS if name in args})
 
 
 def _outputs(args: Namespace) -> training.Outputs:
@@ -111,6 +137,11 @@ def _forest_grid(args: Namespace) -> Sequence[Forest]:
     return Forest.grid(trees=sorted(args.trees), depth=sorted(args.depth), bins=sorted(args.bins))
 
 
+def _boosted_grid(args: Namespace) -> Sequence[BoostedTrees]:
+    names = ("rounds", "depth", "step", "bins", "objective")
+    return BoostedTrees.grid(**{name: sorted(getattr(args, name)) for name in names})
+
+
 def _network_grid(args: Namespace) -> Sequence[BucketNetwork]:
     return BucketNetwork.grid(
         layers=args.layers, block_size=args.block_size, iterations=args.iterations
@@ -129,8 +160,7 @@ def _forest(spark: SparkSession, args: Namespace) -> None:
 
 def _boosted(spark: SparkSession, args: Namespace) -> None:
     """Tune gradient-boosted trees by cross-validation, report, and score."""
-    names = ("rounds", "depth", "step", "bins", "objective")
-    _train(spark, args, BoostedTrees.grid(**{name: getattr(args, name) for name in names}))
+    _train(spark, args, _boosted_grid(args))
 
 
 def _network(spark: SparkSession, args: Namespace) -> None:
@@ -159,6 +189,12 @@ def _search_forests(spark: SparkSession, args: Namespace) -> None:
     show(search.search_forests(train, args.folder, _forest_grid(args), _settings(args)))
 
 
+def _search_boosted(spark: SparkSession, args: Namespace) -> None:
+    """Run or resume a grid search over boosted trees and save the best."""
+    train = read_claims(spark, args.train)
+    show(search.search_boosting(train, args.folder, _boosted_grid(args), _settings(args)))
+
+
 def _search_networks(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a grid search over networks and save the best."""
     train, test = read_claims(spark, args.train), read_claims(spark, args.test)

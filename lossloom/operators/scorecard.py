@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossloom.functions.columns import total
 from lossloom.functions.metrics import population_variance
-from lossloom.operators.cells import category_counts
+from lossloom.operators.cells import category_counts, cells
 from lossloom.operators.joins import lookup_join
 from lossloom.operators.ranking import running_totals
 from lossloom.operators.small_tables import small_table
@@ -38,9 +39,10 @@ _CARD_SCHEMA = "feature string, category string, adjustment double"
 
 
 class Scorecard(NamedTuple):
-    """A prediction is ``base`` plus the ``adjustments`` of the claim's values."""
+    """A prediction is ``base`` plus the ``adjustments`` of the claim's values in ``columns``."""
 
     base: float | None
+    columns: Sequence[str]
     adjustments: DataFrame
     history: DataFrame
 
@@ -49,6 +51,22 @@ class Scorecard(NamedTuple):
         spark = self.adjustments.sparkSession
         return small_table(spark, [(None, None, self.base)], _CARD_SCHEMA).union(self.adjustments)
 
+    def score(self, claims: DataFrame) -> DataFrame:
+        """``id`` and ``prediction`` for claims with distinct ids. Unseen values adjust nothing."""
+        base = F.lit(self.base).cast("double")
+        if not self.columns:
+            return claims.select("id", base.alias("prediction"))
+        amounts = (
+            category_counts(claims, self.columns)
+            .unionByName(self.adjustments, allowMissingColumns=True)
+            .groupBy("feature", F.col("category").alias("value"))
+            .agg(*(F.max(name).alias(name) for name in ("position", "row_count", "adjustment")))
+            .where(F.isnotnull("row_count"))
+        )
+        values = cells(claims, self.columns, ["id"])
+        adjusted = lookup_join(values, amounts, ["position", "value"], weight="row_count")
+        return adjusted.groupBy("id").agg((base + total("adjustment")).alias("prediction"))
+
 
 def fit_scorecard(
     labelled: DataFrame, columns: Sequence[str], rounds: int = 30, step: float = 0.1
@@ -81,10 +99,11 @@ def fit_scorecard(
         "round_number int, feature string, surcharge_rows bigint, "
         "surcharge double, discount double, rmse double"
     )
-    chosen = F.col("feature").isin([entry[1] for entry in history])
+    chosen = list(dict.fromkeys(feature for _, feature, *_ in history))
     return Scorecard(
         base,
-        levels.adjustments().where(chosen),
+        chosen,
+        levels.adjustments().where(F.col("feature").isin(chosen)),
         small_table(labelled.sparkSession, history, schema),
     )
 

@@ -88,3 +88,11 @@ def boosted_stump_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     scorecard = fit_scorecard(labelled(inputs.past_claims(spark, sf_dir)), KEPT_CATEGORICAL)
     write_table(scorecard.table(), new_folder(spark, "scorecard"))
     return scorecard.history
+
+
+def scorecard_score_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write a score file from the scorecard, whose every amount can be checked by hand."""
+    scorecard = fit_scorecard(labelled(inputs.past_claims(spark, sf_dir)), KEPT_CATEGORICAL)
+    path = new_folder(spark, "scorecard-scores")
+    write_scores(scorecard.score(inputs.open_claims(spark, sf_dir)), path)
+    return read_scores(spark, path)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossloom.sources.csv_files import read_csv_claims
-from lossloom.sources.files import visible_names
+from lossloom.sources.files import exists, visible_names
 from lossloom.sources.stored_tables import AppendTable, KeyedTable
 
 
 def read_claims(spark: SparkSession, path: str) -> DataFrame:
     """Claims from a table that a job keeps, from Parquet, or else from header CSV files."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
     names = visible_names(spark, path)
     if any(name.startswith("snapshot=") for name in names):
         return KeyedTable(spark, path, ["id"]).read()

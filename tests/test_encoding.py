@@ -32,7 +32,7 @@ def test_indexes_equal_those_of_mllib(narrow_train, narrow_test, monkeypatch, in
 
 
 def test_many_or_long_values_stay_in_a_table(spark):
-    rows = spark.range(300).selectExpr("string(id) AS many", "repeat('x', int(id = 0) * 300000) long")
+    rows = spark.range(300).selectExpr("string(id) many", "repeat('x', int(id = 0) * 300000) long")
     index = CategoryIndex.fit(rows, rows.columns)
     assert [entry.values for entry in index.vocabularies.values()] == [None, None]
     assert index.sizes == [300, 2]

@@ -31,7 +31,7 @@ def assert_quantile(numbers: pd.Series, share: float, rows: int, estimate: float
 
 def test_distinct_estimates(spark, tables):
     claims = pd.concat(read_frame(tables, name) for name in ("claims_train", "claims_test"))
-    found = sorted(estimates.cardinality_profile_approx(spark, tables).collect(), key=lambda r: r[1])
+    found = estimates.cardinality_profile_approx(spark, tables).orderBy("cat_index").collect()
     assert [row.feature for row in found] == list(CATEGORICAL)
     for row in found:
         assert row.filled_rows == claims[row.feature].count()

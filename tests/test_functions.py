@@ -3,7 +3,7 @@
 import csv
 from bisect import bisect_right
 from itertools import product
-from math import inf, isfinite, nan
+from math import inf, nan
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
@@ -39,10 +39,10 @@ def test_variance_survives_a_large_offset(spark):
 
 
 def test_a_bucket_is_the_number_of_cuts_at_or_below(spark):
-    amounts = [None, nan, inf, -inf, -0.0, *(step / 2 for step in range(-4, 12))]
-    rows = small_table(spark, zip(amounts), "x double")
+    missing, amounts = [None, nan, inf, -inf], [-0.0, *(step / 2 for step in range(-4, 12))]
+    rows = small_table(spark, zip(missing + amounts), "x double")
     for cuts in ([], [0.0], [-1.0, 0.0, 0.5, 2.0, 5.0]):
-        expected = [bisect_right(cuts, x) if x is not None and isfinite(x) else None for x in amounts]
+        expected = [None] * len(missing) + [bisect_right(cuts, amount) for amount in amounts]
         assert [row[0] for row in rows.select(bucket_of("x", cuts)).collect()] == expected
 
 
@@ -78,9 +78,10 @@ def test_cells_get_the_narrowest_type(spark):
         "int": ["0", "+7", "-2147483648", "0" * 30],
         "bigint": ["2147483648", "-9223372036854775808"],
         "double": ["9223372036854775808", "1.", ".5", "-1E-3"],
-        "string": ["1e999", "NaN", " 1", "1\n", "1d", "1,000", ".", "-", "٤"],
+        "string": ["1e999", "NaN", " 1", "1\n", "1d", "1,000", ".", "-", "\u0664"],
     }
-    expected = [(cell, at) for at, kind in enumerate(csv_text.CELL_TYPES) for cell in examples[kind]]
+    ranks = enumerate(csv_text.CELL_TYPES)
+    expected = [(cell, rank) for rank, kind in ranks for cell in examples[kind]]
     cells = small_table(spark, [*expected, ("", None)], "cell string, rank int")
     found = cells.select("cell", csv_text.cell_type_rank(F.col("cell")))
     assert_rows(found, [*expected, ("", None)])

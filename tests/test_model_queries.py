@@ -154,6 +154,15 @@ def test_the_forest_search_lists_every_fold_of_every_setting(result):
     assert result.mean_rmse.max() < 0.8 * result.baseline_rmse.mean()
 
 
+@result_of("boosted_grid_search")
+def test_the_boosted_search_picks_the_lowest_rmse(result, labelled):
+    settings = result.groupby(["rounds", "depth"])
+    assert list(settings.size()) == [3] * 9
+    assert list(result.mean_rmse) == approx(list(settings.rmse.transform("mean")))
+    assert list(result.mean_rmse[result.is_best]) == [result.mean_rmse.min()] * 3
+    assert result.mean_rmse.min() < 0.8 * labelled.loss.std()
+
+
 @result_of("network_layer_search")
 def test_the_network_search_picks_the_highest_f1(result):
     settings = result.groupby(["layers", "block_size", "iterations"])
