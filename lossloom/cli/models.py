@@ -24,6 +24,7 @@ from lossloom.plans import scoring, search, training
 from lossloom.schema import TREE_BINS
 from lossloom.sources.claims import read_claims
 from lossloom.sources.score_files import write_scores
+from lossloom.sources.tables import write_table
 
 _SCORES = "the score file (header CSV with id and loss)"
 _DATA_SETTINGS = {
@@ -68,6 +69,10 @@ def register(commands: Commands) -> None:
     _add_data_settings(retrain, "train_rate", "test_rate", "dropped")
     _add_training_outputs(retrain)
 
+    split = add_command(commands, "split", _split, "train", "folder")
+    _add_data_settings(split, "train_rate", "folds")
+    add_outputs(split)
+
     add_outputs(add_command(commands, "score", _score, "saved_model", "test"), scores=_SCORES)
     add_command(commands, "rescore", _rescore, "saved_model", "test", "folder")
     baseline = add_command(commands, "baseline", _baseline, "train", "test")
@@ -201,6 +206,11 @@ def _search_networks(spark: SparkSession, args: Namespace) -> None:
     show(search.search_networks(train, test, args.folder, _network_grid(args), _settings(args)))
 
 
+def _split(spark: SparkSession, args: Namespace) -> None:
+    """Store the labelled claims with the part and fold that the training jobs give them."""
+    write_table(_settings(args).split(read_claims(spark, args.train)), args.folder, args.overwrite)
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score claims with a saved model."""
     claims = read_claims(spark, args.test)

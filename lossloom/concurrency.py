@@ -15,14 +15,14 @@ MAX_CONCURRENT = 11
 
 
 def map_concurrently[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = MAX_CONCURRENT
 ) -> list[R]:
-    """Apply ``action`` to every item and return the results in order.
+    """Apply ``action`` to every item, ``at_once`` at a time, and return the results in order.
 
     The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
     After a failure, items that have not started are abandoned.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT)
+    pool = ThreadPoolExecutor(at_once)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -1,7 +1,7 @@
 """Labelled claims sampled, split and encoded once, for any number of fits."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -43,6 +43,14 @@ class DataSettings:
     exact_cuts: bool = False
     seed: int = DEFAULT_SEED
 
+    def split(self, train: DataFrame) -> DataFrame:
+        """The sampled claims with a finite loss, each with its ``part`` and ``fold``."""
+        require_columns(train, ["id", "loss"])
+        weights = {"training": self.training_share, "validation": 1 - self.training_share}
+        sample = sample_claims(labelled(train), self.train_rate, self.seed)
+        rows = with_fold(with_part(sample, weights, self.seed), self.folds, self.seed)
+        return rows.withColumn("loss", F.col("loss").cast("double"))
+
 
 WITH_HOLDOUT = DataSettings()
 WITHOUT_HOLDOUT = DataSettings(training_share=1.0)
@@ -68,14 +76,10 @@ class LabelledClaims:
         with_cuts: bool = False,
     ) -> Self:
         """Sample and split ``train``, and fit the encoder with the categories of ``test``."""
-        require_columns(train, ["id", "loss"])
+        rows = settings.split(train)
         features = feature_columns(train.columns, settings.dropped)
         if test is not None:
             require_columns(test, ["id", *features])
-        weights = {"training": settings.training_share, "validation": 1 - settings.training_share}
-        sample = sample_claims(labelled(train), settings.train_rate, settings.seed)
-        rows = with_fold(with_part(sample, weights, settings.seed), settings.folds, settings.seed)
-        rows = rows.withColumn("loss", F.col("loss").cast("double"))
         if settings.encode_from_training:
             train, test = rows.where(F.col("part") == "training"), None
 
@@ -158,6 +162,16 @@ class ModelData:
         """The session that holds the rows."""
         return self.training.sparkSession
 
+    def map_fits[T, R](self, fit: Callable[[T], R], items: Iterable[T]) -> list[R]:
+        """Run a fit per item, only as many at once as it takes to keep the cores busy.
+
+        Every running fit caches its own copy of the rows. Rows that fill the cluster twice over
+        are therefore fitted one item after another.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        at_once = math.ceil(2 * cores / self.training.rdd.getNumPartitions())
+        return map_concurrently(self.spark, fit, items, min(at_once, MAX_CONCURRENT))
+
     def both_parts(self) -> DataFrame:
         """Training and validation rows together."""
         return self.training.union(self.validation)

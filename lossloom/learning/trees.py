@@ -50,6 +50,16 @@ def _with_label(vectors: DataFrame, unit: float) -> DataFrame:
     return vectors.withColumn("label", F.col("loss") / unit)
 
 
+def _enough_for(bins: int, vectors: DataFrame) -> DataFrame:
+    """MLlib allows no more bins than there are rows, so fewer rows are all repeated equally."""
+    found = len(vectors.select("id").take(bins))
+    if not found:
+        raise InputError("There are no training rows to fit on")
+    if found == bins:
+        return vectors
+    return vectors.withColumn("copy", F.explode(F.array_repeat(F.lit(0), math.ceil(bins / found))))
+
+
 def _check_bins(claims: LabelledClaims, bins: int) -> None:
     vocabularies = {} if claims.encoder.one_hot else claims.encoder.index.vocabularies
     too_wide = {name: v.categories for name, v in vocabularies.items() if v.categories > bins}
@@ -80,7 +90,7 @@ class Forest(Learner):
             cacheNodeIds=True,
             seed=self.seed,
         )
-        return TreeModel(data.claims.encoder, forest.fit(data.training))
+        return TreeModel(data.claims.encoder, forest.fit(_enough_for(self.bins, data.training)))
 
     @property
     def family(self) -> Hashable:
@@ -129,7 +139,7 @@ class BoostedTrees(Learner):
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
-        fitted = boosting.fit(_with_label(data.training, unit))
+        fitted = boosting.fit(_with_label(_enough_for(self.bins, data.training), unit))
         return BoostedModel(data.claims.encoder, fitted, unit)
 
     @property

@@ -38,11 +38,12 @@ def index_additions(stored: DataFrame, feed: DataFrame, columns: Sequence[str])
         .select("feature", "category", "first_message_id")
         .join(stored, ["feature", "category"], "left_anti")
     )
+    # One row per column, however many values there are.
     next_free = stored.groupBy("feature").agg((F.max("category_index") + 1).alias("next_free"))
     index = (F.coalesce("next_free", F.lit(0)) + F.col("arrival")).cast("int")
     return (
         numbered(unknown, ["feature"], ["first_message_id"], "arrival")
-        .join(next_free, "feature", "left")
+        .join(F.broadcast(next_free), "feature", "left")
         .select("feature", "category", index.alias("category_index"), "first_message_id")
     )
 

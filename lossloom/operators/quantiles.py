@@ -1,6 +1,6 @@
 """Quantiles of amounts, exact and estimated, and the buckets between them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,20 @@ def estimated_quantiles(
     return F.percentile_approx(finite_or_null(amount), double_array(shares), round(2 / rank_error))
 
 
+def estimated_quantiles_per_group(
+    rows: DataFrame, group: str, amount: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Per value of ``group``: its finite amounts, and an estimate under the name of each share.
+
+    Tasks pass on sketches rather than amounts, so a large group costs no more than any other.
+    """
+    estimates = estimated_quantiles(amount, list(shares.values()))
+    return rows.groupBy(group).agg(
+        F.count(finite_or_null(amount)).alias("row_count"),
+        *(estimates[at].alias(name) for at, name in enumerate(shares)),
+    )
+
+
 def estimated_quantile_table(
     rows: DataFrame, columns: Sequence[str], parts: int, rank_error: float = RANK_ERROR
 ) -> DataFrame:

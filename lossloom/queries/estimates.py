@@ -1,9 +1,8 @@
 """Distinct counts and quantiles from sketches, for tables too large for the exact queries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lossloom.operators.quantiles import estimated_quantile_table, estimated_quantiles
+from lossloom.operators.quantiles import estimated_quantile_table, estimated_quantiles_per_group
 from lossloom.operators.roles import labelled, stack_sources
 from lossloom.operators.sketches import estimated_cardinality
 from lossloom.plans.upkeep import add_sketch_weeks
@@ -42,12 +41,5 @@ def continuous_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 def loss_quantiles_by_category_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the loss's median, the best constant under MAE, and upper tail per cat116 code."""
     shares = {"median_loss": 0.5, "p90_loss": 0.9, "p99_loss": 0.99}
-    estimates = estimated_quantiles("loss", list(shares.values()))
-    return (
-        labelled(inputs.past_claims(spark, sf_dir))
-        .groupBy("cat116")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(estimates[at].alias(name) for at, name in enumerate(shares)),
-        )
-    )
+    claims = labelled(inputs.past_claims(spark, sf_dir))
+    return estimated_quantiles_per_group(claims, "cat116", "loss", shares)

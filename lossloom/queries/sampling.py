@@ -45,10 +45,12 @@ def holdout_split(
 ) -> DataFrame:
     """Split the past claims 70/30, repeatably and without putting copies on both sides.
 
-    ``operators.sampling.split_claims`` delivers the same parts with all their columns.
+    The views ``training_claims`` and ``validation_claims`` have the parts with all their columns.
     """
-    parts = sampling.with_part(inputs.past_claims(spark, sf_dir), weights, seed)
-    return parts.selectExpr("id", "loss AS label", "part")
+    claims = inputs.past_claims(spark, sf_dir).withColumnRenamed("loss", "label")
+    for name, part in sampling.split_claims(claims, weights, seed).items():
+        part.createOrReplaceTempView(f"{name}_claims")
+    return sampling.with_part(claims, weights, seed).select("id", "label", "part")
 
 
 def kfold_assignment(

@@ -19,7 +19,7 @@ from lossloom.sources import stored_tables
 from lossloom.streaming.claims import score_messages
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows
-from tests.test_queries_against_sql import STATEMENTS
+from tests.statements import STATEMENTS
 
 _ORPHANS = f"SELECT message_id FROM {sql.MESSAGES} WHERE id IS NULL"
 _REJECTED = f"""
