@@ -13,6 +13,15 @@ from pyspark.sql import SparkSession
 # Ten folds and the refit fit into one wave.
 MAX_CONCURRENT = 11
 
+# Room for the largest default forest while it grows, and in a local session for its histograms.
+_HEAP_PER_FIT = 600 << 20
+
+
+def max_fits(spark: SparkSession) -> int:
+    """How many fits the application's own JVM has memory for at once."""
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return max(1, min(heap // _HEAP_PER_FIT, MAX_CONCURRENT))
+
 
 def map_concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = MAX_CONCURRENT

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossloom.concurrency import MAX_CONCURRENT, map_concurrently, run_concurrently
+from lossloom.concurrency import map_concurrently, max_fits, run_concurrently
 from lossloom.errors import InputError
 from lossloom.learning.encoder import FeatureEncoder
 from lossloom.operators.quantiles import estimated_cuts, exact_cuts
@@ -170,7 +170,7 @@ class ModelData:
         """
         cores = self.spark.sparkContext.defaultParallelism
         at_once = math.ceil(2 * cores / self.training.rdd.getNumPartitions())
-        return map_concurrently(self.spark, fit, items, min(at_once, MAX_CONCURRENT))
+        return map_concurrently(self.spark, fit, items, min(at_once, max_fits(self.spark)))
 
     def both_parts(self) -> DataFrame:
         """Training and validation rows together."""
@@ -185,7 +185,7 @@ class ModelData:
 
 
 def _task_count(spark: SparkSession, rows: int, fits: int) -> int:
-    cores = math.ceil(spark.sparkContext.defaultParallelism / min(fits, MAX_CONCURRENT))
+    cores = math.ceil(spark.sparkContext.defaultParallelism / min(fits, max_fits(spark)))
     return max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
 
 

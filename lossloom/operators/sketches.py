@@ -6,7 +6,7 @@ of distinct values.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossloom.functions.columns import name_at, quoted
@@ -39,13 +39,21 @@ def column_sketches(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return in_column_groups(columns, sketch).select(*by, "position", feature, "summary.*")
 
 
+def _estimate(sketch: str | Column) -> Column:
+    """An estimate that depends only on the set of values.
+
+    A sketch that was never merged with another also uses the order in which they came.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimated_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its number, its non-null rows and an estimate of its distinct values."""
     return column_sketches(rows, columns).select(
         "feature",
         (F.col("position") + 1).alias("cat_index"),
         "filled_rows",
-        F.hll_sketch_estimate("sketch").alias("cat_num_estimate"),
+        _estimate("sketch").alias("cat_num_estimate"),
     )
 
 
@@ -67,6 +75,6 @@ def running_cardinality(weekly: DataFrame) -> DataFrame:
         "week_start",
         "feature",
         "messages",
-        F.hll_sketch_estimate("sketch").alias("week_estimate"),
-        F.hll_sketch_estimate(so_far).alias("running_estimate"),
+        _estimate("sketch").alias("week_estimate"),
+        _estimate(so_far).alias("running_estimate"),
     )

@@ -1,20 +1,27 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Mapping
-from types import MappingProxyType
 
 from pyspark.sql import SparkSession
 
-SETTINGS = MappingProxyType(
-    {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-)
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
+# Spark's own defaults give one machine too little memory and far too many partitions.
+_ONE_MACHINE = {
+    "spark.driver.memory": "8g",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.log.level": "ERROR",
+}
 
-def open_session(name: str, settings: Mapping[str, str] = MappingProxyType({})) -> SparkSession:
-    """The active session or a new one. Master and resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **settings}).getOrCreate()
+
+def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The active session or a new one. Under ``spark-submit``, its master and resources apply."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    chosen = {**_SETTINGS, **({} if submitted else _ONE_MACHINE), **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

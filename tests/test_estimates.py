@@ -89,3 +89,9 @@ def test_bounds_hold_when_many_full_sketches_are_merged(spark):
     assert estimated_cardinality(rows, ["cat1"]).first()[-1] == approx(400_000, rel=0.05)
     for row in estimated_quantile_table(rows, ["x"], 100).collect():
         assert row.estimate == approx(row.point * 4000, abs=401)
+
+
+def test_a_distinct_estimate_depends_only_on_the_set_of_values(spark):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("string(id) AS cat1")
+    layouts = rows, rows.sortWithinPartitions("cat1"), rows.union(rows), rows.repartition(40)
+    assert len({estimated_cardinality(it, ["cat1"]).first()[-1] for it in layouts}) == 1
