@@ -20,6 +20,8 @@ def running_totals(
     A window over the group would sort all of it in one task. Instead the rows are cut into even
     slices of the order; each slice is summed on its own and then shifted by the sums of the
     slices before it. ``order`` must tell all rows of a group apart.
+
+    The groups must be few, such as one per column: a row per slice and group is broadcast.
     """
     # Slice bounds come from a sample, so they are fixed before two branches rely on them.
     sliced = checkpointed(
@@ -36,7 +38,9 @@ def running_totals(
         *(F.sum(name).over(earlier).alias(f"running_{name}") for name in amounts),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
     )
-    return sliced.join(offsets, keys).withColumns(
+    # Hashing the slice numbers would pile several slices into one task and leave others idle.
+    task_per_slice = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "slice")
+    return task_per_slice.join(F.broadcast(offsets), keys).withColumns(
         {
             f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(amount).over(within)
             for name, amount in amounts.items()
@@ -47,7 +51,7 @@ def running_totals(
 def numbered(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
-    """Number the rows of each group from 0, however large the group is."""
+    """Number the rows of each of a few groups from 0, however large the group is."""
     counted = running_totals(rows, group, order, {"places": F.lit(1)})
     return counted.withColumn(name, F.col("running_places") - 1).drop(
         "running_places", "total_places"
@@ -60,7 +64,7 @@ def top_per_group(
     """The first ``limit`` rows of each group, with their ``place`` from 1.
 
     Spark applies a small limit in every task before the shuffle, so no group is gathered whole.
-    Above the limit up to which it does so, the groups are numbered slice by slice.
+    Above the limit up to which it does so, the few groups are numbered slice by slice.
     """
     if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

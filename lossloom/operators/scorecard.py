@@ -2,30 +2,33 @@
 
 A split needs only the rows and the residual sum of each *level*, that is each value of each
 column. Adding an amount to the rows of one level lowers the residual sum of another by that amount
-times the rows they share. So the claims are read once for the levels and once per column that is
-ever chosen, however many boosting rounds there are, and no residual per claim is kept.
+times the rows they share. So the claims are read once for the levels and once for the rows they
+share, however many boosting rounds there are, and no residual per claim is kept.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossloom.functions.columns import total
 from lossloom.functions.metrics import population_variance
 from lossloom.operators.cells import category_counts, cells
+from lossloom.operators.indexing import INLINE_BYTES, CategoryIndex, Vocabulary
 from lossloom.operators.joins import lookup_join
 from lossloom.operators.ranking import running_totals
 from lossloom.operators.small_tables import small_table
 from lossloom.workspace import checkpointed
 
-# Up to this size of one column's shared-row counts, splits are searched in the application.
-RESIDENT_BYTES = 64 << 20
+# Up to this many levels, whose shared rows take 32 MB, splits are searched in the application.
+RESIDENT_LEVELS = 2000
 
+# Rows multiplied at a time: few enough for a task's memory, and for exact counts in 32-bit floats.
+_BLOCK_ROWS = 5000
 # Reductions this close to the largest, relative to it, tie with it.
 _TIE = 1e-9
 # A reduction below this share of the summed squared losses is a rounding error.
@@ -108,23 +111,43 @@ def fit_scorecard(
     )
 
 
-def _shared_rows(labelled: DataFrame, columns: Sequence[str], position: int) -> DataFrame:
-    """The rows that each level shares with each value, as ``chosen``, of one column."""
-    marked = labelled.withColumn("chosen", labelled[columns[position]])
-    return category_counts(marked, columns, by=["chosen"]).drop("feature")
+def _shared_rows(labelled: DataFrame, index: CategoryIndex) -> np.ndarray:
+    """The rows that every two levels share. Each task adds up its own, and Spark sums those."""
+    sizes = [vocabulary.categories for vocabulary in index.vocabularies.values()]
+    first_level, levels = np.cumsum([0, *sizes[:-1]]), sum(sizes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = np.zeros((levels, levels), np.int64)
+        for batch in batches:
+            indexes = batch.column(0).flatten().to_numpy().reshape(-1, len(sizes))
+            for start in range(0, len(indexes), _BLOCK_ROWS):
+                block = indexes[start : start + _BLOCK_ROWS] + first_level
+                has_level = np.zeros((len(block), levels), np.float32)
+                np.put_along_axis(has_level, block, 1, axis=1)
+                shared += (has_level.T @ has_level).astype(np.int64)
+        filled = np.flatnonzero(np.triu(shared))
+        yield pa.record_batch({"cell": filled, "rows": shared.flat[filled]})
+
+    shares = index.apply(labelled).select(index.indexes()).mapInArrow(count, "cell long, rows long")
+    sums = shares.groupBy("cell").agg(F.sum("rows").alias("rows")).toArrow()
+    upper = np.zeros((levels, levels))
+    upper.flat[sums["cell"].to_numpy()] = sums["rows"].to_numpy()
+    return np.maximum(upper, upper.T)
 
 
 class _ResidentLevels:
     """Levels few enough to be held in the application, as is usual: a round starts no job."""
 
     def __init__(self, labelled: DataFrame, columns: Sequence[str], counts: DataFrame):
-        self.labelled, self.columns = labelled, columns
-        fields = ["position", "category", "row_count", "residual"]
-        collected = counts.select(*fields).collect()
-        self.numbers = {(row.position, row.category): at for at, row in enumerate(collected)}
-        self.levels = pd.DataFrame(collected, columns=fields).assign(adjustment=0.0)
-        self.shared: dict[int, np.ndarray] = {}
+        self.spark = labelled.sparkSession
+        in_index_order = counts.orderBy("position", F.isnull("category"), F.desc("row_count"))
+        self.levels = in_index_order.toArrow().to_pandas().assign(adjustment=0.0)
         self.splits = self.levels
+        vocabularies = {
+            name: Vocabulary(list(values.dropna()), int(values.count()), values.hasnans)
+            for name, values in self.levels.groupby("feature", sort=False).category
+        }
+        self.shared = _shared_rows(labelled, CategoryIndex(vocabularies))
 
     def best_split(self) -> dict | None:
         ordered = self.levels.assign(mean=self.levels.residual / self.levels.row_count)
@@ -141,29 +164,18 @@ class _ResidentLevels:
         return None if tied.empty else tied.iloc[0].to_dict()
 
     def adjust(self, position: int, high_rows: int, surcharge: float, discount: float) -> None:
-        if position not in self.shared:
-            counts = _shared_rows(self.labelled, self.columns, position).collect()
-            self.shared[position] = np.array(
-                [
-                    (self.numbers[position, chosen], self.numbers[column, category], rows)
-                    for column, category, chosen, rows in counts
-                ]
-            ).T
-        chosen, level, rows = self.shared[position]
         amounts = np.where(self.splits.running_rows.sort_index() <= high_rows, surcharge, discount)
-        self.levels["residual"] -= np.bincount(level, rows * amounts[chosen], len(self.levels))
-        self.levels["adjustment"] += np.where(self.levels.position == position, amounts, 0.0)
+        amounts[self.levels.position != position] = 0.0
+        self.levels["residual"] -= self.shared @ amounts
+        self.levels["adjustment"] += amounts
 
     def adjustments(self) -> DataFrame:
-        rows = (
-            (self.columns[position], category, self.levels.adjustment[number])
-            for (position, category), number in self.numbers.items()
-        )
-        return small_table(self.labelled.sparkSession, rows, _CARD_SCHEMA)
+        rows = self.levels[["feature", "category", "adjustment"]].itertuples(index=False)
+        return small_table(self.spark, rows, _CARD_SCHEMA)
 
 
 class _DistributedLevels:
-    """The same search for any number of levels, at the price of a few jobs per round."""
+    """The same search for any number of levels: a few jobs a round, and a pass a chosen column."""
 
     def __init__(self, labelled: DataFrame, columns: Sequence[str], counts: DataFrame):
         self.labelled, self.columns = labelled, columns
@@ -188,7 +200,8 @@ class _DistributedLevels:
 
     def adjust(self, position: int, high_rows: int, surcharge: float, discount: float) -> None:
         if position not in self.shared:
-            counts = _shared_rows(self.labelled, self.columns, position)
+            marked = self.labelled.withColumn("chosen", self.labelled[self.columns[position]])
+            counts = category_counts(marked, self.columns, by=["chosen"]).drop("feature")
             self.shared[position] = checkpointed(counts)
         shared = self.shared[position]
         amount = F.when(F.col("running_rows") <= high_rows, surcharge).otherwise(discount)
@@ -221,10 +234,6 @@ def _count_levels(
 ) -> _ResidentLevels | _DistributedLevels:
     residual = F.sum(F.col("loss") - base).alias("residual")
     counts = checkpointed(category_counts(labelled, columns, residual, using=["loss"]))
-    per_column = counts.groupBy("position").agg(
-        F.count("*").alias("levels"), F.max(F.octet_length("category")).alias("longest")
-    )
-    entry_bytes = 64 + 2 * F.coalesce(F.max("longest"), F.lit(0))
-    fits = F.max("levels").cast("double") * F.sum("levels") * entry_bytes <= RESIDENT_BYTES
-    kind = _ResidentLevels if per_column.agg(fits).first()[0] else _DistributedLevels
-    return kind(labelled, columns, counts)
+    levels, text_bytes = counts.agg(F.count("*"), total(F.octet_length("category"))).first()
+    fits = 0 < levels <= RESIDENT_LEVELS and text_bytes <= INLINE_BYTES
+    return (_ResidentLevels if fits else _DistributedLevels)(labelled, columns, counts)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossloom.operators import joins
-from lossloom.operators.ranking import latest_per_key, running_totals, top_per_group
+from lossloom.operators.ranking import latest_per_key, numbered, running_totals, top_per_group
 from lossloom.operators.small_tables import small_table
 from lossloom.queries import baselines, evaluation, streams, upkeep
 from tests.compare import assert_matches_sql, assert_rows, plan_of
@@ -54,6 +54,13 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, spark_setting):
     assert_rows(running_totals(rows, ["key"], [F.desc("id")], {"ids": F.col("id")}), expected)
 
 
+def test_one_large_group_is_numbered_by_equally_busy_tasks(spark, spark_setting):
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    places = numbered(spark.range(80_000), [], ["id"], "place")
+    tasks = places.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("place"))
+    assert [task.rows for task in tasks.collect()] == pytest.approx([10_000] * 8, rel=0.3)
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_rows_per_group_for_small_and_large_limits(spark, limit):
     top = top_per_group(spark.range(3000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], limit)

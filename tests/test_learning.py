@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 from itertools import count
+from threading import get_ident
+from time import sleep
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
@@ -183,3 +185,13 @@ def test_a_stopped_search_repeats_no_finished_fit(spark, narrow_train, tmp_path,
     assert load_model(spark, f"{tmp_path}/model").fitted.getNumTrees == best.trees
     with pytest.raises(InputError, match="other training rows"):
         run(narrow_train.where("cat1 != 'C'"))
+
+
+def test_fits_that_fill_the_cluster_run_one_after_another(spark, data):
+    def thread_of(_: int) -> int:
+        sleep(0.05)
+        return get_ident()
+
+    large = data.training.repartition(2 * spark.sparkContext.defaultParallelism)
+    assert len(set(data.map_fits(thread_of, range(4)))) > 1
+    assert len(set(replace(data, training=large).map_fits(thread_of, range(4)))) == 1
