@@ -14,9 +14,10 @@ _BYTES_PER_FIELD = 16
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """An upper bound on the memory that a row of numbers, instants and text takes."""
-    texts = (name for name, kind in table.dtypes if kind in ("string", "binary"))
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    """An upper bound on the memory that a row of numbers, instants, text and number lists takes."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    lists = [F.array_size(name) * 8 for name, kind in table.dtypes if kind.startswith("array")]
+    lengths = (F.coalesce(length, F.lit(0)) for length in texts + lists)
     return sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
 
 

@@ -7,12 +7,14 @@ then gets a temporary folder.
 import re
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossloom.errors import InputError
 
 _SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -40,6 +42,42 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and keep them as Parquet, for readers that need a few columns each."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, purpose))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows and read them back. The shuffle files behind them are dropped at once."""
+    spark = rows.sparkSession
+    earlier = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, earlier)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """A new folder for a job's intermediate tables, removed when its ``with`` block ends.
+
+    Whatever the job returns must be stored elsewhere by then.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def staged(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and keep them as Parquet until the block ends."""
+        return _stored(rows, self.new_path())
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
