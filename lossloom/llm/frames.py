@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lossloom.functions.columns import quoted, total
-from lossloom.operators.joins import measured
 from lossloom.workspace import Scratch
 
 BATCH_BYTES = 1 << 19
@@ -101,12 +100,12 @@ def with_facts(
 ) -> tuple[DataFrame, str]:
     """Join a narrow table with one row per ``DOCUMENT_KEY`` as one struct; also return its name.
 
-    The texts are shuffled only if the facts are measured to be too large for a broadcast.
+    The caller chooses how, by giving ``facts`` a hint or passing them through ``measured``.
     """
     name = unused_name(documents, "facts")
     own_id, own_hash = document_key(id_column, text)
     same = own_id.eqNullSafe(F.col(name)["id"]) & (own_hash == F.col(name)["text_hash"])
-    return documents.join(measured(facts).select(F.struct("*").alias(name)), same, how), name
+    return documents.join(facts.select(F.struct("*").alias(name)), same, how), name
 
 
 def salted_join(

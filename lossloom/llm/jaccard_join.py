@@ -35,6 +35,7 @@ from lossloom.llm.frames import (
 )
 from lossloom.llm.prefix_tree import OrderedSets, PrefixTree, bit_rows
 from lossloom.llm.words import Words
+from lossloom.operators.joins import measured
 from lossloom.workspace import Scratch, checkpointed
 
 # A block holds about this many shingles, with each set counted as at least _SET_COST of them.
@@ -228,7 +229,7 @@ def _joined(documents: DataFrame, similarity: float, width: int, id_column: str,
         sets = scratch.staged(_distinct_sets(summaries, threshold))
 
         wanted = sets.where("may_match").select("first.id", "first.text_hash", "node")
-        found, facts = with_facts(keyed, wanted, "id", "text", "inner")
+        found, facts = with_facts(keyed, measured(wanted), "id", "text", "inner")
         texts = found.select(f"{facts}.node", "text").dropDuplicates(["node"])
         shingled = per_text(
             lambda batch: [_as_lists(_shingle_sets(batch, width))], "shingles array<long>", "text"
@@ -296,7 +297,7 @@ def drop_near_duplicates(
     counted = linked.groupBy(*DOCUMENT_KEY, is_keeper.alias("stays")).count()
     decisions = checkpointed(counted.where("NOT stays OR count > 1").drop("count"))
 
-    rows, facts = with_facts(documents, decisions, id_column, text)
+    rows, facts = with_facts(documents, measured(decisions), id_column, text)
     kept = rows.where(F.isnull(facts))
     if not decisions.where("stays").isEmpty():
         kept = kept.union(rows.where(F.col(facts)["stays"]).dropDuplicates([facts]))

@@ -30,6 +30,7 @@ from lossloom.llm.frames import (
     with_fields,
 )
 from lossloom.llm.perfect_hash import CountTable
+from lossloom.operators.joins import measured
 from lossloom.workspace import Scratch, checkpointed
 
 SHARD_LINES = 1 << 20
@@ -191,7 +192,7 @@ def drop_common_lines(
         with Scratch(documents.sparkSession, "line-probes") as scratch:
             probes = _line_hashes(documents, text, document_key(id_column, text), distinct=False)
             common = _probe_at_shards(index, shards, min_documents, scratch.staged(probes))
-            rows, name = with_facts(documents, common, id_column, text)
+            rows, name = with_facts(documents, measured(common), id_column, text)
         result = per_text(
             lambda texts, lines: _without(texts, each_list(lines)), _RESULT, text, F.col(name)["lines"]
         )

@@ -8,7 +8,8 @@ and the extensions that no other place shares are where the repeat ends. Overlap
 merged into maximal repeats.
 
 Extensions are compared by counting their fingerprints under the anchor, 128 bits together. No two
-places are ever paired, so a passage costs the same per copy however many copies it has.
+places are ever paired, so a passage costs the same per copy however many copies it has. The texts are
+shuffled once, to meet their seeds, and both the extension and the cut read that shuffle.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossloom.errors import InputError
@@ -31,13 +32,14 @@ from lossloom.llm.frames import (
     with_fields,
 )
 from lossloom.llm.words import Words
-from lossloom.workspace import Scratch
+from lossloom.workspace import Scratch, checkpointed
 
 _SEEDS = "seeds array<struct<anchor: long, extension: long, start: int, end: int>>"
 _EXTENSIONS = "extensions array<struct<anchor: long, extension: long, start: int>>"
 _RESULT = (
     "n_words long, n_removed long, repeats array<struct<start: int, end: int>>, kept_text string"
 )
+_OPEN = {"open_anchors": "anchor", "open_starts": "start", "open_ends": "end"}
 _PLACE_BITS = (1 << 32) - 1
 
 
@@ -106,25 +108,45 @@ def _cuts(texts: list[bytes], *findings: pa.Array, window: int) -> Sequence:
     return list(zip(*map(partial(_cut, window=window), texts, *map(each_list, findings))))
 
 
-def _per_document(rows: DataFrame, *names: str) -> DataFrame:
-    """Parallel lists of the named columns; none is longer than its document."""
-    lists = (F.collect_list(name).alias(name) for name in names)
-    return rows.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(*lists)
+def _per_document(rows: DataFrame, **lists: Column) -> DataFrame:
+    """Lists of each expression's values that are not null; none is longer than its document."""
+    gathered = (F.collect_list(values).alias(name) for name, values in lists.items())
+    distinct = rows.repartition(*DOCUMENT_KEY).distinct()
+    return distinct.groupBy(*DOCUMENT_KEY).agg(*gathered)
 
 
-def _unmatched_windows(keyed: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
-    """Per document, the windows of these seeds that occur nowhere else."""
-    names = ("anchor", "start", "end")
-    rows, facts = with_facts(keyed, _per_document(seeds, *names), "id", "text", "inner")
-    lists = (F.col(facts)[name] for name in names)
-    extended = per_text(partial(_extensions, window=window), _EXTENSIONS, "text", *lists)
-    extensions = rows.select(*DOCUMENT_KEY, extended["extensions"].alias("extensions")).select(
-        *DOCUMENT_KEY, F.inline("extensions")
-    )
+def _shared_seeds(keyed: DataFrame, window: int, anchor: int) -> DataFrame:
+    """Per document: the ``starts`` and ``ends`` of the seeds whose anchor occurs elsewhere too, and
+    as ``_OPEN`` lists those of them whose places do not all agree in full."""
+    find = partial(_seeds, window=window, anchor=anchor)
+    with Scratch(keyed.sparkSession, "seeds") as scratch:
+        seeded = keyed.select(*DOCUMENT_KEY, per_text(find, _SEEDS, "text")["seeds"].alias("seeds"))
+        seeds = scratch.staged(seeded.select(*DOCUMENT_KEY, F.inline("seeds")))
+        diverges = (F.min("extension") != F.max("extension")).alias("diverges")
+        anchors = seeds.groupBy("anchor").agg(F.count("*").alias("weight"), diverges)
+        places, repeated = seeds.drop("extension"), anchors.where("weight > 1")
+        shared = salted_join(places, repeated, ["anchor"], ["id", "start"], scratch).drop("weight")
+        still_open = {name: F.when(F.col("diverges"), F.col(own)) for name, own in _OPEN.items()}
+        lists = {"starts": F.col("start"), "ends": F.col("end")} | still_open
+        return checkpointed(_per_document(shared, **lists))
+
+
+def _unmatched_windows(
+    documents: DataFrame, seeds: DataFrame, window: int, id_column: str, text: str
+) -> DataFrame:
+    """Per document, as ``alone``, the windows of its open seeds that occur nowhere else."""
+    still_open = seeds.where(F.size("open_anchors") > 0).select(*DOCUMENT_KEY, *_OPEN)
+    rows, facts = with_facts(documents, still_open.hint("merge"), id_column, text, "inner")
+    lists = (F.col(facts)[name] for name in _OPEN)
+    extended = per_text(partial(_extensions, window=window), _EXTENSIONS, text, *lists)
+    key = (F.col(facts)[name].alias(name) for name in DOCUMENT_KEY)
+    listed = rows.select(*key, extended["extensions"].alias("extensions"))
+    extensions = listed.select(*DOCUMENT_KEY, F.inline("extensions"))
     # A group of one knows its only place, so nothing has to be joined back.
     place = (F.min(name).alias(name) for name in (*DOCUMENT_KEY, "start"))
     counted = extensions.groupBy("anchor", "extension").agg(F.count("*").alias("places"), *place)
-    return _per_document(counted.where("places = 1").withColumn("alone", F.col("start")), "alone")
+    alone = counted.where("places = 1").select(*DOCUMENT_KEY, "start")
+    return _per_document(alone, alone=F.col("start"))
 
 
 def remove_repeats(
@@ -148,23 +170,11 @@ def remove_repeats(
     if min(min_words, anchor_words) < 1:
         raise InputError("Repeats and anchors need at least one word")
     keyed = documents.select(*document_key(id_column, text), named(text).alias("text"))
-    find = partial(_seeds, window=min_words, anchor=min(anchor_words, min_words))
+    seeds = _shared_seeds(keyed, min_words, min(anchor_words, min_words))
+    unmatched = _unmatched_windows(documents, seeds, min_words, id_column, text)
+    findings = seeds.drop(*_OPEN).join(unmatched.hint("merge"), list(DOCUMENT_KEY), "left")
 
-    with Scratch(documents.sparkSession, "substring-dedup") as scratch:
-        seeded = keyed.select(*DOCUMENT_KEY, per_text(find, _SEEDS, "text")["seeds"].alias("seeds"))
-        seeds = scratch.staged(seeded.select(*DOCUMENT_KEY, F.inline("seeds")))
-        anchors = seeds.groupBy("anchor").agg(
-            F.count("*").alias("weight"),
-            (F.min("extension") != F.max("extension")).alias("diverges"),
-        )
-        joined = salted_join(
-            seeds.drop("extension"), anchors.where("weight > 1"), ["anchor"], ["id", "start"], scratch
-        )
-        shared = scratch.staged(joined.drop("weight").repartition(*DOCUMENT_KEY).distinct())
-        unmatched = _unmatched_windows(keyed, shared.where("diverges"), min_words)
-        findings = _per_document(shared, "start", "end").join(unmatched, list(DOCUMENT_KEY), "left")
-        rows, facts = with_facts(documents, scratch.staged(findings), id_column, text)
-
-    lists = (F.col(facts)[name] for name in ("start", "end", "alone"))
+    rows, facts = with_facts(documents, findings.hint("merge"), id_column, text)
+    lists = (F.col(facts)[name] for name in ("starts", "ends", "alone"))
     result = per_text(partial(_cuts, window=min_words), _RESULT, text, *lists)
     return with_fields(rows, result).drop(facts)
