@@ -23,7 +23,7 @@ class NetworkSettings:
     batch_texts: int = 32
     step_size: float = 0.01
     embedding_step_size: float = 0.2
-    decay: float = 1e-4
+    decay: float = 2e-3
     seed: int = 1234
 
 
@@ -35,34 +35,43 @@ class TextNetwork:
 
     def __init__(self, settings: NetworkSettings, evidence: np.ndarray):
         """``evidence`` says for each row how surely its word marks class 1, from 0 to 1. It starts
-        as the first dimension, read by the first filter, so that few examples suffice."""
+        as the first dimension, read by the first filter, so that few examples suffice.
+
+        Its columns leave out one text of class 0, one of class 1, and none. A training text sees the
+        evidence without its own label in it, as a new text will.
+        """
         random = np.random.default_rng(settings.seed)
         self.settings, self._span = settings, max(settings.widths)
         shape = len(evidence), settings.dimensions
         self.embeddings = random.normal(0, 0.05, shape).astype(np.float32)
-        self.embeddings[:, 0] = evidence
+        self.embeddings[:, 0] = evidence[:, 2]
+        self._own_part = (evidence[:, 2:] - evidence[:, :2]).astype(np.float32)
         self.embeddings[0] = 0
 
         widths = np.repeat(settings.widths, settings.filters)
         self._mask = np.repeat(np.arange(self._span), settings.dimensions) < widths[:, None]
-        self.filters = (random.normal(0, 0.1, self._mask.shape) * self._mask).astype(np.float32)
+        self.filters = random.normal(0, 0.1, self._mask.shape).astype(np.float32)
         self.filter_biases = np.zeros(len(widths))
         self.output = random.normal(0, 0.1, len(widths))
         self.bias = np.array([-3.0])
         self.filters[0, 0] = self.output[0] = 3
 
-    def _convolved(self, texts: Sequence[np.ndarray]):
+    def _convolved(self, texts: Sequence[np.ndarray], labels: np.ndarray | None):
         """The rows and inputs of every window, each filter's response, and each text's windows.
 
         Windows start at every word and once after the last, so an empty text has one too.
         """
         padding = np.zeros(self._span, np.int32)
         laid_out = np.concatenate([part for text in texts for part in (text, padding)])
-        rows = sliding_window_view(laid_out, self._span)
-        inputs = self.embeddings.take(rows, axis=0).reshape(len(rows), -1)
-        starts = offsets_of([len(text) + self._span for text in texts]).tolist()
+        lengths = [len(text) + self._span for text in texts]
+        embedded = self.embeddings.take(laid_out, axis=0)
+        if labels is not None:
+            embedded[:, 0] -= self._own_part[laid_out, np.repeat(labels, lengths)]
+        rows, step = sliding_window_view(laid_out, self._span), self.settings.dimensions
+        inputs = sliding_window_view(embedded.ravel(), self._span * step)[::step].copy()
+        starts = offsets_of(lengths).tolist()
         windows = [slice(start, start + len(text) + 1) for start, text in zip(starts, texts)]
-        return rows, inputs, self.filters @ inputs.T, windows
+        return rows, inputs, (self.filters * self._mask) @ inputs.T, windows
 
     def _head(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(strongest + self.filter_biases, 0)
@@ -70,7 +79,7 @@ class TextNetwork:
 
     def probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of class 1 for each whole text."""
-        _, _, responses, windows = self._convolved(texts)
+        _, _, responses, windows = self._convolved(texts, None)
         return self._head(np.array([responses[:, own].max(1) for own in windows]))[1]
 
     def dense_parameters(self) -> list[np.ndarray]:
@@ -80,15 +89,15 @@ class TextNetwork:
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray):
         """Of the weighted log loss: one gradient per dense parameter, then the embedding rows that
         won a pooling and a gradient for each."""
-        rows, inputs, responses, windows = self._convolved(texts)
+        rows, inputs, responses, windows = self._convolved(texts, labels)
         winners = np.array([own.start + responses[:, own].argmax(1) for own in windows])
         pooled, predicted = self._head(responses[np.arange(len(responses)), winners])
         errors = weights * (predicted - labels)
         at_filters = errors[:, None] * self.output * (pooled > 0)
         of_filters = np.einsum("tf,tfi->fi", at_filters, inputs[winners]) * self._mask
         dense = [of_filters, at_filters.sum(0), errors @ pooled, errors.sum(keepdims=True)]
-        of_rows = (at_filters[:, :, None] * self.filters).reshape(-1, self.settings.dimensions)
-        return dense, rows[winners].ravel(), of_rows
+        of_inputs = at_filters[:, :, None] * (self.filters * self._mask)
+        return dense, rows[winners].ravel(), of_inputs.reshape(-1, self.settings.dimensions)
 
     def train(self, texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> None:
         """Mini-batch Adam on the dense parameters. The embeddings take plain gradient steps, which

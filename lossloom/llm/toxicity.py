@@ -22,12 +22,22 @@ DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 1000
 _MIN_WORD_DOCUMENTS = 2
 _STANDARD_ERRORS = 3.0
+_STEM_BYTES = (4, 6)
+
+
+def _forms(words: Words) -> np.ndarray:
+    """A row of hashes for the words, all positive, and a row of negative ones per stem length."""
+    stems = (words.stem_hashes(length) | 1 << 63 for length in _STEM_BYTES)
+    return np.array([words.hashes >> 1, *stems]).view(np.int64)
 
 
 @dataclass(frozen=True)
 class HashedWords:
-    """Maps a word to an embedding row by its hash. Each slot remembers the hash of the word that
-    owns it, so the corpus's countless other words do not borrow that word's meaning."""
+    """Maps a word to an embedding row by its hash, or by that of its stem if that says more.
+
+    Each slot remembers the hash that owns it, so the corpus's countless other words do not borrow
+    its meaning. More telling forms have higher rows.
+    """
 
     owners: np.ndarray
     rows: np.ndarray
@@ -35,8 +45,9 @@ class HashedWords:
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The number of words in each text, and all their rows; 0 for an unknown word."""
         words = Words(texts, PUNCTUATION, lower=True)
-        slots = (words.hashes % len(self.owners)).view(np.int64)
-        return words.counts, np.where(self.owners[slots] == words.hashes, self.rows[slots], 0)
+        forms = _forms(words)
+        slots = forms % len(self.owners)
+        return words.counts, np.where(self.owners[slots] == forms, self.rows[slots], 0).max(0)
 
 
 @dataclass(frozen=True)
@@ -64,10 +75,10 @@ def _toxic_labels(labels: DataFrame, label: str, id_column: str) -> DataFrame:
     return usable_labels(labels, named(label).try_cast("int") > 0, id_column)
 
 
-def _distinct_words(texts: list[bytes]) -> Sequence:
+def _distinct_forms(texts: list[bytes]) -> Sequence:
     words = Words(texts, PUNCTUATION, lower=True)
-    sets = [sorted_distinct(own) for own in np.split(words.hashes, words.offsets[1:-1])]
-    return [lists_of([len(own) for own in sets], np.concatenate(sets).view(np.int64))]
+    sets = [sorted_distinct(own.ravel()) for own in np.split(_forms(words), words.offsets[1:-1], 1)]
+    return [lists_of([len(own) for own in sets], np.concatenate(sets))]
 
 
 def _share_at_least(hits: Column, trials: Column) -> Column:
@@ -78,25 +89,35 @@ def _share_at_least(hits: Column, trials: Column) -> Column:
 
 
 def _vocabulary(sample: DataFrame, slots: int) -> tuple[HashedWords, np.ndarray]:
-    """Give slots to the sample's telling words, then to its frequent ones; also each row's evidence:
-    how far its documents are surely more often toxic than all are."""
-    base = sample.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0] or 0.5
-    listed = per_text(_distinct_words, "words array<long>", "text")["words"].alias("words")
-    uses = sample.select("label", listed).select("label", F.explode("words").alias("word"))
-    excess = (_share_at_least(F.sum("label"), F.count("*")) - base) / (1 - base)
-    counted = uses.groupBy("word").agg(
-        F.count("*").alias("documents"), F.greatest(excess, F.lit(0.0)).alias("evidence")
-    )
-    ranked = counted.where(F.col("documents") >= _MIN_WORD_DOCUMENTS).orderBy(
-        F.desc("evidence"), F.desc("documents"), "word"
-    )
-    best = ranked.limit(slots // 8).toArrow()
+    """Give slots to the sample's telling words and stems, then to its frequent words.
 
-    hashes = best["word"].to_numpy().view(np.uint64)
-    taken, winners = np.unique(hashes % slots, return_index=True)
-    words = HashedWords(np.zeros(slots, np.uint64), np.zeros(slots, np.int32))
-    words.owners[taken], words.rows[taken] = hashes[winners], np.arange(len(taken)) + 1
-    return words, np.append(0.0, best["evidence"].to_numpy()[winners])
+    Also returns each row's evidence: how far its documents are surely more often toxic than all are.
+    """
+    base = sample.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0] or 0.5
+    listed = per_text(_distinct_forms, "forms array<long>", "text")["forms"].alias("forms")
+    uses = sample.select("label", listed).select("label", F.explode("forms").alias("form"))
+    toxic, documents = F.sum("label"), F.count("*")
+
+    def evidence(hits: Column, trials: Column) -> Column:
+        return F.greatest((_share_at_least(hits, trials) - base) / (1 - base), F.lit(0.0))
+
+    others = F.greatest(documents - 1, F.lit(1))
+    variants = {
+        "without_clean": evidence(F.least(toxic, others), others),
+        "without_toxic": evidence(F.greatest(toxic - 1, F.lit(0)), others),
+        "evidence": evidence(toxic, documents),
+    }
+    measures = (column.alias(name) for name, column in variants.items())
+    counted = uses.groupBy("form").agg(documents.alias("documents"), *measures)
+    useful = counted.where(f"documents >= {_MIN_WORD_DOCUMENTS} AND (form >= 0 OR evidence > 0)")
+    best = useful.orderBy(F.desc("evidence"), F.desc("documents"), "form").limit(slots // 8).toArrow()
+
+    forms = best["form"].to_numpy()
+    winners = np.sort(np.unique(forms % slots, return_index=True)[1])[::-1]
+    words, taken = HashedWords(np.zeros(slots, np.int64), np.zeros(slots, np.int32)), forms[winners]
+    words.owners[taken % slots], words.rows[taken % slots] = taken, np.arange(len(taken)) + 1
+    columns = [np.append(0.0, best[name].to_numpy()[winners]) for name in variants]
+    return words, np.column_stack(columns)
 
 
 def fit_toxicity(

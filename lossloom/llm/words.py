@@ -51,22 +51,26 @@ class Words:
         bounds = zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())
         return [self.data[start:end] for start, end in bounds]
 
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every byte of each word, the same in any batch."""
+    def _block_hashes(self, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        """A hash of up to eight bytes from each start, and of how many remain there."""
         blocks = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        content = blocks[starts] & _LOW_BYTES[np.minimum(remaining, 8)]
+        return mixed(mixed(content) + remaining.view(np.uint64))
 
-        def block(start: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            content = blocks[start] & _LOW_BYTES[np.minimum(remaining, 8)]
-            return mixed(mixed(content) + remaining.view(np.uint64))
+    def stem_hashes(self, length: int) -> np.ndarray:
+        """A hash of each word's first bytes, at most eight."""
+        return self._block_hashes(self.starts, np.minimum(self.ends - self.starts, length))
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every byte of each word, the same in any batch."""
         lengths = self.ends - self.starts
-        hashes = block(self.starts, lengths)
+        hashes = self._block_hashes(self.starts, lengths)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         owners, places = enumerated(further)
         words, skipped = long[owners], 8 * (places + 1)
-        tails = block(self.starts[words] + skipped, lengths[words] - skipped)
+        tails = self._block_hashes(self.starts[words] + skipped, lengths[words] - skipped)
         hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
         return hashes
 
