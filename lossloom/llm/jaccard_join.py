@@ -3,11 +3,9 @@
 1. Documents with equal sets become one node, so copies are never compared.
 2. A set that is shown to have too many shingles of its own can match nothing, and leaves.
 3. The other sets are put in one global order, rarest shingle first.
-4. Two sets that match share a shingle among their first few. Each such shingle names a group, and
-   the shingles of near copies tend to name the same one, so a set travels to few groups.
-5. Each group is joined in a prefix tree, and a large group block against block. A task returns a
-   spanning forest and a count of links for each set, never the pairs.
-6. The forests are merged into connected components.
+4. Sets that share an early shingle meet in a prefix tree (``set_links``), which returns spanning
+   forests and counts of links, never the pairs.
+5. The forests are merged into connected components.
 
 Shingles are compared by 64-bit hashes, and sets by 128-bit hashes.
 """
@@ -17,7 +15,6 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +30,11 @@ from lossloom.llm.frames import (
     salted_join,
     with_facts,
 )
-from lossloom.llm.prefix_tree import OrderedSets, PrefixTree, bit_rows
+from lossloom.llm.set_links import link_forests
 from lossloom.llm.words import Words
 from lossloom.operators.joins import measured
 from lossloom.workspace import Scratch, checkpointed
 
-# A block holds about this many shingles, with each set counted as at least _SET_COST of them.
-BLOCK_SHINGLES = 1 << 18
-_SET_COST = 256
-# Groups that would fit a few blocks are still cut finer, so that more cores share them.
-_FINE_BLOCK_SETS, _FINE_BLOCKS = 128, 16
 # The screen looks at this many times the share of a set that a match may lack.
 _SCREEN_MARGIN = 1.6
 _SET_KEY = ["high", "low"]
@@ -97,7 +89,9 @@ def _distinct_sets(summaries: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _ordered_sets(members: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch):
+def _ordered_sets(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
     """Each set's shared ``shingles`` and their ``counts``, rarest first, with the length of the
     ``prefix`` in which a match must start and the lowest node, ``home``, that the prefix meets."""
     holders = members.groupBy("shingle").agg(
@@ -118,81 +112,6 @@ def _ordered_sets(members: DataFrame, sets: DataFrame, threshold: Fraction, scra
     )
 
 
-def _tiles(ordered: DataFrame, scratch: Scratch) -> DataFrame:
-    """Copy each set to its groups, and within a group to each pair of blocks that has its own."""
-    prefixes = ordered.select(
-        "node", "home", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle")
-    )
-    names = prefixes.groupBy("shingle").agg(
-        F.min("home").alias("group"), F.count("*").alias("weight")
-    )
-    routes = salted_join(prefixes, names.where("weight > 1"), ["shingle"], ["node"], scratch)
-    groups = routes.groupBy("node").agg(F.collect_set("group").alias("groups"))
-    placed = scratch.staged(ordered.join(groups, "node")).withColumn("group", F.explode("groups"))
-
-    for_memory = F.ceil(F.sum(F.greatest(F.size("shingles"), F.lit(_SET_COST))) / BLOCK_SHINGLES)
-    for_cores = F.least(F.ceil(F.count("*") / _FINE_BLOCK_SETS), F.lit(_FINE_BLOCKS))
-    sizes = placed.groupBy("group").agg(
-        F.greatest(for_memory, for_cores).alias("blocks"), F.count("*").alias("weight")
-    )
-    dealt = salted_join(placed, sizes, ["group"], ["node"], scratch).select(
-        "*",
-        F.pmod(F.xxhash64("node", "group"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
-    )
-    return dealt.select(
-        *("group", "block", "node", "size", "copies", "shingles", "counts"),
-        F.least("block", "partner").alias("tree_block"),
-        F.greatest("block", "partner").alias("probe_block"),
-        F.filter("groups", lambda other: other < F.col("group")).alias("earlier_groups"),
-    )
-
-
-def _ranked(lists: pa.ChunkedArray, order: pa.Array) -> list[np.ndarray]:
-    """Each list as places in ``order``, without the values that are not in it."""
-    places = pc.index_in(pc.list_flatten(lists), order).fill_null(-1).to_numpy()
-    ends = np.cumsum(pc.list_value_length(lists).to_numpy())
-    return [own[own >= 0] for own in np.split(places, ends)[:-1]]
-
-
-def _tile_links(tile: pa.Table, in_tree: np.ndarray, probing: np.ndarray, threshold: Fraction):
-    """Yield each row of the tree with the probing rows that it matches."""
-    if not len(in_tree) or not len(probing):
-        return
-    stored = tile.take(in_tree)
-    shingles, first = np.unique(pc.list_flatten(stored["shingles"]).to_numpy(), return_index=True)
-    counts = pc.list_flatten(stored["counts"]).to_numpy()[first]
-    ranks = _ranked(tile["shingles"], pa.array(shingles[np.argsort(counts, kind="stable")]))
-    sizes = tile["size"].to_numpy()
-
-    tree = PrefixTree(OrderedSets([ranks[row] for row in in_tree], sizes[in_tree]), len(shingles))
-    probes = OrderedSets([ranks[row] for row in probing], sizes[probing])
-    for member, matched in tree.matches(probes, threshold):
-        yield in_tree[member], probing[matched]
-
-
-def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Each linked node with the lowest ``root`` it reaches in this tile and its ``links`` there."""
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    tree_block, probe_block = tile["tree_block"][0].as_py(), tile["probe_block"][0].as_py()
-    sides = np.flatnonzero(blocks == tree_block), np.flatnonzero(blocks == probe_block)
-    earlier = pc.unique(pc.list_flatten(tile["earlier_groups"]))
-    met_in = bit_rows(_ranked(tile["earlier_groups"], earlier), len(earlier))
-
-    roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-    for row, others in _tile_links(tile, *sides, threshold):
-        # A pair counts once: in the first group that holds both, and there in one direction.
-        others = others[~(met_in[others] & met_in[row]).any(1)]
-        if tree_block == probe_block:
-            others = others[others < row]
-        links[others] += copies[row]
-        links[row] += copies[others].sum()
-        if (roots[others] != roots[row]).any():
-            joined = np.append(roots[others], roots[row])
-            roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
-
-
 def _classes(forests: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Each linked node's ``links``, and as its ``keeper`` the first document of its component."""
     per_node = forests.groupBy("node").agg(
@@ -216,8 +135,10 @@ def _classes(forests: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame
     return classes.select("node", "links", "keeper")
 
 
-def _joined(documents: DataFrame, similarity: float, width: int, id_column: str, text: str):
-    """For each row: its key, the ``size`` of its set, its ``keeper`` and its ``links``."""
+def _joined(
+    documents: DataFrame, similarity: float, width: int, id_column: str, text: str, exact_links: bool
+) -> DataFrame:
+    """For each row: its key, the ``size`` of its set and, if it links, ``keeper`` and ``links``."""
     if not 0 < similarity <= 1 or width < 1:
         raise InputError("The similarity must be above 0 and at most 1, and a shingle needs a word")
     threshold = Fraction(similarity).limit_denominator(10**6)
@@ -238,10 +159,7 @@ def _joined(documents: DataFrame, similarity: float, width: int, id_column: str,
         members = candidates.select("node", F.explode("shingles").alias("shingle"))
         ordered = scratch.staged(_ordered_sets(members, sets, threshold, scratch))
 
-        tiles = _tiles(ordered, scratch).groupBy("group", "tree_block", "probe_block")
-        forests = tiles.applyInArrow(
-            lambda tile: _join_tile(tile, threshold), "node long, root long, links long"
-        )
+        forests = link_forests(ordered, threshold, exact_links, scratch)
         grouped = sets.join(_classes(forests, sets, scratch), "node", "left").select(
             *_SET_KEY,
             F.coalesce("keeper", "first").alias("keeper"),
@@ -272,7 +190,7 @@ def similarity_classes(
     it is repeated or its id is. A null id names a component only if it has no other. Other columns
     are ignored.
     """
-    return _joined(documents, similarity, shingle_words, id_column, text).select(
+    return _joined(documents, similarity, shingle_words, id_column, text, exact_links=True).select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("keeper.id", "id").alias("component_id"),
@@ -292,9 +210,9 @@ def drop_near_duplicates(
 
     All columns stay. Rows without words link with nothing, so they all stay.
     """
-    linked = _joined(documents, similarity, shingle_words, id_column, text).where("links > 0")
+    joined = _joined(documents, similarity, shingle_words, id_column, text, exact_links=False)
     is_keeper = F.expr("id <=> keeper.id AND text_hash = keeper.text_hash")
-    counted = linked.groupBy(*DOCUMENT_KEY, is_keeper.alias("stays")).count()
+    counted = joined.where("links > 0").groupBy(*DOCUMENT_KEY, is_keeper.alias("stays")).count()
     decisions = checkpointed(counted.where("NOT stays OR count > 1").drop("count"))
 
     rows, facts = with_facts(documents, measured(decisions), id_column, text)
