@@ -1,8 +1,10 @@
 """Find and remove benchmark passages by streaming documents through a suffix automaton."""
 
+import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +14,27 @@ from pyspark.sql import functions as F
 from lossloom.errors import InputError
 from lossloom.functions.columns import total
 from lossloom.llm.arrays import covered, mixed, true_ranges
-from lossloom.llm.frames import named, per_text, text_of, unused_name, with_fields
+from lossloom.llm.frames import (
+    DOCUMENT_KEY,
+    document_key,
+    named,
+    per_text,
+    text_of,
+    unused_name,
+    with_facts,
+    with_fields,
+)
 from lossloom.llm.suffix_automaton import SuffixAutomaton
 from lossloom.llm.words import PUNCTUATION, Words
+from lossloom.operators.joins import measured
 from lossloom.operators.ranking import running_totals
-from lossloom.workspace import checkpointed
+from lossloom.workspace import Scratch, checkpointed
 
 _FINDINGS = (
     "n_words long, n_hit long, longest_match int, spans array<struct<start: int, end: int>>, "
     "item_ids array<string>, contaminated boolean, clean_text string"
 )
+_HITS = "struct<start: array<int>, end: array<int>, item_ids: array<string>, longest_match: int>"
 _FILTER_SLOTS = 1 << 22
 
 
@@ -44,6 +57,11 @@ class _Hits:
     items: set[str | None] = field(default_factory=set)
     longest: int = 0
 
+    def add(self, spans: Iterable[tuple[int, int]], items: Iterable, matched: int) -> None:
+        self.spans += spans
+        self.items.update(items)
+        self.longest = max(self.longest, matched)
+
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes & (_FILTER_SLOTS - 1)).view(np.int64)
@@ -83,10 +101,7 @@ class _Matcher:
             shift = first - int(words.offsets[row])
             stretch = words.spelled(slice(first, last))
             for start, end, matched, items in self._automaton.occurrences(stretch):
-                hits = found[row]
-                hits.spans.append((shift + start, shift + end))
-                hits.items |= items
-                hits.longest = max(hits.longest, matched)
+                found[row].add([(shift + start, shift + end)], items, matched)
 
 
 def _verdict(text: bytes, words: Words, row: int, hits: _Hits | None, limits: Limits) -> tuple:
@@ -107,16 +122,16 @@ def _verdict(text: bytes, words: Words, row: int, hits: _Hits | None, limits: Li
 
 
 def _findings(items: DataFrame, text: str, earlier: Column, limits: Limits) -> Column:
-    """The findings for one shard of items, merged with those for the shards before it."""
+    """The findings for one shard of items, merged with the ``earlier`` ones in JSON."""
     context = items.sparkSession.sparkContext
     matcher = context.broadcast(_Matcher(items.collect(), limits.window_words))
 
     def scan(texts: list[bytes], before: pa.Array) -> Sequence:
         words, found = Words(texts, PUNCTUATION, lower=True), defaultdict(_Hits)
-        for row, known in enumerate(before.to_pylist()):
-            if known and known["n_hit"]:
-                spans = [(span["start"], span["end"]) for span in known["spans"]]
-                found[row] = _Hits(spans, set(known["item_ids"]), known["longest_match"])
+        for row, shards in enumerate(before.to_pylist()):
+            for known in json.loads(shards or "[]"):
+                spans = zip(known["start"], known["end"])
+                found[row].add(spans, known["item_ids"], known["longest_match"])
         matcher.value.add_hits(words, found)
         rows = (_verdict(own, words, row, found.get(row), limits) for row, own in enumerate(texts))
         return list(zip(*rows))
@@ -124,6 +139,23 @@ def _findings(items: DataFrame, text: str, earlier: Column, limits: Limits) -> C
     return per_text(scan, _FINDINGS, text, earlier)
 
 
+def _earlier_hits(
+    documents: DataFrame, shards: Sequence[DataFrame], limits: Limits, id_column: str, text: str
+) -> DataFrame:
+    """For the documents that any of the shards hits, a JSON list with each one's ``hits``."""
+
+    def hits_of(shard: DataFrame) -> DataFrame:
+        findings = _findings(shard, text, F.lit(""), limits).alias("it")
+        rows = documents.select(*document_key(id_column, text), findings).where("it.n_hit > 0")
+        hits = F.struct("it.spans.start", "it.spans.end", "it.item_ids", "it.longest_match")
+        return rows.select(*DOCUMENT_KEY, hits.cast(_HITS).alias("hits"))
+
+    with Scratch(documents.sparkSession, "benchmark-hits") as scratch:
+        found = reduce(DataFrame.union, (scratch.staged(hits_of(shard)) for shard in shards))
+        listed = F.to_json(F.collect_set("hits")).alias("hits")
+        return measured(found.groupBy(*DOCUMENT_KEY).agg(listed))
+
+
 def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
     """The items in parts of at most ``shard_bytes`` of text plus one item."""
     size = F.octet_length("text") + 1
@@ -141,6 +173,7 @@ def find_contamination(
     benchmark: DataFrame,
     limits: Limits = Limits(),
     *,
+    id_column: str = "doc_id",
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
@@ -154,8 +187,8 @@ def find_contamination(
     ``longest_match`` (in words; 0 without a hit), ``spans`` (maximal runs of hit words, from 0, end
     exclusive), ``item_ids`` (distinct, as sorted text), ``contaminated`` and ``clean_text``.
 
-    The documents are not shuffled. One automaton holds ``automaton_bytes`` of item text; a larger
-    benchmark takes one pass per automaton and gives the same result.
+    One automaton holds ``automaton_bytes`` of item text, in about 80 times that much memory, and
+    needs no shuffle. A larger benchmark takes one scan per automaton, which passes on only its hits.
 
     A null or empty text has no words and stays as it is. Every row is judged alone, so ids and
     repeated rows do not matter. Items without words match nothing, items without an id match but
@@ -166,10 +199,12 @@ def find_contamination(
     ids = named(item_id).cast("string").alias("id")
     items = benchmark.select(ids, text_of(item_text).alias("text")).distinct()
 
-    name = unused_name(documents, "findings")
-    rows = documents.withColumn(name, F.lit(None).cast("string"))
-    for number, shard in enumerate(_shards(items, automaton_bytes)):
-        rows = checkpointed(rows) if number else rows
-        rows = rows.withColumn(name, _findings(shard, text, F.col(name), limits))
+    *others, last = _shards(items, automaton_bytes)
+    rows, name, earlier = documents, unused_name(documents, "findings"), F.lit("")
+    if others:
+        hits = _earlier_hits(documents, others, limits, id_column, text)
+        rows, name = with_facts(documents, hits, id_column, text)
+        earlier = F.col(name)["hits"]
+    rows = rows.withColumn(name, _findings(last, text, earlier, limits))
     clean_text = F.coalesce(F.col(name)["clean_text"], named(text))
     return with_fields(rows, F.col(name).withField("clean_text", clean_text)).drop(name)

@@ -1,6 +1,7 @@
 """A generalised suffix automaton over the words of benchmark items."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 
 _ROOT = 0
 
@@ -22,10 +23,13 @@ class SuffixAutomaton:
             for word in words:
                 state = self._extend(state, word)
 
-        self._items: dict[int, set[str | None]] = {}
+        holders: dict[int, list[str | None]] = {}
         for item, words in items:
             for state in self._window_states(words):
-                self._items.setdefault(state, set()).add(item)
+                holders.setdefault(state, []).append(item)
+        # Most windows of an item have the same holders, and share one set.
+        shared = cache(frozenset)
+        self._items = {state: shared(tuple(own)) for state, own in holders.items()}
 
         # The nearest state with a window on each state's chain of suffixes, itself included.
         self._nearest = [_ROOT] * len(self._moves)
@@ -71,7 +75,7 @@ class SuffixAutomaton:
             if read >= length:
                 yield state
 
-    def occurrences(self, words: Iterable[bytes]) -> Iterator[tuple[int, int, int, set]]:
+    def occurrences(self, words: Iterable[bytes]) -> Iterator[tuple[int, int, int, frozenset]]:
         """Stream words and yield each window found: its start and end, the length of the longest
         run of any item that ends there, and the window's items."""
         moves, suffix, longest, nearest = self._moves, self._suffix, self._longest, self._nearest
