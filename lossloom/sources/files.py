@@ -13,6 +13,9 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,7 +35,56 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def first_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
+    """How the first visible, non-empty file at or below a path or glob pattern starts."""
+    file_system, location = _locate(spark, pattern)
+    pending = list(file_system.globStatus(location) or ())
+    if not pending:
+        raise FileNotFoundError(f"{pattern} does not exist")
+    while pending:
+        status = pending.pop()
+        if status.getPath().getName().startswith(_HIDDEN) and not status.getPath().equals(location):
+            continue
+        if status.isDirectory():
+            pending += file_system.listStatus(status.getPath())
+        elif status.getLen():
+            with closing(file_system.open(status.getPath())) as stream:
+                return bytes(stream.readNBytes(count))
+    return b""
+
+
+def rename(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a path that is not taken, on the same file system."""
+    refuse_existing(spark, destination)
+    file_system, target = _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(_locate(spark, source)[1], target):
+        raise OSError(f"Could not rename {source} to {destination}")
+
+
+def concatenate(spark: SparkSession, head: bytes, folder: str, name: str) -> None:
+    """Join ``head`` and a folder's visible files into a new file of that folder.
+
+    A file system that can, such as HDFS, relinks their blocks. Any other has them streamed.
+    """
+    file_system, target = _locate(spark, f"{folder}/{name}")
+    parts = [_locate(spark, f"{folder}/{part}")[1] for part in ["_head", *visible_names(spark, folder)]]
+    with closing(file_system.create(parts[0], False)) as stream:
+        stream.write(head)
+    parts = [part for part in parts if file_system.getFileStatus(part).getLen()]
+    if file_system.hasPathCapability(target, "fs.capability.paths.concat"):
+        sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+        sources[:] = parts
+        file_system.create(target, False).close()
+        file_system.concat(target, sources)
+        return
+    with closing(file_system.create(target, False)) as joined:
+        for part in parts:
+            with closing(file_system.open(part)) as stream:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, joined, _COPY_BUFFER_BYTES)
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:
@@ -52,17 +104,11 @@ def publishing(spark: SparkSession, path: str, overwrite: bool = False) -> Itera
     file_system, target = _locate(spark, path)
     parent, suffix = target.getParent().toString(), f"{target.getName()}-{uuid.uuid4().hex}"
     _, staging = _locate(spark, f"{parent}/_staging-{suffix}")
-
-    def rename(source: JavaObject, destination: JavaObject) -> None:
-        if not file_system.rename(source, destination):
-            raise OSError(f"Could not rename {source.toString()} to {destination.toString()}")
-
     try:
         yield staging.toString()
         if overwrite and file_system.exists(target):
-            rename(target, _locate(spark, f"{parent}/_replaced-{suffix}")[1])
-        refuse_existing(spark, path)
-        rename(staging, target)
+            rename(spark, path, f"{parent}/_replaced-{suffix}")
+        rename(spark, staging.toString(), path)
     except Exception:
         file_system.delete(staging, True)
         raise

@@ -1,5 +1,7 @@
 """Parquet tables, as batches and as streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lossloom.sources.files import publishing
@@ -28,11 +30,13 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")
 
 
-def write_table(rows: DataFrame, path: str | None, overwrite: bool = False) -> None:
+def write_table(
+    rows: DataFrame, path: str | None, overwrite: bool = False, partition_by: Sequence[str] = ()
+) -> None:
     """Write a Parquet table, completely or not at all. An empty path skips the write."""
     if path:
         with publishing(rows.sparkSession, path, overwrite) as staging:
-            rows.write.parquet(staging)
+            rows.write.parquet(staging, partitionBy=list(partition_by))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -42,3 +46,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.select().rdd.getNumPartitions() <= cores else scan
+
+
+def pinned(scan: DataFrame) -> DataFrame:
+    """The scan with its splits fixed, however the cores or the settings change between two runs."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)

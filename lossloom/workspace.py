@@ -7,6 +7,8 @@ then gets a temporary folder.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossloom.errors import InputError
 
 _SETTING = "spark.checkpoint.dir"
+_JOB_FOLDER = "lossloom.job.folder"
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
@@ -21,7 +24,7 @@ _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach. It also becomes Spark's checkpoint folder."""
     context = spark.sparkContext
-    configured = spark.conf.get(_SETTING, None)
+    configured = spark.conf.get(_JOB_FOLDER, None) or spark.conf.get(_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not _LOCAL_MASTER.fullmatch(context.master):
             raise InputError(f"Set {_SETTING} to a folder that every executor can reach")
@@ -46,34 +49,38 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows and read them back. The shuffle files behind them are dropped at once."""
-    spark = rows.sparkSession
-    earlier = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLES, earlier)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Scratch:
     """A new folder for a job's intermediate tables, removed when its ``with`` block ends.
 
-    Whatever the job returns must be stored elsewhere by then.
+    Whatever the job returns must be stored elsewhere by then. The folder lies in the shared one,
+    or hidden in ``parent`` if its content is to be renamed into place there.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self._spark = spark
-        self._folder = new_folder(spark, purpose)
+        hidden = f"{parent}/_{purpose}-{uuid.uuid4().hex}"
+        self._folder = hidden if parent else new_folder(spark, purpose)
 
     def new_path(self) -> str:
         """An unused path inside the folder."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
     def staged(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and keep them as Parquet until the block ends."""
-        return _stored(rows, self.new_path())
+        """Compute the rows once and keep them as Parquet until the block ends.
+
+        The shuffle files behind them go at once, so a long job's disk use is that of one step.
+        """
+        earlier = self._spark.conf.get(_DROP_SHUFFLES)
+        self._spark.conf.set(_DROP_SHUFFLES, "true")
+        try:
+            return _stored(rows, self.new_path())
+        finally:
+            if earlier != "true":
+                self._spark.conf.set(_DROP_SHUFFLES, earlier)
 
     def __enter__(self) -> Self:
         return self
@@ -81,3 +88,22 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def job_folder(spark: SparkSession) -> Iterator[None]:
+    """Gather all staged copies and checkpoints made in the block, and remove them at its end.
+
+    It applies to the whole session, so it suits an application that runs one job at a time and
+    writes that job's results inside the block.
+    """
+    shared = shared_folder(spark)
+    with Scratch(spark, "job") as scratch:
+        folder = scratch.new_path()
+        spark.conf.set(_JOB_FOLDER, folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_JOB_FOLDER)
+            spark.sparkContext.setCheckpointDir(shared)
