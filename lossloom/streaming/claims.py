@@ -51,15 +51,23 @@ def score_messages(
     scores = AppendTable(spark, f"{folder}/scores", schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine")
 
+    whole = struct_of(feed.columns)
+    # Scoring first leaves three narrow columns for the stateful shuffles. A model with a column
+    # that has to be joined can only score finished batches, so its messages travel whole.
+    scores_early = model.encoder.index.wide_table is None
+    packed = feed.withColumn("message", F.when(F.isnull("id") | F.lit(not scores_early), whole))
+    narrow = ["message_id", "id", "message"]
+    rows = model.score(packed, narrow) if scores_early else packed.select(*narrow)
+
     def append(batch: DataFrame, number: int) -> None:
-        messages = batch.select("message.*")
-        scored = model.score(messages.where(F.isnotnull("id")), ["message_id", "id"])
+        scored = batch.where(F.isnotnull("id"))
+        if not scores_early:
+            scored = model.score(scored.select("message.*"), ["message_id", "id"])
         run_concurrently(
             batch.sparkSession,
             lambda: scores.commit(scored.select("message_id", "id", "prediction"), number),
-            lambda: quarantine.commit(messages.where(F.isnull("id")), number),
+            lambda: quarantine.commit(batch.where(F.isnull("id")).select("message.*"), number),
         )
 
-    packed = feed.select("message_id", struct_of(feed.columns).alias("message"))
-    run_batches(first_deliveries(packed, "message_id"), folder, append, interval)
+    run_batches(first_deliveries(rows, "message_id"), folder, append, interval)
     return scores.read()

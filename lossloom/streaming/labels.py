@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lossloom.concurrency import run_concurrently
 from lossloom.functions.columns import is_finite, struct_of
-from lossloom.functions.times import MICROS_PER_HOUR
 from lossloom.operators.versions import SETTLEMENT_ORDER, settlement_fault, settlements_following
 from lossloom.sources.stored_tables import AppendTable, KeyedTable
+from lossloom.streaming.history import EventHistory
 from lossloom.streaming.runtime import first_deliveries, run_batches
+from lossloom.workspace import Scratch
 
 MATCH_HOURS = 720
 
@@ -65,7 +66,8 @@ def match_messages_with_settlements(
 
     Either side may be any time late, so a stream-stream join could never forget a row, and would
     keep all rows of a busy claim in one task. Past events are kept in ``<folder>/events`` instead.
-    A batch reads those near it in time and joins them with a salt for busy claims.
+    A batch scans the periods next to its own once, keeps the events of its own claims, and joins
+    those with a salt for busy claims.
     """
     spark = feed.sparkSession
     messages = feed.selectExpr("true AS is_message", "message_id AS number", "id", "sent_at AS at")
@@ -75,7 +77,7 @@ def match_messages_with_settlements(
     events = messages.unionByName(settled, allowMissingColumns=True).where(
         F.isnotnull("id") & F.isnotnull("at")
     )
-    history = AppendTable(spark, f"{folder}/events", events.schema)
+    history = EventHistory(spark, f"{folder}/events", events.schema, hours)
     matches = AppendTable(spark, f"{folder}/matches", _MATCH_SCHEMA)
 
     def pairs(message_side: DataFrame, settlement_side: DataFrame) -> DataFrame:
@@ -88,18 +90,15 @@ def match_messages_with_settlements(
         )
 
     def append(batch: DataFrame, number: int) -> None:
-        first, last = batch.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
-        if first is None:
-            return
-        if history.exists():
-            span = hours * MICROS_PER_HOUR
-            bounds = (F.timestamp_micros(F.lit(bound)) for bound in (first - span, last + span))
-            near = history.read().where(F.col("at").between(*bounds))
-            found = pairs(batch, batch.unionByName(near)).union(pairs(near, batch))
-        else:
-            found = pairs(batch, batch)
-        # Matches go first: if they are missing after a stop, so is this batch in the history.
-        matches.commit(found, number)
+        with Scratch(spark, "partners") as scratch:
+            partners = history.partners(batch)
+            if partners is None:
+                found = pairs(batch, batch)
+            else:
+                earlier = scratch.staged(partners)
+                found = pairs(batch, batch.unionByName(earlier)).union(pairs(earlier, batch))
+            # Matches go first: if they are missing after a stop, so is this batch in the history.
+            matches.commit(found, number)
         history.commit(batch, number)
 
     run_batches(first_deliveries(events, "is_message", "number"), folder, append, interval)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from lossloom.functions import metrics
 from lossloom.functions.columns import array_of, is_finite, name_at
 from lossloom.functions.times import MICROS_PER_HOUR, utc_date
-from lossloom.operators.cells import for_every_column, melt
+from lossloom.operators.cells import melt
 from lossloom.operators.indexing import CategoryIndex
+from lossloom.operators.small_tables import column_table
 from lossloom.schema import GOAL_MAE, TREE_BINS
-from lossloom.sources.stored_tables import KeyedTable
+from lossloom.sources.stored_tables import AppendTable, KeyedTable
 from lossloom.streaming.runtime import first_deliveries, run_batches
 
 LATE_AFTER_HOURS = 24
@@ -29,39 +30,80 @@ def track_cardinality(
 ) -> DataFrame:
     """Keep ``<folder>/profile`` current: each column's distinct values, and if it outgrew ``bins``.
 
-    The profile is derived from ``<folder>/values``, which has each value's messages and first
-    arrival. A late message can move that arrival back, so the profile alone would not do.
+    A batch updates the profile from its own values alone. The exception is a late message that moves
+    back the first arrival of a column's newest value. Then that column, and no other, is looked up
+    in ``<folder>/arrivals``, which records each value when it is new or has moved.
     """
     spark = feed.sparkSession
     packed = feed.select("message_id", "received_at", array_of(columns).alias("values"))
+    # In a stream this is the time of the batch, also when the batch is repeated after a stop.
+    stamped = first_deliveries(packed, "message_id").withColumn("batch", F.current_timestamp())
     counts = (
-        melt(first_deliveries(packed, "message_id"), F.col("values"), ["received_at"])
+        melt(stamped, F.col("values"), ["received_at", "batch"])
         .groupBy("position", "value")
-        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first_received_at"))
-        .withColumn("is_null", F.isnull("value"))
-        .fillna("", ["value"])
-    )
-    values = KeyedTable(spark, f"{folder}/values", ["position", "is_null", "value"], counts.schema)
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        is_null = F.col("is_null")
-        summary = rows.groupBy("position").agg(
-            F.count_if(~is_null).alias("cat_num"),
-            F.sum(F.when(is_null, F.col("messages"))).alias("null_messages"),
-            (F.count("*") > bins).alias("too_wide"),
-            F.max(F.when(~is_null, F.col("first_received_at"))).alias("last_new_value_at"),
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("received_at").alias("at"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+            (F.min_by("batch", "received_at") == F.max("batch")).alias("has_moved"),
         )
-        complete = for_every_column(summary, columns, ["cat_num", "null_messages"])
-        return complete.fillna(False, ["too_wide"]).drop("position")
-
+    )
+    schema = "value string, at timestamp, position int"
+    arrivals = AppendTable(spark, f"{folder}/arrivals", schema, partition_by=["position"])
     profile = KeyedTable(spark, f"{folder}/profile", ["feature"])
+    blank = column_table(spark, columns).selectExpr(
+        *("*", "0L AS cat_num", "0L AS null_messages", "false AS too_wide"),
+        *("timestamp(null) AS last_new_value_at", "string(null) AS last_new_value"),
+    )
+
+    def current() -> DataFrame:
+        return profile.read() if profile.exists() else blank
 
     def upsert(batch: DataFrame, number: int) -> None:
-        values.commit(batch, number)
-        profile.commit(summarise(values.read()), number)
+        moved = batch.where("has_moved AND value IS NOT NULL").select("value", "at", "position")
+        arrivals.commit(moved.hint("rebalance", "position"), number)
+        profile.commit(_updated_profile(current(), batch, arrivals, bins), number)
 
     run_batches(counts, folder, upsert, interval)
-    return profile.read() if profile.exists() else summarise(values.read())
+    return current().select("feature", "cat_num", "null_messages", "too_wide", "last_new_value_at")
+
+
+def _updated_profile(before: DataFrame, batch: DataFrame, arrivals: AppendTable, bins: int):
+    """The profile, one row per column, after a batch of changed value counts."""
+    arrival = F.when(F.isnotnull("value"), F.struct("at", "value"))
+    held = F.struct(F.col("last_new_value_at").alias("at"), F.col("last_new_value").alias("value"))
+    changes = batch.join(F.broadcast(before), "position").groupBy("position").agg(
+        F.count_if(F.col("is_new") & F.isnotnull("value")).alias("new_values"),
+        F.max(F.when(F.isnull("value"), F.col("messages"))).alias("nulls"),
+        F.max(arrival).alias("newest"),
+        F.some(F.col("value") == F.col("last_new_value")).alias("met_again"),
+    )
+    joined = before.join(changes, "position", "left").select(
+        "position",
+        "feature",
+        (F.col("cat_num") + F.coalesce("new_values", F.lit(0))).alias("cat_num"),
+        F.coalesce("nulls", "null_messages").alias("null_messages"),
+        F.greatest(held, "newest").alias("newest"),
+        (F.col("met_again") & (F.col("newest") < held)).alias("is_outdated"),
+    )
+    rows = joined.toArrow()
+    updated = before.sparkSession.createDataFrame(rows, joined.schema)
+    if outdated := rows.filter(rows["is_outdated"])["position"].to_pylist():
+        found = latest_arrivals(arrivals.read(), outdated)
+        updated = updated.join(found, "position", "left").withColumn("newest", F.coalesce("found", "newest"))
+    return updated.select(
+        *("position", "feature", "cat_num", "null_messages"),
+        (F.col("cat_num") + F.sign("null_messages") > bins).alias("too_wide"),
+        F.col("newest.at").alias("last_new_value_at"),
+        F.col("newest.value").alias("last_new_value"),
+    )
+
+
+def latest_arrivals(arrivals: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """For some columns, as ``found``, the value that first arrived last and when that was."""
+    chosen = arrivals.where(F.col("position").isin(positions))
+    firsts = chosen.groupBy("position", "value").agg(F.min("at").alias("at"))
+    return firsts.groupBy("position").agg(F.max(F.struct("at", "value")).alias("found"))
 
 
 def track_unseen_categories(
