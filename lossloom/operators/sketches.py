@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossloom.functions.columns import name_at, quoted
-from lossloom.functions.times import utc_week_start
 from lossloom.operators.cells import in_column_groups
 
 # 2^14 registers: at most 16 kB a sketch, with a standard error of 0.8%.
@@ -57,17 +56,6 @@ def estimated_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def weekly_sketches(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per UTC week of arrival and column: the week's ``messages`` and a ``sketch`` of its values.
-
-    A redelivery cannot change a sketch, so only the message ids need to be made distinct.
-    """
-    weeks = feed.withColumn("week_start", utc_week_start("received_at"))
-    messages = weeks.groupBy("week_start").agg(F.count_distinct("message_id").alias("messages"))
-    sketches = column_sketches(weeks, columns, ["week_start"]).join(messages, "week_start")
-    return sketches.select("week_start", "feature", "messages", "sketch")
-
-
 def running_cardinality(weekly: DataFrame) -> DataFrame:
     """From weekly sketches alone: each column's distinct values in a week, and up to that week."""
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("feature").orderBy("week_start"))

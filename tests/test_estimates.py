@@ -58,6 +58,13 @@ def test_weeks_can_be_added_without_the_earlier_rows(spark, odd_tables, tmp_path
     assert_rows(grown, add_sketch_weeks(feed, columns, f"{tmp_path}/whole").collect())
 
 
+def test_a_week_can_come_in_overlapping_parts(spark, odd_tables, tmp_path):
+    feed, columns = inputs.feed(spark, odd_tables), ["cat3", "cat116"]
+    for part in ("message_id < 600", "false", "message_id > 400"):
+        grown = add_sketch_weeks(feed.where(part), columns, f"{tmp_path}/grown")
+    assert_rows(grown, add_sketch_weeks(feed, columns, f"{tmp_path}/whole").collect())
+
+
 def test_percentiles_of_the_loss(spark, tables):
     losses = labelled_frame(tables).loss
     found = estimates.loss_quantile_cuts_approx(spark, tables).collect()
