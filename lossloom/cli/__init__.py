@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from lossloom.cli import data, models, streams
 from lossloom.errors import InputError
 from lossloom.session import open_session
+from lossloom.workspace import job_folder
 
 LOG = logging.getLogger("lossloom")
 
@@ -27,8 +28,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     LOG.setLevel(logging.INFO)
+    spark = open_session(f"lossloom {args.command}")
     try:
-        args.run(open_session(f"lossloom {args.command}"), args)
+        with job_folder(spark):
+            args.run(spark, args)
     except (InputError, FileExistsError, FileNotFoundError) as refusal:
         LOG.error("%s", refusal)
         return 1

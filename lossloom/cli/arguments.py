@@ -3,15 +3,20 @@
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from argparse import _SubParsersAction as Commands
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossloom.sources.files import refuse_existing
+from lossloom.sources.tables import write_table
+
 ROWS_SHOWN = 400
 
 _PATH_HELP = {
-    "train": "claims with their loss: header CSV, Parquet or a table that a job keeps",
+    "train": "claims with their loss: a file, folder or pattern of header CSV or Parquet, or a table "
+    "that a job keeps",
     "test": "claims to be scored, in the same formats",
-    "csv": "a header CSV file or a folder of them",
+    "csv": "a header CSV file, or a folder or pattern of them",
     "lines": "Parquet of raw CSV lines: line_id, file_name, line_no, line_text",
     "feed": "Parquet of messages that report or correct claims",
     "settlements": "Parquet of settlements",
@@ -44,6 +49,29 @@ def add_outputs(parser: ArgumentParser, **outputs: str) -> None:
     parser.add_argument("--overwrite", action="store_true", help="replace existing outputs")
 
 
+def add_table_command(
+    commands: Commands,
+    name: str,
+    run: Callable[[SparkSession, Namespace], DataFrame],
+    *paths: str,
+    **outputs: str,
+) -> ArgumentParser:
+    """Add a command whose result is a table: ``--output`` takes all of it, else its start shows."""
+
+    @wraps(run)
+    def deliver(spark: SparkSession, args: Namespace) -> None:
+        if not args.output:
+            show(run(spark, args))
+            return
+        if not args.overwrite:
+            refuse_existing(spark, args.output)
+        write_table(run(spark, args), args.output, args.overwrite)
+
+    parser = add_command(commands, name, deliver, *paths)
+    add_outputs(parser, output="the whole result as Parquet instead of printing its start", **outputs)
+    return parser
+
+
 def show(rows: DataFrame) -> None:
     """Print the start of a result."""
     rows.show(ROWS_SHOWN, truncate=60)

@@ -2,9 +2,9 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lossloom.cli.arguments import Commands, add_command, add_outputs, show
+from lossloom.cli.arguments import Commands, add_command, add_outputs, add_table_command
 from lossloom.operators.csv_lines import infer_types, judge_lines, reconcile_files
 from lossloom.operators.roles import categorical_columns, feature_columns, stack_claims
 from lossloom.plans import ingest, upkeep
@@ -12,45 +12,44 @@ from lossloom.queries.catalog import all_queries
 from lossloom.schema import WIDE_CATEGORICAL
 from lossloom.sources.claims import read_claims
 from lossloom.sources.csv_files import read_csv_lines, read_header
-from lossloom.sources.files import refuse_existing
 from lossloom.sources.tables import write_table
 
 
 def register(commands: Commands) -> None:
     """Add this module's commands."""
-    add_command(commands, "profile", _profile, "csv")
-    add_command(commands, "reconcile-csv", _reconcile_csv, "csv")
-    add_command(commands, "infer-types", _infer_types, "csv")
+    add_outputs(add_command(commands, "profile", _profile, "csv"), output="the profile as Parquet")
+    add_table_command(commands, "reconcile-csv", _reconcile_csv, "csv")
+    add_table_command(commands, "infer-types", _infer_types, "csv")
     add_command(commands, "load-csv", _load_csv, "csv", "folder")
-    validate = add_command(commands, "validate", _validate, "train", "test")
-    add_outputs(validate, quarantine="the training rows without a finite loss")
+    unlabelled = "the training rows without a finite loss"
+    add_table_command(commands, "validate", _validate, "train", "test", quarantine=unlabelled)
 
     index = add_command(commands, "index", _index, "train", "test", "folder")
     index.add_argument("--feed", help="Parquet of messages whose new values extend the index")
     add_outputs(add_command(commands, "vectors", _vectors, "train", "test", "folder"))
     add_command(commands, "upsert-claims", _upsert_claims, "test", "feed", "folder")
     add_command(commands, "merge-history", _merge_history, "train", "test", "settlements", "folder")
-    add_command(commands, "sketch-weeks", _sketch_weeks, "feed", "folder")
+    add_table_command(commands, "sketch-weeks", _sketch_weeks, "feed", "folder")
 
-    query = add_command(commands, "query", _query, "tables")
+    query = add_table_command(commands, "query", _query, "tables")
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="%(choices)s")
-    add_outputs(query, output="the whole result as Parquet instead of printing its start")
 
 
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Count each categorical column's distinct values in CSV files."""
-    ingest.profile_csv_lines(read_csv_lines(spark, args.csv), read_header(spark, args.csv))
+    lines, header = read_csv_lines(spark, args.csv), read_header(spark, args.csv)
+    write_table(ingest.profile_csv_lines(lines, header), args.output, args.overwrite)
 
 
-def _reconcile_csv(spark: SparkSession, args: Namespace) -> None:
+def _reconcile_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Account for every line of every CSV file."""
-    show(reconcile_files(judge_lines(read_csv_lines(spark, args.csv))).orderBy("file_name"))
+    return reconcile_files(judge_lines(read_csv_lines(spark, args.csv))).orderBy("file_name")
 
 
-def _infer_types(spark: SparkSession, args: Namespace) -> None:
+def _infer_types(spark: SparkSession, args: Namespace) -> DataFrame:
     """Infer each column's type per CSV file and overall, disagreements first."""
     types = infer_types(read_csv_lines(spark, args.csv), read_header(spark, args.csv))
-    show(types.orderBy(types.file_type == types.overall_type, "column_name", "file_name"))
+    return types.orderBy(types.file_type == types.overall_type, "column_name", "file_name")
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -58,11 +57,11 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
     ingest.load_csv_lines(read_csv_lines(spark, args.csv), args.folder)
 
 
-def _validate(spark: SparkSession, args: Namespace) -> None:
+def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the missing values and clashing ids of both inputs."""
     train, test = read_claims(spark, args.train), read_claims(spark, args.test)
     problems = ingest.validate_inputs(train, test, args.quarantine, args.overwrite)
-    show(problems.orderBy(problems.row_share.desc()))
+    return problems.orderBy(problems.row_share.desc())
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
@@ -93,19 +92,13 @@ def _merge_history(spark: SparkSession, args: Namespace) -> None:
     upkeep.merge_settlements(train, test, spark.read.parquet(args.settlements), args.folder)
 
 
-def _sketch_weeks(spark: SparkSession, args: Namespace) -> None:
-    """Add whole weeks of the feed to the stored sketches and show how cardinality grows."""
+def _sketch_weeks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the feed to the stored weekly sketches and show how cardinality grows."""
     feed = spark.read.parquet(args.feed)
     growth = upkeep.add_sketch_weeks(feed, categorical_columns(feed.columns), args.folder)
-    show(growth.orderBy(growth.week_start.desc(), growth.running_estimate.desc()))
+    return growth.orderBy(growth.week_start.desc(), growth.running_estimate.desc())
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a folder of tables."""
-    if args.output and not args.overwrite:
-        refuse_existing(spark, args.output)
-    result = all_queries()[args.name](spark, args.tables)
-    if args.output:
-        write_table(result, args.output, args.overwrite)
-    else:
-        show(result)
+    return all_queries()[args.name](spark, args.tables)

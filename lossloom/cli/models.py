@@ -2,12 +2,14 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lossloom.cli.arguments import Commands, add_command, add_outputs, show
-from lossloom.learning.base import Learner
+from lossloom.cli.arguments import Commands, add_command, add_outputs, add_table_command, show
+from lossloom.learning.base import ERRORS, WEIGHTED_F1, Learner
 from lossloom.learning.data import DataSettings
+from lossloom.learning.export import export_model
 from lossloom.learning.network import BucketNetwork
 from lossloom.learning.storage import load_model
 from lossloom.learning.trees import (
@@ -22,7 +24,7 @@ from lossloom.operators.baselines import category_mean_scores
 from lossloom.operators.roles import labelled
 from lossloom.plans import scoring, search, training
 from lossloom.schema import TREE_BINS
-from lossloom.sources.claims import read_claims
+from lossloom.sources.claims import read_claims, read_with_rejects
 from lossloom.sources.score_files import write_scores
 from lossloom.sources.tables import write_table
 
@@ -43,19 +45,26 @@ def register(commands: Commands) -> None:
         ("forest", _forest, _add_forest_grid),
         ("boosted", _boosted, _add_boosted_grid),
         ("network", _network, _add_network_grid),
+        ("choose", _choose, _add_all_grids),
     ):
         job = add_command(commands, name, run, "train", "test")
         add_grid(job)
         _add_data_settings(job, "train_rate", "test_rate", "folds", "dropped")
         _add_training_outputs(job)
         job.add_argument("--ledger", metavar="PATH", help="keeps fold scores for a restart")
+        job.add_argument(
+            "--metric",
+            choices=[*ERRORS, WEIGHTED_F1],
+            default="MAE" if name == "choose" else None,
+            help="what to select by; RMSE for trees and weighted F1 for networks if none is given",
+        )
 
     for name, run, add_grid, paths in (
         ("search-forests", _search_forests, _add_forest_grid, ["train"]),
         ("search-boosted", _search_boosted, _add_boosted_grid, ["train"]),
         ("search-networks", _search_networks, _add_network_grid, ["train", "test"]),
     ):
-        job = add_command(commands, name, run, *paths, "folder")
+        job = add_table_command(commands, name, run, *paths, "folder")
         add_grid(job)
         _add_data_settings(job, "train_rate", "folds", "dropped")
 
@@ -74,6 +83,7 @@ def register(commands: Commands) -> None:
     add_outputs(split)
 
     add_outputs(add_command(commands, "score", _score, "saved_model", "test"), scores=_SCORES)
+    add_outputs(add_command(commands, "export", _export, "saved_model", "folder"))
     add_command(commands, "rescore", _rescore, "saved_model", "test", "folder")
     baseline = add_command(commands, "baseline", _baseline, "train", "test")
     baseline.add_argument("--column", default="cat116", help="the column whose means predict")
@@ -85,24 +95,33 @@ def _add_choices(parser: ArgumentParser, flag: str, default: Sequence, what: str
     parser.add_argument(flag, nargs="+", type=kind, default=default, help=f"{what} to try")
 
 
-def _add_forest_grid(parser: ArgumentParser) -> None:
-    _add_choices(parser, "--trees", FOREST_TREES, "numbers of trees")
-    _add_choices(parser, "--depth", FOREST_DEPTHS, "depths")
-    _add_choices(parser, "--bins", FOREST_BINS, "bin limits")
+def _add_forest_grid(parser: ArgumentParser, prefix: str = "--") -> None:
+    _add_choices(parser, f"{prefix}trees", FOREST_TREES, "numbers of trees")
+    _add_choices(parser, f"{prefix}depth", FOREST_DEPTHS, "depths")
+    _add_choices(parser, f"{prefix}bins", FOREST_BINS, "bin limits")
 
 
-def _add_boosted_grid(parser: ArgumentParser) -> None:
-    _add_choices(parser, "--rounds", [BoostedTrees.rounds], "numbers of boosted trees")
-    _add_choices(parser, "--depth", [BoostedTrees.depth], "depths")
-    _add_choices(parser, "--step", [BoostedTrees.step], "step sizes")
-    _add_choices(parser, "--bins", [BoostedTrees.bins], "bin limits")
-    _add_choices(parser, "--objective", [BoostedTrees.objective], f"errors of {OBJECTIVES}")
+def _add_boosted_grid(parser: ArgumentParser, prefix: str = "--") -> None:
+    _add_choices(parser, f"{prefix}rounds", [BoostedTrees.rounds], "numbers of boosted trees")
+    _add_choices(parser, f"{prefix}depth", [BoostedTrees.depth], "depths")
+    _add_choices(parser, f"{prefix}step", [BoostedTrees.step], "step sizes")
+    _add_choices(parser, f"{prefix}bins", [BoostedTrees.bins], "bin limits")
+    _add_choices(parser, f"{prefix}objective", [BoostedTrees.objective], f"errors of {OBJECTIVES}")
 
 
-def _add_network_grid(parser: ArgumentParser) -> None:
-    _add_choices(parser, "--layers", [BucketNetwork.layers], "shapes, such as auto,64,auto,")
-    _add_choices(parser, "--block-size", [BucketNetwork.block_size], "rows per block")
-    _add_choices(parser, "--iterations", [BucketNetwork.iterations], "iteration limits")
+def _add_network_grid(parser: ArgumentParser, prefix: str = "--") -> None:
+    _add_choices(parser, f"{prefix}layers", [BucketNetwork.layers], "shapes, such as auto,64,auto,")
+    _add_choices(parser, f"{prefix}block-size", [BucketNetwork.block_size], "rows per block")
+    _add_choices(parser, f"{prefix}iterations", [BucketNetwork.iterations], "iteration limits")
+
+
+def _add_all_grids(parser: ArgumentParser) -> None:
+    _add_forest_grid(parser, "--forest-")
+    _add_boosted_grid(parser, "--boosted-")
+    _add_network_grid(parser, "--network-")
+    parser.set_defaults(
+        forest_trees=[Forest.trees], forest_depth=[Forest.depth], forest_bins=[Forest.bins]
+    )
 
 
 def _add_data_settings(parser: ArgumentParser, *names: str) -> None:
@@ -115,12 +134,15 @@ def _add_data_settings(parser: ArgumentParser, *names: str) -> None:
 
 def _add_training_outputs(parser: ArgumentParser) -> None:
     parser.set_defaults(ledger=None)
+    strictly = "also reject CSV lines with NaN, infinity or an id that is not 1 to 18 digits"
+    parser.add_argument("--strict", action="store_true", help=strictly)
     add_outputs(
         parser,
         scores=_SCORES,
         model="the model with its encodings",
         report="the report as JSON",
         quarantine="the training rows without a finite loss",
+        rejected="the bad CSV lines of both inputs, with file, text and reason",
     )
 
 
@@ -133,29 +155,39 @@ def _settings(args: Namespace) -> DataSettings:
 
 
 def _outputs(args: Namespace) -> training.Outputs:
-    return training.Outputs(
-        args.scores, args.model, args.report, args.quarantine, args.ledger, args.overwrite
-    )
+    return training.Outputs(*(getattr(args, field.name) for field in fields(training.Outputs)))
+
+
+def _inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both claim tables and their bad lines. Existing outputs are refused before any is read."""
+    _outputs(args).check(spark)
+    train, bad_train = read_with_rejects(spark, args.train, args.strict)
+    test, bad_test = read_with_rejects(spark, args.test, args.strict)
+    return train, test, bad_train.union(bad_test)
+
+
+def _choices(args: Namespace, prefix: str, *names: str) -> dict[str, list]:
+    return {name: sorted(getattr(args, prefix + name)) for name in names}
 
 
-def _forest_grid(args: Namespace) -> Sequence[Forest]:
-    return Forest.grid(trees=sorted(args.trees), depth=sorted(args.depth), bins=sorted(args.bins))
+def _forest_grid(args: Namespace, prefix: str = "") -> Sequence[Forest]:
+    return Forest.grid(**_choices(args, prefix, "trees", "depth", "bins"))
 
 
-def _boosted_grid(args: Namespace) -> Sequence[BoostedTrees]:
+def _boosted_grid(args: Namespace, prefix: str = "") -> Sequence[BoostedTrees]:
     names = ("rounds", "depth", "step", "bins", "objective")
-    return BoostedTrees.grid(**{name: sorted(getattr(args, name)) for name in names})
+    return BoostedTrees.grid(**_choices(args, prefix, *names))
 
 
-def _network_grid(args: Namespace) -> Sequence[BucketNetwork]:
-    return BucketNetwork.grid(
-        layers=args.layers, block_size=args.block_size, iterations=args.iterations
-    )
+def _network_grid(args: Namespace, prefix: str = "") -> Sequence[BucketNetwork]:
+    layers = getattr(args, f"{prefix}layers")
+    return BucketNetwork.grid(layers=layers, **_choices(args, prefix, "block_size", "iterations"))
 
 
 def _train(spark: SparkSession, args: Namespace, grid: Sequence[Learner]) -> None:
-    train, test = read_claims(spark, args.train), read_claims(spark, args.test)
-    training.train_and_score(grid, train, test, _settings(args), _outputs(args))
+    train, test, rejected = _inputs(spark, args)
+    settings, outputs = _settings(args), _outputs(args)
+    training.train_and_score(grid, train, test, settings, outputs, args.metric, rejected)
 
 
 def _forest(spark: SparkSession, args: Namespace) -> None:
@@ -173,37 +205,43 @@ def _network(spark: SparkSession, args: Namespace) -> None:
     _train(spark, args, _network_grid(args))
 
 
+def _choose(spark: SparkSession, args: Namespace) -> None:
+    """Choose among forests, boosted trees and networks by cross-validation, report, and score."""
+    grids = {"boosted": _boosted_grid, "forest": _forest_grid, "network": _network_grid}
+    _train(spark, args, [it for kind, grid in grids.items() for it in grid(args, f"{kind}_")])
+
+
 def _profile_and_train(spark: SparkSession, args: Namespace) -> None:
     """Drop the columns with too many categories, train a forest, report, and score."""
-    train, test = read_claims(spark, args.train), read_claims(spark, args.test)
+    train, test, rejected = _inputs(spark, args)
     training.train_by_profile(
-        train, test, args.max_categories, args.profile, _settings(args), _outputs(args)
+        train, test, args.max_categories, args.profile, _settings(args), _outputs(args), rejected
     )
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain boosted trees with the settled losses and score the claims still open."""
-    train, test = read_claims(spark, args.train), read_claims(spark, args.test)
-    settlements = spark.read.parquet(args.settlements)
-    training.retrain(train, test, settlements, settings=_settings(args), outputs=_outputs(args))
+    train, test, rejected = _inputs(spark, args)
+    settlements, settings = spark.read.parquet(args.settlements), _settings(args)
+    training.retrain(train, test, settlements, BoostedTrees(), settings, _outputs(args), rejected)
 
 
-def _search_forests(spark: SparkSession, args: Namespace) -> None:
+def _search_forests(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or resume a grid search over forests and save the best."""
     train = read_claims(spark, args.train)
-    show(search.search_forests(train, args.folder, _forest_grid(args), _settings(args)))
+    return search.search_forests(train, args.folder, _forest_grid(args), _settings(args))
 
 
-def _search_boosted(spark: SparkSession, args: Namespace) -> None:
+def _search_boosted(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or resume a grid search over boosted trees and save the best."""
     train = read_claims(spark, args.train)
-    show(search.search_boosting(train, args.folder, _boosted_grid(args), _settings(args)))
+    return search.search_boosting(train, args.folder, _boosted_grid(args), _settings(args))
 
 
-def _search_networks(spark: SparkSession, args: Namespace) -> None:
+def _search_networks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or resume a grid search over networks and save the best."""
     train, test = read_claims(spark, args.train), read_claims(spark, args.test)
-    show(search.search_networks(train, test, args.folder, _network_grid(args), _settings(args)))
+    return search.search_networks(train, test, args.folder, _network_grid(args), _settings(args))
 
 
 def _split(spark: SparkSession, args: Namespace) -> None:
@@ -219,6 +257,11 @@ def _score(spark: SparkSession, args: Namespace) -> None:
         show(scores)
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export a saved model as a PipelineModel that plain Spark can load."""
+    export_model(spark, load_model(spark, args.saved_model), args.folder, args.overwrite)
+
+
 def _rescore(spark: SparkSession, args: Namespace) -> None:
     """Keep a model's score table current, scoring only new and changed claims."""
     model = load_model(spark, args.saved_model)

@@ -18,6 +18,7 @@ _LINE = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
 _CLAIM_ID = r"\A[0-9]{1,18}\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NOT_FINITE = r"\A(?i:nan|[+-]?inf(?:inity)?)\z"
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -51,6 +52,16 @@ def is_finite_decimal(cell: Column) -> Column:
     return F.when(cell.rlike(_DECIMAL), is_finite(cell.try_cast("double"))).otherwise(False)
 
 
+def is_whole_number(cell: Column) -> Column:
+    """True for ASCII digits with an optional sign that fit a bigint."""
+    return cell.rlike(_INTEGER) & cell.try_cast("bigint").isNotNull()
+
+
+def is_number(cell: Column) -> Column:
+    """True for a finite decimal, and for the usual spellings of NaN and infinity."""
+    return is_finite_decimal(cell) | cell.rlike(_NOT_FINITE)
+
+
 def cell_type_rank(cell: Column) -> Column:
     """The place in ``CELL_TYPES`` of the narrowest type that holds the cell; null if empty."""
     whole = F.when(cell.rlike(_INTEGER), cell.try_cast("bigint"))

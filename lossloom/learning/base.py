@@ -1,5 +1,6 @@
 """What all learners and all fitted models have in common."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from typing import ClassVar, Self
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
+from lossloom.functions import metrics
 from lossloom.learning.data import (
     WITH_HOLDOUT,
     WITHOUT_HOLDOUT,
@@ -18,6 +20,10 @@ from lossloom.learning.data import (
 )
 from lossloom.learning.encoder import FeatureEncoder
 
+# The measures that cross-validation can select by. Every learner has the two errors.
+ERRORS = {"RMSE": metrics.rmse, "MAE": metrics.mae}
+WEIGHTED_F1 = "weighted F1"
+
 
 @dataclass(frozen=True)
 class LossModel(ABC):
@@ -38,12 +44,24 @@ class LossModel(ABC):
         """Each feature's importance in vector order, if the model has such a measure."""
         return {}
 
+    def measure(self, vectors: DataFrame, metric: str) -> float:
+        """One metric of the predictions for rows with ``features`` and ``loss``."""
+        return self.predict(vectors).agg(ERRORS[metric]("loss", "prediction")).first()[0]
+
+    @abstractmethod
+    def parameters(self) -> object:
+        """All that was learnt besides the encodings, as plain values."""
+
+    def fingerprint(self) -> str:
+        """A digest of all that predictions depend on. Saving and loading does not change it."""
+        return hashlib.sha256(repr((self.encoder.identity(), self.parameters())).encode()).hexdigest()
+
 
 class Learner(ABC):
     """The settings of one way to fit a model. Equal settings are equal learners."""
 
-    metric: ClassVar[str] = "RMSE"
-    higher_is_better: ClassVar[bool] = False
+    # The first metric is the one that cross-validation selects by unless it is told otherwise.
+    metrics: ClassVar[tuple[str, ...]] = tuple(ERRORS)
     needs_cuts: ClassVar[bool] = False
 
     @classmethod
@@ -61,13 +79,13 @@ class Learner(ABC):
 
     @property
     def family(self) -> Hashable:
-        """Learners of one family can be scored from a single fit."""
+        """Learners of one family get exactly their own scores from a single fit."""
         return self
 
     @classmethod
-    @abstractmethod
-    def score_family(cls, members: Sequence[Self], data: ModelData) -> list[float]:
+    def score_family(cls, members: Sequence[Self], data: ModelData, metric: str) -> list[float]:
         """Each member's ``metric`` on the validation rows after fitting on the training rows."""
+        return [member.fit(data).measure(data.validation, metric) for member in members]
 
 
 def prepare(
@@ -75,14 +93,13 @@ def prepare(
     train: DataFrame,
     test: DataFrame | None = None,
     settings: DataSettings = WITH_HOLDOUT,
-    fits: int = 1,
 ) -> ModelData:
     """Training data for the learners. Any that cannot work is refused before rows are encoded."""
     with_cuts = any(learner.needs_cuts for learner in learners)
     claims = LabelledClaims.of(train, test, settings, with_cuts)
     for learner in learners:
         learner.check(claims)
-    return ModelData.of(claims, fits)
+    return ModelData.of(claims)
 
 
 def fit_on_all(learner: Learner, train: DataFrame) -> LossModel:

@@ -18,8 +18,8 @@ from lossloom.schema import DEFAULT_SEED, LOSS_BUCKETS, WIDE_CATEGORICAL
 from lossloom.workspace import checkpointed
 
 # Every task of a fit ships histograms or a gradient whose size does not depend on its rows, so
-# a task must have enough rows to pay for that, and no more than sit comfortably in its cache.
-MIN_ROWS_PER_TASK = 1_500
+# the tasks grow with the root of the rows, until each has as many as sit comfortably in its cache.
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
 
 ROW_COLUMNS = ("id", "loss", "part", "fold")
@@ -30,7 +30,8 @@ class DataSettings:
     """How claims become training data.
 
     ``encode_from_training`` learns categories and means from the training part alone instead of
-    from all claims. ``buckets`` and ``exact_cuts`` concern only the network.
+    from all claims. ``buckets`` and ``exact_cuts`` concern only the network. Estimated cuts save
+    a sort of the distinct losses, but vary with the partitioning.
     """
 
     train_rate: float = 1.0
@@ -40,7 +41,7 @@ class DataSettings:
     dropped: Collection[str] = WIDE_CATEGORICAL
     encode_from_training: bool = False
     buckets: int = LOSS_BUCKETS
-    exact_cuts: bool = False
+    exact_cuts: bool = True
     seed: int = DEFAULT_SEED
 
     def split(self, train: DataFrame) -> DataFrame:
@@ -134,28 +135,25 @@ class ModelData:
     validation: DataFrame
 
     @classmethod
-    def of(cls, claims: LabelledClaims, fits: int = 1) -> Self:
-        """Encode both parts, laid out for ``fits`` fits that share the cluster.
+    def of(cls, claims: LabelledClaims) -> Self:
+        """Encode both parts, in a layout that depends on their rows and on nothing else.
 
-        Rows are dealt evenly, not by id, so a large group of copies overloads no task. The parts
-        are laid out separately, so not even the order of training rows depends on validation.
+        Bootstrap samples and split thresholds are drawn per task, so the layout decides the model.
+        The parts are laid out separately, so not even the order of training rows depends on
+        validation.
         """
-        spark = claims.rows.sparkSession
         sizes = {"training": claims.training_rows, "validation": claims.validation_rows}
 
         def encode(part: str) -> DataFrame:
             rows = claims.part(part) if sizes[part] else claims.rows.limit(0)
-            tasks = _task_count(spark, sizes[part], fits if part == "training" else 1)
-            return _dealt(claims.encoder.encode(rows, ROW_COLUMNS), tasks)
+            return _dealt(claims.encoder.encode(rows, ROW_COLUMNS), task_count(sizes[part]))
 
-        return cls(claims, *map_concurrently(spark, encode, sizes))
+        return cls(claims, *map_concurrently(claims.rows.sparkSession, encode, sizes))
 
-    def for_one_fit(self) -> Self:
-        """The same rows, laid out for a fit that has the whole cluster to itself."""
-        tasks = _task_count(self.spark, self.claims.training_rows, fits=1)
-        if tasks <= self.training.rdd.getNumPartitions():
-            return self
-        return replace(self, training=_dealt(self.training, tasks))
+    @property
+    def tasks(self) -> int:
+        """The number of tasks that hold the training rows."""
+        return task_count(self.claims.training_rows)
 
     @property
     def spark(self) -> SparkSession:
@@ -163,14 +161,14 @@ class ModelData:
         return self.training.sparkSession
 
     def map_fits[T, R](self, fit: Callable[[T], R], items: Iterable[T]) -> list[R]:
-        """Run a fit per item, only as many at once as it takes to keep the cores busy.
+        """Run a fit per item, as many at once as there is memory for. That changes no result.
 
         Every running fit caches its own copy of the rows. Rows that fill the cluster twice over
         are therefore fitted one item after another.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        at_once = math.ceil(2 * cores / self.training.rdd.getNumPartitions())
-        return map_concurrently(self.spark, fit, items, min(at_once, max_fits(self.spark)))
+        room = 2 * self.spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
+        at_once = min(math.ceil(room / self.claims.training_rows), max_fits(self.spark))
+        return map_concurrently(self.spark, fit, items, at_once)
 
     def both_parts(self) -> DataFrame:
         """Training and validation rows together."""
@@ -184,10 +182,21 @@ class ModelData:
         )
 
 
-def _task_count(spark: SparkSession, rows: int, fits: int) -> int:
-    cores = math.ceil(spark.sparkContext.defaultParallelism / min(fits, max_fits(spark)))
-    return max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+def task_count(rows: int) -> int:
+    """The number of tasks for this many rows, on any cluster."""
+    return max(1, math.isqrt(rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
 def _dealt(vectors: DataFrame, tasks: int) -> DataFrame:
-    return checkpointed(vectors.repartition(tasks).sortWithinPartitions("id"))
+    """Deal rows to tasks by a hash, and the copies of a row in turn from there on.
+
+    So neither the input's partitioning has any effect, nor does a row with many copies overload a
+    task.
+    """
+    columns = vectors.columns
+    turns = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(tasks)) - 1))
+    shares = vectors.groupBy(*columns).count().withColumn("turn", turns)
+    task = (F.pmod(F.xxhash64("id", "loss"), tasks) + F.col("turn")) % tasks
+    in_order = shares.repartitionById(tasks, task.cast("int")).sortWithinPartitions(*columns)
+    copies = F.expr(f"explode(array_repeat(0, int((count - turn - 1) div {tasks} + 1)))")
+    return checkpointed(in_order.withColumn("copy", copies).select(*columns))

@@ -4,23 +4,30 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
+from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossloom.concurrency import run_concurrently
 from lossloom.errors import InputError
-from lossloom.functions.columns import finite_sql, quoted
-from lossloom.operators.indexing import CategoryIndex, Vocabulary
+from lossloom.functions.columns import finite_sql, quoted, total
+from lossloom.operators.indexing import CategoryIndex, Vocabulary, index_column
 from lossloom.operators.roles import categorical_columns, encoded_name, require_columns
+from lossloom.operators.small_tables import small_table
 from lossloom.sources.files import read_json, write_json
 
+# The most text that the values of joined columns may take inside an exported model.
+EXPORTED_VALUE_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Categorical columns become frequency indexes, and missing numbers their column's mean.
 
-    No row is ever dropped. With ``one_hot``, each value gets a 0/1 element of its own.
+    No row is ever dropped. With ``one_hot``, each value gets a 0/1 element of its own, and the
+    vectors are sparse.
     """
 
     columns: Sequence[str]
@@ -40,6 +47,8 @@ class FeatureEncoder:
             raise InputError("There are no feature columns")
         categorical = categorical_columns(columns)
         continuous = [name for name in columns if name not in categorical]
+        if text := [name for name, kind in claims.dtypes if name in continuous and kind == "string"]:
+            raise InputError(f"Drop these text columns, or name them cat...: {', '.join(text)}")
         codes = claims.selectExpr(*map(quoted, categorical))
         if others is not None:
             codes = codes.union(others.selectExpr(*map(quoted, categorical)))
@@ -59,7 +68,7 @@ class FeatureEncoder:
     @property
     def element_names(self) -> list[str]:
         """The name of each element of the vector."""
-        return [attribute["name"] for _, _, attribute in self._elements()]
+        return [attribute["name"] for _, attribute in self._elements()]
 
     def encode(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``features``.
@@ -68,31 +77,91 @@ class FeatureEncoder:
         trees know which elements have no order, and it is preserved in Parquet.
         """
         require_columns(claims, self.columns)
-        values, attributes = [], {}
-        for value, kind, attribute in self._elements():
-            attributes.setdefault(kind, []).append({"idx": len(values), **attribute})
-            values.append(f"double({value})")
-        metadata = {"ml_attr": {"num_attrs": len(values), "attrs": attributes}}
-        vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-        return self.index.apply(claims).select(*keep, vector.alias("features", metadata=metadata))
-
-    def _elements(self) -> list[tuple[str, str, dict]]:
-        """Per element: its SQL, its kind of MLlib attribute and that attribute's fields."""
+        attributes, elements = {}, self._elements()
+        for place, (kind, attribute) in enumerate(elements):
+            attributes.setdefault(kind, []).append({"idx": place, **attribute})
+        metadata = {"ml_attr": {"num_attrs": len(elements), "attrs": attributes}}
+
+        rows = self.index.apply(claims)
+        if self.one_hot:
+            rows = rows.selectExpr(*map(quoted, keep), *self._named_inputs())
+            for stage in self._assembly(claims.sparkSession):
+                rows = stage.transform(rows)
+            vector = F.col("features")
+        else:
+            vector = array_to_vector(F.expr(f"array({', '.join(self._inputs().values())})"))
+        return rows.select(*keep, vector.alias("features", metadata=metadata))
+
+    def stages(self, spark: SparkSession) -> tuple[list[Transformer], list[str]]:
+        """Plain MLlib stages that add ``features`` as ``encode`` does, and all columns they add."""
+        vocabularies = self.index.vocabularies
+        wide = [name for name, vocabulary in vocabularies.items() if vocabulary.values is None]
+        indexes = ", ".join(["*", *(self.index.lookup_sql(it) for it in vocabularies if it not in wide)])
+        statement = f"SELECT *, {', '.join(self._named_inputs())} FROM (SELECT {indexes} FROM __THIS__)"
+        assembly = self._assembly(spark)
+        added = {*map(index_column, vocabularies), *self._inputs(), *assembly[-1].getInputCols()}
+        stages = [*self._indexers(wide), SQLTransformer(statement=statement), *assembly]
+        return stages, [*sorted(added), "features"]
+
+    def _indexers(self, wide: Sequence[str]) -> list[StringIndexerModel]:
+        if not wide:
+            return []
+        table = self.index.wide_table
+        if table.agg(total(F.octet_length("category") + 16)).first()[0] > EXPORTED_VALUE_BYTES:
+            raise InputError(f"These columns have too many values for a plain model: {', '.join(wide)}")
+        values = table.orderBy("category_index").collect()
+        return [
+            StringIndexerModel.from_labels(
+                [row.category for row in values if row.feature == name], name, index_column(name), "keep"
+            )
+            for name in wide
+        ]
+
+    def _inputs(self) -> dict[str, str]:
+        """For each column, a name for its value as a number and the SQL for that."""
+        values = (
+            quoted(index_column(name)) if name in self.index.vocabularies else finite_sql(name, self.fills[name])
+            for name in self.columns
+        )
+        return {f"input_{place}": f"double({value})" for place, value in enumerate(values)}
+
+    def _named_inputs(self) -> list[str]:
+        return [f"{value} AS {name}" for name, value in self._inputs().items()]
+
+    def _assembly(self, spark: SparkSession) -> list[Transformer]:
+        """The MLlib stages from the named inputs to ``features``."""
+        inputs = dict(zip(self._inputs(), map(self.index.vocabularies.get, self.columns)))
+        sizes = {name: own.size for name, own in inputs.items() if own and self.one_hot}
+        slots = {name: f"{name}_slots" for name, size in sizes.items() if size}
+        parts = [slots.get(name, name) for name in inputs if sizes.get(name) != 0]
+        assembler = VectorAssembler(inputCols=parts, outputCol="features")
+        if not slots:
+            return [assembler]
+        # The index of null and unseen values is the last, and that one gets no element.
+        encoder = OneHotEncoder(inputCols=list(slots), outputCols=list(slots.values()), dropLast=True)
+        last_indexes = [[float(sizes[name]) for name in slots]]
+        schema = ", ".join(f"{name} double" for name in slots)
+        return [encoder.fit(small_table(spark, last_indexes, schema)), assembler]
+
+    def _elements(self) -> list[tuple[str, dict]]:
+        """Per element: its kind of MLlib attribute and that attribute's fields."""
         elements = []
         for column in self.columns:
             name, vocabulary = encoded_name(column), self.index.vocabularies.get(column)
             if vocabulary is None:
-                elements.append((finite_sql(name, self.fills[name]), "numeric", {"name": name}))
+                elements.append(("numeric", {"name": name}))
             elif self.one_hot:
-                elements.extend(
-                    (f"{quoted(name)} = {index}", "binary", {"name": f"{name}={index}"})
-                    for index in range(vocabulary.size)
-                )
+                elements += [("binary", {"name": f"{name}={at}"}) for at in range(vocabulary.size)]
             else:
-                fields = {"name": name, "num_vals": max(vocabulary.categories, 1)}
-                elements.append((quoted(name), "nominal", fields))
+                elements.append(("nominal", {"name": name, "num_vals": max(vocabulary.categories, 1)}))
         return elements
 
+    def identity(self) -> object:
+        """Plain values that are equal exactly for encoders that encode alike."""
+        table, checksum = self.index.wide_table, "bit_xor(xxhash64(feature, category, category_index))"
+        joined = None if table is None else table.selectExpr(checksum).first()[0]
+        return self._inputs(), self.one_hot, dict(self.index.vocabularies), joined
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the feature order and all encodings into a model's folder."""
         vocabularies = {name: asdict(entry) for name, entry in self.index.vocabularies.items()}

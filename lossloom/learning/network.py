@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Self
+from typing import ClassVar
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossloom.errors import InputError
 from lossloom.functions.buckets import bucket_of
 from lossloom.functions.columns import double_array
-from lossloom.learning.base import Learner, LossModel
+from lossloom.learning.base import ERRORS, WEIGHTED_F1, Learner, LossModel
 from lossloom.learning.data import LabelledClaims, ModelData
 from lossloom.operators.evaluation import classification_summary, confusion_counts
 from lossloom.operators.quantiles import bucket_means
 from lossloom.schema import DEFAULT_SEED
 
+# A row costs a network far more than it costs a tree, so its rows are dealt over more tasks.
+_TASK_FACTOR = 2
+
 
 @dataclass(frozen=True)
 class NetworkModel(LossModel):
@@ -29,27 +32,43 @@ class NetworkModel(LossModel):
     amounts: Sequence[float | None]
 
     def predict(self, vectors: DataFrame) -> DataFrame:
-        """Add ``predicted_bucket``, its ``probability`` and its amount as ``prediction``.
+        """Add the likeliest bucket, ``predicted_bucket``, and an amount as ``prediction``.
 
-        A bucket without training rows has no amount and is never predicted. Rows with a loss also
-        get their true ``bucket`` and the probability given to it, ``bucket_probability``.
+        A bucket without training rows has no amount. So the amount is that of ``decoded_bucket``,
+        the likeliest of the others, whose ``probability`` is added too. Rows with a loss also get
+        their true ``bucket`` and the probability given to it, ``bucket_probability``.
         """
+
+        def likeliest(chances: str) -> Column:
+            return (F.array_position(chances, F.array_max(chances)) - 1).cast("int")
+
         amounts = double_array(self.amounts)
         eligible = F.zip_with("chances", amounts, lambda p, amount: F.when(amount.isNotNull(), p))
-        best = (F.array_position("eligible", F.col("probability")) - 1).cast("int")
         scored = (
             self.fitted.transform(vectors)
             .select(*vectors.columns, vector_to_array("probability").alias("chances"))
             .withColumn("eligible", eligible)
             .withColumn("probability", F.array_max("eligible"))
-            .withColumn("predicted_bucket", best)
-            .withColumn("prediction", F.get(amounts, "predicted_bucket"))
+            .withColumn("predicted_bucket", likeliest("chances"))
+            .withColumn("decoded_bucket", likeliest("eligible"))
+            .withColumn("prediction", F.get(amounts, "decoded_bucket"))
         )
         if "loss" in vectors.columns:
             scored = scored.withColumn("bucket", bucket_of("loss", self.cuts))
             scored = scored.withColumn("bucket_probability", F.get("chances", "bucket"))
         return scored.drop("chances", "eligible")
 
+    def measure(self, vectors: DataFrame, metric: str) -> float:
+        if metric != WEIGHTED_F1:
+            return super().measure(vectors, metric)
+        confusion = confusion_counts(self.predict(vectors), "bucket", "predicted_bucket")
+        return classification_summary(confusion).first().weighted_f1
+
+    def parameters(self) -> object:
+        scaler, network = self.fitted.stages
+        learnt = [own.toArray().tolist() for own in (scaler.mean, scaler.std, network.weights)]
+        return learnt, list(self.amounts)
+
 
 @dataclass(frozen=True)
 class BucketNetwork(Learner):
@@ -64,8 +83,7 @@ class BucketNetwork(Learner):
     iterations: int = 20
     seed: int = DEFAULT_SEED
 
-    metric: ClassVar[str] = "weighted F1"
-    higher_is_better: ClassVar[bool] = True
+    metrics: ClassVar[tuple[str, ...]] = (WEIGHTED_F1, *ERRORS)
     needs_cuts: ClassVar[bool] = True
 
     def widths(self, claims: LabelledClaims) -> list[int]:
@@ -97,11 +115,5 @@ class BucketNetwork(Learner):
         )
         cuts = data.claims.cuts
         rows = data.training.withColumn("newlabel", bucket_of("loss", cuts))
-        fitted = Pipeline(stages=[scaler, network]).fit(rows)
+        fitted = Pipeline(stages=[scaler, network]).fit(rows.repartition(_TASK_FACTOR * data.tasks))
         return NetworkModel(data.claims.encoder, fitted, cuts, bucket_means(rows, "loss", cuts))
-
-    @classmethod
-    def score_family(cls, members: Sequence[Self], data: ModelData) -> list[float]:
-        scored = members[0].fit(data).predict(data.validation)
-        confusion = confusion_counts(scored, "bucket", "predicted_bucket")
-        return [classification_summary(confusion).first().weighted_f1]

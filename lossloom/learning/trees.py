@@ -5,6 +5,8 @@ from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark.errors import IllegalArgumentException
+from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,6 @@ from pyspark.sql import functions as F
 from lossloom.errors import InputError, TooManyCategories
 from lossloom.learning.base import Learner, LossModel
 from lossloom.learning.data import LabelledClaims, ModelData
-from lossloom.learning.subforests import subforest_predictions
 from lossloom.schema import DEFAULT_SEED, TREE_BINS
 
 OBJECTIVES = ("absolute", "squared")
@@ -36,6 +37,10 @@ class TreeModel(LossModel):
         shares = self.fitted.featureImportances.toArray().tolist()
         return dict(zip(self.encoder.element_names, shares, strict=True))
 
+    def parameters(self) -> object:
+        # The first line only names this instance.
+        return self.unit, self.fitted.toDebugString.partition("\n")[2]
+
 
 class BoostedModel(TreeModel):
     """Boosted trees, of which every leading run is a model too."""
@@ -50,14 +55,14 @@ def _with_label(vectors: DataFrame, unit: float) -> DataFrame:
     return vectors.withColumn("label", F.col("loss") / unit)
 
 
-def _enough_for(bins: int, vectors: DataFrame) -> DataFrame:
-    """MLlib allows no more bins than there are rows, so fewer rows are all repeated equally."""
-    found = len(vectors.select("id").take(bins))
-    if not found:
-        raise InputError("There are no training rows to fit on")
-    if found == bins:
-        return vectors
-    return vectors.withColumn("copy", F.explode(F.array_repeat(F.lit(0), math.ceil(bins / found))))
+def _fitted(trees: Estimator, vectors: DataFrame) -> Model:
+    """MLlib allows no more bins than there are rows, and needs a bin for every category."""
+    try:
+        return trees.fit(vectors)
+    except IllegalArgumentException as refusal:
+        if "requires maxBins" not in str(refusal) and "size of input RDD" not in str(refusal):
+            raise
+        raise InputError("There are fewer training rows than a column has categories") from refusal
 
 
 def _check_bins(claims: LabelledClaims, bins: int) -> None:
@@ -90,20 +95,7 @@ class Forest(Learner):
             cacheNodeIds=True,
             seed=self.seed,
         )
-        return TreeModel(data.claims.encoder, forest.fit(_enough_for(self.bins, data.training)))
-
-    @property
-    def family(self) -> Hashable:
-        return replace(self, trees=0, depth=0)
-
-    @classmethod
-    def score_family(cls, members: Sequence[Self], data: ModelData) -> list[float]:
-        sizes = [(member.trees, member.depth) for member in members]
-        trees, depth = map(max, zip(*sizes))
-        largest = replace(members[0], trees=trees, depth=depth).fit(data)
-        errors = (f"sqrt(avg(pow(predictions[{at}] - loss, 2)))" for at in range(len(sizes)))
-        scored = subforest_predictions(largest.fitted, data.validation, sizes)
-        return list(scored.selectExpr(*errors).first())
+        return TreeModel(data.claims.encoder, _fitted(forest, data.training))
 
 
 @dataclass(frozen=True)
@@ -139,7 +131,7 @@ class BoostedTrees(Learner):
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
-        fitted = boosting.fit(_with_label(_enough_for(self.bins, data.training), unit))
+        fitted = _fitted(boosting, _with_label(data.training, unit))
         return BoostedModel(data.claims.encoder, fitted, unit)
 
     @property
@@ -147,9 +139,10 @@ class BoostedTrees(Learner):
         return replace(self, rounds=0)
 
     @classmethod
-    def score_family(cls, members: Sequence[Self], data: ModelData) -> list[float]:
+    def score_family(cls, members: Sequence[Self], data: ModelData, metric: str) -> list[float]:
         longest = max(members, key=lambda member: member.rounds)
-        errors = longest.fit(data).errors_by_round(data.validation, "squared")
+        objective = {"RMSE": "squared", "MAE": "absolute"}[metric]
+        errors = longest.fit(data).errors_by_round(data.validation, objective)
         return [errors[member.rounds - 1] for member in members]
 
 

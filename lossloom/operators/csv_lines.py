@@ -4,7 +4,8 @@ Every line is judged on its own, so a bad one never affects another, a large fil
 many tasks, and the same steps serve batches and streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,47 @@ from pyspark.sql import functions as F
 from lossloom.functions import csv_text
 from lossloom.functions.columns import name_at, quoted, total
 from lossloom.operators.cells import melt
-from lossloom.schema import CATEGORICAL, CLAIM_COLUMNS, CONTINUOUS
+from lossloom.operators.roles import is_categorical
+from lossloom.schema import CLAIM_COLUMNS
 from lossloom.workspace import checkpointed
 
 # Reasons for rejecting a line, in the order in which they are checked.
 REJECTIONS = ("bad_quoting", "bad_cell_count", "bad_id", "bad_number")
 
 
+@dataclass(frozen=True)
+class LineFormat:
+    """The cells of a sound line. Codes and the ``text`` columns may hold anything, ``id`` holds a
+    whole number, and any other cell is empty or a number.
+
+    ``strict`` also refuses NaN, infinity, and ids with a sign or more than 18 digits.
+    """
+
+    columns: Sequence[str] = CLAIM_COLUMNS
+    text: Collection[str] = ()
+    strict: bool = True
+
+    def type_of(self, name: str) -> str:
+        """The SQL type of a column."""
+        if name == "id":
+            return "bigint"
+        return "string" if is_categorical(name) or name in self.text else "double"
+
+    def positions(self, kind: str) -> list[int]:
+        """Where the columns of one type stand."""
+        return [at for at, name in enumerate(self.columns) if self.type_of(name) == kind]
+
+    def typed_cells(self) -> list[str]:
+        """SQL for each column, from a line's ``cells``."""
+        return [
+            f"try_cast({_cell(position)} AS {self.type_of(name)}) AS {quoted(name)}"
+            for position, name in enumerate(self.columns)
+        ]
+
+
+DECLARED = LineFormat()
+
+
 def with_cells(lines: DataFrame) -> DataFrame:
     """Add the ``verdict`` header, blank or bad_quoting, or else the line's ``cells``."""
     text = F.col("text")
@@ -35,14 +70,19 @@ def with_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, form: LineFormat = DECLARED) -> DataFrame:
     """Add ``cells`` and a ``verdict``: header, blank, one of ``REJECTIONS``, or accepted."""
-    numbers = F.slice("cells", CLAIM_COLUMNS.index(CONTINUOUS[0]) + 1, len(CONTINUOUS) + 1)
-    sound_numbers = F.forall(numbers, lambda cell: (cell == "") | csv_text.is_finite_decimal(cell))
+    is_id = csv_text.is_claim_id if form.strict else csv_text.is_whole_number
+    is_number = csv_text.is_finite_decimal if form.strict else csv_text.is_number
+
+    def of_type(kind: str) -> Column:
+        chosen = ", ".join(f"get(cells, {position})" for position in form.positions(kind))
+        return F.expr(f"cast(array({chosen}) AS array<string>)")
+
     verdict = (
-        F.when(F.size("cells") != len(CLAIM_COLUMNS), "bad_cell_count")
-        .when(~csv_text.is_claim_id(F.get("cells", 0)), "bad_id")
-        .when(~sound_numbers, "bad_number")
+        F.when(F.size("cells") != len(form.columns), "bad_cell_count")
+        .when(~F.forall(of_type("bigint"), is_id), "bad_id")
+        .when(~F.forall(of_type("double"), lambda cell: (cell == "") | is_number(cell)), "bad_number")
         .otherwise("accepted")
     )
     return with_cells(lines).withColumn("verdict", F.coalesce("verdict", verdict))
@@ -64,13 +104,29 @@ def text_rows(lines: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS) -> DataF
 
 def accepted_claims(judged: DataFrame) -> DataFrame:
     """The accepted lines under the declared schema, each with the place it came from."""
-    types = {"id": "bigint"} | dict.fromkeys(CATEGORICAL, "string")
-    typed = (
-        f"try_cast({_cell(position)} AS {types.get(name, 'double')}) AS {name}"
-        for position, name in enumerate(CLAIM_COLUMNS)
-    )
     accepted = judged.where(F.col("verdict") == "accepted")
-    return accepted.selectExpr("line_id", "file_name", "line_no", *typed)
+    return accepted.selectExpr("line_id", "file_name", "line_no", *DECLARED.typed_cells())
+
+
+def typed_lines(judged: DataFrame, keep: Sequence[str], form: LineFormat = DECLARED) -> DataFrame:
+    """The ``keep`` columns of all data lines, with their typed cells or else a ``rejection``.
+
+    That is a struct of ``line_text`` and ``reason``, so no line is held in both forms.
+    """
+    is_accepted = F.col("verdict") == "accepted"
+    rejection = F.when(~is_accepted, F.struct("line_text", F.col("verdict").alias("reason")))
+    outcome = F.struct(F.when(is_accepted, F.col("cells")).alias("cells"), rejection.alias("rejection"))
+    # A filter on the verdict would be pushed below the parse, and repeat it for every cell it reads.
+    data_lines = F.inline(F.when(~F.col("verdict").isin("header", "blank"), F.array(outcome)))
+    return judged.select(*keep, data_lines).selectExpr(*keep, *form.typed_cells(), "rejection")
+
+
+def unreadable_numbers(lines: DataFrame, form: LineFormat) -> dict[str, int]:
+    """For each number column with cells that are no numbers, the complete lines that have one."""
+    cells = melt(with_cells(lines), F.when(F.size("cells") == len(form.columns), F.col("cells")))
+    filled = cells.where(F.col("position").isin(form.positions("double")) & (F.col("value") != ""))
+    counts = filled.where(~csv_text.is_number(F.col("value"))).groupBy("position").count()
+    return {form.columns[position]: count for position, count in counts.collect()}
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:

@@ -111,15 +111,14 @@ class CategoryIndex:
         wide = [name for name in self.columns if self.vocabularies[name].values is None]
         for joined, name in enumerate(wide):
             rows = self._join_wide(staged(rows, "indexed") if joined else rows, name)
-
-        indexes = []
-        for name, vocabulary in self.vocabularies.items():
-            target = quoted(index_column(name))
-            found = target if name in wide else _inline_lookup(name, vocabulary)
-            refusal = f"raise_error({text_literal(f'Null or unseen value in column {name}.')})"
-            fallback = refusal if strict else vocabulary.size
-            indexes.append(f"coalesce({found}, {fallback}) AS {target}")
-        return rows.selectExpr(*own_columns, *indexes)
+        return rows.selectExpr(*own_columns, *(self.lookup_sql(name, strict) for name in self.columns))
+
+    def lookup_sql(self, name: str, strict: bool = False) -> str:
+        """SQL for ``idx_<name>``. A wide column must have been joined before."""
+        vocabulary, target = self.vocabularies[name], quoted(index_column(name))
+        found = target if vocabulary.values is None else _inline_lookup(name, vocabulary)
+        refusal = f"raise_error({text_literal(f'Null or unseen value in column {name}.')})"
+        return f"coalesce({found}, {refusal if strict else vocabulary.size}) AS {target}"
 
     def indexes(self) -> Column:
         """After ``apply``: a row's indexes as one array."""

@@ -12,7 +12,7 @@ from lossloom.functions.columns import is_finite
 # merges add. Any stored table of claims can thus be trained on as it is.
 NON_FEATURES = frozenset(
     ["id", "loss", "label", "newlabel", "source", "part", "fold"]
-    + ["line_id", "file_name", "line_no", "action"]
+    + ["line_id", "file_name", "line_no", "line_digest", "rejection", "action"]
     + ["message_id", "sent_at", "settlement_id", "settled_at", "received_at"]
 )
 

@@ -7,16 +7,16 @@ share, however many boosting rounds there are, and no residual per claim is kept
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossloom.functions.columns import total
+from lossloom.functions.columns import double_literal, quoted, text_literal, total
 from lossloom.functions.metrics import population_variance
+from lossloom.operators.associations import RESIDENT_LEVELS, shared_rows
 from lossloom.operators.cells import category_counts, cells
 from lossloom.operators.indexing import INLINE_BYTES, CategoryIndex, Vocabulary
 from lossloom.operators.joins import lookup_join
@@ -24,11 +24,6 @@ from lossloom.operators.ranking import running_totals
 from lossloom.operators.small_tables import small_table
 from lossloom.workspace import checkpointed
 
-# Up to this many levels, whose shared rows take 32 MB, splits are searched in the application.
-RESIDENT_LEVELS = 2000
-
-# Rows multiplied at a time: few enough for a task's memory, and for exact counts in 32-bit floats.
-_BLOCK_ROWS = 5000
 # Reductions this close to the largest, relative to it, tie with it.
 _TIE = 1e-9
 # A reduction below this share of the summed squared losses is a rounding error.
@@ -55,10 +50,13 @@ class Scorecard(NamedTuple):
         return small_table(spark, [(None, None, self.base)], _CARD_SCHEMA).union(self.adjustments)
 
     def score(self, claims: DataFrame) -> DataFrame:
-        """``id`` and ``prediction`` for claims with distinct ids. Unseen values adjust nothing."""
+        """``id`` and ``prediction`` for claims with distinct ids. Unseen values adjust nothing.
+
+        A scorecard that is small enough for the plan, as is usual, scores in one projection.
+        """
         base = F.lit(self.base).cast("double")
-        if not self.columns:
-            return claims.select("id", base.alias("prediction"))
+        if _are_few(self.adjustments):
+            return claims.select("id", sum(self._lookups(), base).alias("prediction"))
         amounts = (
             category_counts(claims, self.columns)
             .unionByName(self.adjustments, allowMissingColumns=True)
@@ -70,6 +68,24 @@ class Scorecard(NamedTuple):
         adjusted = lookup_join(values, amounts, ["position", "value"], weight="row_count")
         return adjusted.groupBy("id").agg((base + total("adjustment")).alias("prediction"))
 
+    def _lookups(self) -> list[Column]:
+        tables = {name: {} for name in self.columns}
+        for name, value, adjustment in self.adjustments.collect():
+            tables[name][value] = double_literal(adjustment)
+
+        def lookup(column: str, table: dict[str | None, str]) -> Column:
+            for_null = table.pop(None, "0D")
+            entries = ", ".join(f"{text_literal(value)}, {table[value]}" for value in table)
+            found = f"coalesce(try_element_at(map({entries}), {column}), 0D)"
+            return F.expr(f"if({column} IS NULL, {for_null}, {found})")
+
+        return [lookup(quoted(name), table) for name, table in tables.items()]
+
+
+def _are_few(levels: DataFrame) -> bool:
+    count, text_bytes = levels.agg(F.count("*"), total(F.octet_length("category"))).first()
+    return count <= RESIDENT_LEVELS and text_bytes <= INLINE_BYTES
+
 
 def fit_scorecard(
     labelled: DataFrame, columns: Sequence[str], rounds: int = 30, step: float = 0.1
@@ -111,30 +127,6 @@ def fit_scorecard(
     )
 
 
-def _shared_rows(labelled: DataFrame, index: CategoryIndex) -> np.ndarray:
-    """The rows that every two levels share. Each task adds up its own, and Spark sums those."""
-    sizes = [vocabulary.categories for vocabulary in index.vocabularies.values()]
-    first_level, levels = np.cumsum([0, *sizes[:-1]]), sum(sizes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((levels, levels), np.int64)
-        for batch in batches:
-            indexes = batch.column(0).flatten().to_numpy().reshape(-1, len(sizes))
-            for start in range(0, len(indexes), _BLOCK_ROWS):
-                block = indexes[start : start + _BLOCK_ROWS] + first_level
-                has_level = np.zeros((len(block), levels), np.float32)
-                np.put_along_axis(has_level, block, 1, axis=1)
-                shared += (has_level.T @ has_level).astype(np.int64)
-        filled = np.flatnonzero(np.triu(shared))
-        yield pa.record_batch({"cell": filled, "rows": shared.flat[filled]})
-
-    shares = index.apply(labelled).select(index.indexes()).mapInArrow(count, "cell long, rows long")
-    sums = shares.groupBy("cell").agg(F.sum("rows").alias("rows")).toArrow()
-    upper = np.zeros((levels, levels))
-    upper.flat[sums["cell"].to_numpy()] = sums["rows"].to_numpy()
-    return np.maximum(upper, upper.T)
-
-
 class _ResidentLevels:
     """Levels few enough to be held in the application, as is usual: a round starts no job."""
 
@@ -147,7 +139,7 @@ class _ResidentLevels:
             name: Vocabulary(list(values.dropna()), int(values.count()), values.hasnans)
             for name, values in self.levels.groupby("feature", sort=False).category
         }
-        self.shared = _shared_rows(labelled, CategoryIndex(vocabularies))
+        self.shared = shared_rows(labelled, CategoryIndex(vocabularies))
 
     def best_split(self) -> dict | None:
         ordered = self.levels.assign(mean=self.levels.residual / self.levels.row_count)
@@ -234,6 +226,5 @@ def _count_levels(
 ) -> _ResidentLevels | _DistributedLevels:
     residual = F.sum(F.col("loss") - base).alias("residual")
     counts = checkpointed(category_counts(labelled, columns, residual, using=["loss"]))
-    levels, text_bytes = counts.agg(F.count("*"), total(F.octet_length("category"))).first()
-    fits = 0 < levels <= RESIDENT_LEVELS and text_bytes <= INLINE_BYTES
+    fits = _are_few(counts) and not counts.isEmpty()
     return (_ResidentLevels if fits else _DistributedLevels)(labelled, columns, counts)

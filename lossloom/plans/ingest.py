@@ -1,21 +1,24 @@
 """Jobs that look at delivered claims before any model does."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lossloom.concurrency import run_concurrently
 from lossloom.operators import csv_lines
 from lossloom.operators.category_profiles import cardinality_profile
 from lossloom.operators.roles import categorical_columns, require_columns, unlabelled
 from lossloom.operators.small_tables import small_table
 from lossloom.operators.validation import input_problems, require_same_features
 from lossloom.schema import CLAIM_COLUMNS
+from lossloom.sources.files import exists
 from lossloom.sources.stored_tables import AppendTable
 from lossloom.sources.tables import write_table
-from lossloom.workspace import checkpointed
+from lossloom.workspace import Scratch
 
 INPUT_VIEW = "event"
+_LINE_KEY = ["file_name", "line_no", "line_digest"]
 
 
 def profile_csv_lines(lines: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS) -> DataFrame:
@@ -34,20 +37,40 @@ def profile_csv_lines(lines: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS)
 def load_csv_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Load sound lines into the typed table ``<folder>/claims`` and return that table.
 
-    The others go to ``<folder>/rejected`` with their reason. A line is known by its file and line
-    number, so loading a delivery again, whole or after a stop, adds nothing twice.
+    The others go to ``<folder>/rejected`` with their reason. A line is known by its file, its
+    number and a digest of its text. So loading a delivery again, whole or after a stop, adds nothing
+    twice, while a new file under an old name is loaded. ``line_id`` stays unique over all loads.
     """
     spark = lines.sparkSession
-    judged = checkpointed(csv_lines.judge_lines(lines))
-    claims = AppendTable(spark, f"{folder}/claims")
-    rejected = AppendTable(spark, f"{folder}/rejected")
-    line = ["file_name", "line_no"]
-    run_concurrently(
-        spark,
-        lambda: claims.add_missing(csv_lines.accepted_claims(judged), line),
-        lambda: rejected.add_missing(csv_lines.rejected_lines(judged), line),
-    )
-    return claims.read()
+    claims, rejected = AppendTable(spark, f"{folder}/claims"), AppendTable(spark, f"{folder}/rejected")
+    digest = {"line_digest": F.xxhash64("line_text")}
+    loaded = [claims.read()] if claims.exists() else []
+    loaded += [rejected.read().withColumns(digest)] if rejected.exists() else []
+    new = _not_yet_loaded(lines.withColumns(digest), loaded)
+    typed = csv_lines.typed_lines(csv_lines.judge_lines(new), ["line_id", *_LINE_KEY])
+
+    with Scratch(spark, "load", parent=folder) as scratch:
+        written = scratch.new_path()
+        typed.withColumn("sound", F.isnull("rejection")).write.parquet(written, partitionBy="sound")
+        parsed = spark.read.schema(typed.schema.toDDL() + ", sound boolean").parquet(written)
+        rejected.commit(parsed.where("NOT sound").select("line_id", "file_name", "line_no", "rejection.*"))
+        if exists(spark, f"{written}/sound=true"):
+            claims.commit_folder(f"{written}/sound=true")
+        else:
+            claims.commit(typed.limit(0))
+    return claims.read().drop("rejection")
+
+
+def _not_yet_loaded(lines: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
+    """The new lines. If any of their ids is taken, all move up beyond the stored ones."""
+    if not loaded:
+        return lines
+    known = reduce(DataFrame.union, (table.select("line_id", *_LINE_KEY) for table in loaded))
+    new = lines.join(known, _LINE_KEY, "left_anti")
+    if new.select("line_id").join(known, "line_id", "left_semi").isEmpty():
+        return new
+    shift = known.agg(F.max("line_id")).first()[0] + 1 - lines.agg(F.min("line_id")).first()[0]
+    return new.withColumn("line_id", F.col("line_id") + shift)
 
 
 def validate_inputs(

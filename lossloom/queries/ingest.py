@@ -7,6 +7,7 @@ from lossloom.plans.ingest import load_csv_lines, profile_csv_lines, validate_in
 from lossloom.queries import inputs
 from lossloom.queries import sql_fragments as sql
 from lossloom.schema import CATEGORICAL, CLAIM_COLUMNS, CONTINUOUS
+from lossloom.sources.csv_files import infer_and_parse
 from lossloom.workspace import new_folder
 
 
@@ -36,6 +37,25 @@ FROM {sql.JUDGED_LINES} WHERE verdict = 'accepted'
 """
 
 
+def csv_inferred_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Read the CSV lines as the training commands do: types inferred, bad lines set aside."""
+    delivery = infer_and_parse(inputs.csv_lines(spark, sf_dir), list(CLAIM_COLUMNS))
+    return delivery.claims.select("id", *inputs.feature_lists(), "loss")
+
+
+CSV_INFERRED_LOAD_SQL = f"""
+SELECT try_cast(cells[1] AS BIGINT) AS id, cells[2:117] AS cats,
+       try_cast(cells[118:131] AS DOUBLE[]) AS conts, try_cast(cells[132] AS DOUBLE) AS loss
+FROM {sql.JUDGED_LINES}
+WHERE verdict IN ('accepted', 'bad_id', 'bad_number')
+  AND regexp_full_match(cells[1], '[+-]?[0-9]+') AND id IS NOT NULL
+  AND len(list_filter(cells[118:], lambda cell:
+      NOT regexp_full_match(lower(cell), 'nan|[+-]?inf(inity)?')
+      AND (regexp_full_match(cell, '{sql.DECIMAL_PATTERN}')
+           AND isfinite(try_cast(cell AS DOUBLE))) IS NOT TRUE)) = 0
+"""
+
+
 def csv_file_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account for every line of every CSV file: header, blank, accepted, or rejected and why."""
     return reconcile_files(judge_lines(inputs.csv_lines(spark, sf_dir)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossloom.learning.trees import FOREST_BINS
 from lossloom.operators import category_profiles
+from lossloom.operators.associations import associations
 from lossloom.operators.continuous_profiles import continuous_profile, correlations
 from lossloom.operators.roles import labelled, stack_claims, stack_sources
 from lossloom.queries import inputs
@@ -187,3 +188,8 @@ SELECT a.feature AS column_a, b.feature AS column_b, count(a.x + b.x) AS row_cou
        if(isfinite(corr(a.x, b.x)), corr(a.x, b.x), NULL) AS correlation
 FROM numbers a JOIN numbers b ON a.line = b.line AND a.position < b.position GROUP BY ALL
 """
+
+
+def category_associations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure how strongly every two categorical columns go together, to find redundant ones."""
+    return associations(inputs.past_claims(spark, sf_dir), CATEGORICAL)

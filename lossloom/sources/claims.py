@@ -1,21 +1,59 @@
 """A table from wherever and however it is kept."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from lossloom.sources.csv_files import read_csv_claims
-from lossloom.sources.files import exists, visible_names
+from lossloom.functions.columns import quoted
+from lossloom.operators.csv_lines import DECLARED
+from lossloom.operators.roles import is_categorical
+from lossloom.operators.small_tables import small_table
+from lossloom.schema import CLAIM_COLUMNS
+from lossloom.sources.csv_files import REJECTED_SCHEMA, read_csv_delivery
+from lossloom.sources.files import first_bytes, visible_names
 from lossloom.sources.stored_tables import AppendTable, KeyedTable
 
+_PARQUET_MAGIC = b"PAR1"
+# The folders of a path before the first one that names a partition, if none of them is a pattern.
+_TABLE_ROOT = re.compile(r"([^=*?{\[]+)/[^/=]+=")
+
 
 def read_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Claims from a table that a job keeps, from Parquet, or else from header CSV files."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"{path} does not exist")
-    names = visible_names(spark, path)
+    """The claims of ``read_with_rejects``."""
+    return read_with_rejects(spark, path)[0]
+
+
+def read_with_rejects(
+    spark: SparkSession, path: str, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Claims, and the CSV lines that were set aside, each with its text and reason.
+
+    ``path`` is a table that a job keeps, or a file, folder, partitioned folder or glob pattern of
+    Parquet or header CSV. ``strict`` is that of ``LineFormat``.
+    """
+    names, no_lines = visible_names(spark, path), small_table(spark, [], REJECTED_SCHEMA)
     if any(name.startswith("snapshot=") for name in names):
-        return KeyedTable(spark, path, ["id"]).read()
+        return KeyedTable(spark, path, ["id"]).read(), no_lines
     if any(name.startswith("commit=") for name in names):
-        return AppendTable(spark, path).read()
-    if any(name.endswith(".parquet") for name in [path.rstrip("/"), *names]):
-        return spark.read.parquet(path)
-    return read_csv_claims(spark, path)
+        return AppendTable(spark, path).read(), no_lines
+    if first_bytes(spark, path, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
+        return _read_parquet(spark, path), no_lines
+    delivery = read_csv_delivery(spark, path, strict)
+    return delivery.claims, delivery.rejected
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Partition folders give a column only if it is a claim's own, and then with that one's type.
+
+    Any other, such as the day of a delivery, would be mistaken for a feature.
+    """
+    root = _TABLE_ROOT.match(path)
+    options = {"basePath": root[1]} if root else {}
+    stored = spark.read.parquet(path, recursiveFileLookup=True).schema
+    folders = [name for name in spark.read.options(**options).parquet(path).columns if name not in stored.names]
+    own = [name for name in folders if is_categorical(name) or name in CLAIM_COLUMNS]
+    added = (StructType.fromDDL(f"{quoted(name)} {DECLARED.type_of(name)}")[0] for name in own)
+    schema = StructType([*stored, *added])
+    claims = spark.read.options(**options).schema(schema).parquet(path)
+    return claims.selectExpr(*map(quoted, schema.names))

@@ -1,84 +1,134 @@
-"""Header CSV files, as typed claims or as numbered raw lines."""
+"""Header CSV files, as typed claims or as numbered raw lines.
+
+A path is a file, a folder with any subfolders, or a glob pattern.
+"""
 
 import csv
 import logging
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossloom.errors import InputError
-from lossloom.functions.columns import quoted
+from lossloom.operators.csv_lines import LineFormat, judge_lines, typed_lines, unreadable_numbers
 from lossloom.operators.joins import lookup_join
 from lossloom.operators.ranking import running_totals
-from lossloom.operators.roles import is_categorical
+from lossloom.sources.tables import pinned
 from lossloom.workspace import staged
 
 LOG = logging.getLogger(__name__)
 
-_NUMBER_TYPES = ("int", "bigint", "double")
+REJECTED_SCHEMA = "line_id bigint, file_name string, line_no int, line_text string, reason string"
+# What two spellings of one header may differ in: quotes, a carriage return, a byte order mark.
+_DECORATIONS = '"\r\ufeff'
 
 
-def read_csv_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Claims from header CSV files with inferred types.
+@dataclass(frozen=True)
+class Delivery:
+    """Parsed data lines. Each has its ``line``, and either typed columns or a ``rejection``."""
 
-    Two rules keep the schema from depending on what a delivery happens to hold: categorical
-    columns stay text even if their codes look like numbers, and all others but ``id`` become
-    doubles, with unreadable cells as missing values. A line with the wrong number of cells, or a
-    file with another header, fails the read; ``plans.ingest`` sets such lines aside instead.
+    lines: DataFrame
 
-    The result is kept as Parquet, because jobs read their input several times.
-    """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    inferred = reader.csv(path, inferSchema=True).dtypes
-    fields, columns = [], []
-    for name, kind in inferred:
-        column = quoted(name)
-        if is_categorical(name):
-            fields.append(f"{column} string")
-            columns.append(column)
-            continue
-        if kind not in _NUMBER_TYPES:
-            LOG.warning("%s in %s is empty or holds cells that are no numbers", name, path)
-        fields.append(f"{column} {kind if kind in _NUMBER_TYPES else 'string'}")
-        typed = "cast(id AS bigint)" if name == "id" else f"try_cast({column} AS double)"
-        columns.append(f"{typed} AS {column}")
-    return staged(reader.csv(path, schema=", ".join(fields)).selectExpr(*columns), "claims")
+    @property
+    def claims(self) -> DataFrame:
+        """The columns of the accepted lines."""
+        return self.lines.where(F.isnull("rejection")).drop("line", "rejection")
 
+    @property
+    def rejected(self) -> DataFrame:
+        """The other lines as delivered, under ``REJECTED_SCHEMA``."""
+        return self.lines.where(F.isnotnull("rejection")).select("line.*", "rejection.*")
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first line of the files at ``path``."""
-    first = spark.read.text(path).where("_metadata.file_block_start = 0").first()
-    if first is None:
-        raise InputError(f"There is no header line in {path}")
-    return next(csv.reader([first.value]))
 
+def parse_lines(lines: DataFrame, form: LineFormat) -> Delivery:
+    """Parse numbered lines once, and keep them as Parquet because jobs read their input often."""
+    judged = judge_lines(lines, form).withColumn("line", F.struct("line_id", "file_name", "line_no"))
+    if "is_foreign" in lines.columns:
+        verdict = F.when(F.col("is_foreign"), "other_header").otherwise(F.col("verdict"))
+        judged = judged.withColumn("verdict", verdict)
+    return Delivery(staged(typed_lines(judged, ["line"], form), "claims"))
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files at ``path``: ``line_id``, ``file_name``, ``line_no``, ``line_text``.
 
-    No file has to fit into one task. A first pass counts the lines of each split, which tells the
-    second pass the number of the split's first line.
+def infer_and_parse(lines: DataFrame, header: list[str], strict: bool = False) -> Delivery:
+    """``parse_lines`` with each column's type inferred from all its cells.
+
+    A column is text if most lines hold something other than a number in it, and else a double. So
+    a stray ``n/a`` costs one line, not the type of the column. Codes stay text even if they look
+    like numbers, and ``id`` is a bigint. Only a delivery with further text columns is parsed twice.
     """
-    scan = spark.read.text(path, lineSep="\n").select(
+    form = LineFormat(header, strict=strict)
+    delivery = parse_lines(lines, form)
+    reasons = dict(delivery.lines.groupBy("rejection.reason").count().collect())
+    accepted, doubtful = reasons.pop(None, 0), reasons.get("bad_number", 0)
+    if doubtful > accepted:
+        counts = unreadable_numbers(delivery.rejected.where("reason = 'bad_number'"), form)
+        if text := [name for name, count in counts.items() if 2 * count > accepted + doubtful]:
+            delivery = parse_lines(lines, replace(form, text=text))
+            reasons = dict(delivery.rejected.groupBy("reason").count().collect())
+    if reasons:
+        LOG.warning("Lines set aside, by reason: %s", reasons)
+    return delivery
+
+
+def read_csv_delivery(spark: SparkSession, path: str, strict: bool = False) -> Delivery:
+    """Header CSV files with inferred types. No bad line stops the read or affects another line.
+
+    The columns are those of ``read_header``. A file with another header is rejected whole.
+    """
+    header = read_header(spark, path)
+    is_foreign = F.col("header") != _header_hash(F.lit(",".join(header)))
+    lines = _numbered_lines(spark, path).withColumn("is_foreign", is_foreign)
+    return infer_and_parse(lines, header, strict)
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    # Splits depend on the number of cores, which can change between two scans of the files.
-    lines = staged(scan, "csv-lines")
-    keys = ["file_name", "split"]
-    in_file = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
-    splits = (
-        lines.groupBy(*keys)
-        .agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
-        .withColumn("last_line_no", in_file)
+
+
+def _header_hash(line: Column) -> Column:
+    for character in _DECORATIONS:
+        line = F.replace(line, F.lit(character))
+    return F.xxhash64(line)
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of the first file read, which is one of the largest."""
+    first = _scan(spark, path).where("split = 0").first()
+    if first is None:
+        raise InputError(f"There is no header line in {path}")
+    return next(csv.reader([first.line_text.lstrip("\ufeff")]))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = pinned(_scan(spark, path).withColumn("read_order", F.monotonically_increasing_id()))
+    keys, in_file = ["file_name", "split"], Window.partitionBy("file_name").orderBy("split")
+    first_line = F.min_by(F.when(F.col("split") == 0, _header_hash(F.col("line_text"))), "read_order")
+    splits = lines.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.max("read_order").alias("last_read"), first_line.alias("header")
+    )
+    placed = splits.withColumns(
+        {"last_line_no": F.sum("size").over(in_file), "header": F.first("header").over(in_file)}
     )
-    numbered = running_totals(splits, [], keys, {"lines": F.col("size")})
+    numbered = running_totals(placed, [], keys, {"lines": F.col("size")})
     before_last = F.col("last_read") - F.col("read_order")
     return lookup_join(lines, numbered, keys, weight="size").select(
         (F.col("running_lines") - before_last).alias("line_id"),
         "file_name",
         (F.col("last_line_no") - before_last).cast("int").alias("line_no"),
         "line_text",
+        "header",
     )
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files at ``path``: ``line_id``, ``file_name``, ``line_no``, ``line_text``.
+
+    No file has to fit into one task, and none is copied. A first pass counts the lines of each
+    split, which tells the second pass the number of the split's first line.
+    """
+    return _numbered_lines(spark, path).drop("header")

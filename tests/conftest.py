@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossloom.session import open_session
 from tests import made_up
+from tests.model_results import result, wait_for
+
+__all__ = ["result", "wait_for"]
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,11 @@
 """Category indexes and feature vectors."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import SparseVector
 
 from lossloom.errors import InputError
 from lossloom.learning.encoder import FeatureEncoder
@@ -73,3 +76,17 @@ def test_an_encoder_with_a_wide_column_survives_saving(spark, narrow_train, tmp_
 def test_an_encoder_needs_features(narrow_train):
     with pytest.raises(InputError, match="no feature columns"):
         FeatureEncoder.fit(narrow_train, [])
+
+
+def test_text_is_refused_as_a_number(narrow_train):
+    with pytest.raises(InputError, match="text columns.*: region"):
+        FeatureEncoder.fit(narrow_train.withColumnRenamed("cat1", "region"), ["region"])
+
+
+def test_one_hot_vectors_are_sparse(spark):
+    rows = spark.range(42).selectExpr("id", "string(id) cat1", "string(null) cat2", "0.5D cont1")
+    encoder = FeatureEncoder.fit(rows.where("id BETWEEN 10 AND 40"), ["cat1", "cat2", "cont1"])
+    vectors = dict(replace(encoder, one_hot=True).encode(rows, ["id"]).collect())
+    assert all(isinstance(vector, SparseVector) for vector in vectors.values())
+    assert vectors[12] == SparseVector(32, {2: 1, 31: 0.5})
+    assert vectors[41] == SparseVector(32, {31: 0.5})

@@ -1,11 +1,13 @@
 """Learners, cross-validation and saved models, against plain MLlib and exact answers."""
 
+import json
 from dataclasses import replace
 from itertools import count
 from threading import get_ident
 from time import sleep
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
@@ -13,13 +15,15 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from lossloom.errors import InputError, TooManyCategories
+from lossloom.learning import data as layout
 from lossloom.learning.base import fit_on_all, prepare
 from lossloom.learning.data import DataSettings, ModelData
+from lossloom.learning.export import export_model
 from lossloom.learning.network import BucketNetwork
 from lossloom.learning.storage import load_model, save_model
-from lossloom.learning.subforests import subforest_predictions
 from lossloom.learning.trees import BoostedTrees, Forest
-from lossloom.learning.tuning import CrossValidation, cross_validate
+from lossloom.learning.tuning import CrossValidation, ScoreLedger, cross_validate
+from lossloom.operators import indexing
 from lossloom.operators.roles import labelled
 from lossloom.operators.sampling import with_fold, with_part
 from lossloom.plans import search
@@ -45,45 +49,78 @@ def test_one_boosted_stump_predicts_the_means_of_the_best_grouping(narrow_train)
     assert list(scored.prediction) == approx(list(means))
 
 
-def test_shared_boosting_fits_score_as_mllib_cross_validation_does(data):
+@pytest.mark.parametrize("metric", ["RMSE", "MAE"])
+def test_shared_boosting_fits_score_as_mllib_cross_validation_does(data, metric):
     grid, trees = BoostedTrees.grid(rounds=[1, 3], depth=[1, 2]), GBTRegressor(labelCol="loss")
     expected = CrossValidator(
         estimator=trees,
         estimatorParamMaps=[{trees.maxIter: it.rounds, trees.maxDepth: it.depth} for it in grid],
-        evaluator=RegressionEvaluator(labelCol="loss"),
+        evaluator=RegressionEvaluator(labelCol="loss", metricName=metric.lower()),
         numFolds=SETTINGS.folds,
         foldCol="fold",
         parallelism=len(grid),
     ).fit(data.training)
-    found = cross_validate(grid, data)
+    found = cross_validate(grid, data, metric=metric)
     assert [found.mean(learner) for learner in grid] == approx(expected.avgMetrics)
 
 
-def test_a_forest_cut_short_predicts_as_a_shallower_fit(data):
-    def fit(depth: int):
-        forest = RandomForestRegressor(labelCol="loss", numTrees=3, featureSubsetStrategy="all")
-        return forest.setMaxDepth(depth).fit(data.training)
-
-    depths = (0, 1, 3, 6)
-    scored = subforest_predictions(fit(6), data.validation, [(3, depth) for depth in depths])
-    for at, depth in enumerate(depths):
-        rows = fit(depth).transform(scored).collect()
-        assert [row.predictions[at] for row in rows] == approx([row.prediction for row in rows])
+def test_every_forest_setting_scores_as_when_mllib_fits_it_alone(data):
+    grid, split = Forest.grid(trees=[2, 5], depth=[2, 6]), data.holding_out(0)
+    found, evaluator = cross_validate(grid, data), RegressionEvaluator(labelCol="loss")
+    for it in grid:
+        alone = RandomForestRegressor(
+            labelCol="loss",
+            numTrees=it.trees,
+            maxDepth=it.depth,
+            featureSubsetStrategy="onethird",
+            seed=it.seed,
+        ).fit(split.training)
+        assert found.scores[it][0] == approx(evaluator.evaluate(alone.transform(split.validation)))
+
+
+def test_the_forest_is_the_same_whatever_the_cores_heap_and_input_splits(
+    spark, spark_setting, narrow_train, narrow_test, monkeypatch
+):
+    def predictions(cores: int, fits: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        monkeypatch.setattr(layout, "max_fits", lambda _: fits)
+        spark_setting("spark.sql.shuffle.partitions", str(cores))
+        run = train_and_score([FOREST], narrow_train.repartition(cores), narrow_test, SETTINGS)
+        return [(0, run.report.search.mean(FOREST)), *run.predictions["id", "prediction"].collect()]
+
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_TASK", 20)
+    assert_rows(predictions(cores=1, fits=1), predictions(cores=13, fits=11))
+
+
+def test_copies_of_one_claim_are_spread_and_all_kept(narrow_train, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 250)
+    copies = F.explode(F.array_repeat("id", F.expr("if(id = 0, 333, 1)")))
+    claims = labelled(narrow_train.fillna(1.0, ["loss"])).withColumn("id", copies)
+    dealt = prepare([FOREST], claims, settings=replace(SETTINGS, training_share=1.0)).training
+    assert_rows(dealt.select("id", "loss"), claims.select("id", "loss").collect())
+    sizes = [rows for _, rows in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == approx([claims.count() / 4] * 4, rel=0.15)
+
+
+def test_a_ledger_refuses_another_layout_and_keeps_metrics_apart(data, tmp_path, monkeypatch):
+    ledger = ScoreLedger(str(tmp_path), data)
+    ledger.record("RMSE", 0, {"learner": 2.0})
+    assert (ledger.read("RMSE"), ledger.read("MAE")) == ({("learner", 0): 2.0}, {})
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_TASK", 20)
+    with pytest.raises(InputError, match="other training rows"):
+        ScoreLedger(str(tmp_path), data)
 
 
-def test_the_leading_trees_of_a_forest_are_averaged(data):
-    forest = FOREST.fit(data).fitted
-    scored = subforest_predictions(forest, data.validation.limit(20), [(1, 3), (2, 3), (3, 3)])
-    for row in scored.collect():
-        a, b, c = (tree.predict(row.features) for tree in forest.trees)
-        assert row.predictions == approx([a, (a + b) / 2, (a + b + c) / 3])
+def test_learners_are_compared_only_by_a_metric_that_all_have(narrow_train):
+    with pytest.raises(InputError, match="by RMSE, MAE, not by weighted F1"):
+        train_and_score([NETWORK, FOREST], narrow_train, metric="weighted F1")
 
 
 def test_the_network_is_scored_by_weighted_f1_on_true_buckets(data):
     scored = NETWORK.fit(data).predict(data.validation)
     classes = scored.selectExpr("double(bucket) AS label", "double(predicted_bucket) AS prediction")
     expected = MulticlassClassificationEvaluator(metricName="f1").evaluate(classes)
-    assert BucketNetwork.score_family([NETWORK], data) == approx([expected])
+    assert BucketNetwork.score_family([NETWORK], data, "weighted F1") == approx([expected])
     assert expected > 0.7
 
 
@@ -123,10 +160,50 @@ def test_models_survive_saving(spark, data, narrow_test, tmp_path, learner):
         save_model(spark, model, path)
     loaded, reordered = load_model(spark, path), narrow_test.select(narrow_test.columns[::-1])
     assert_rows(loaded.score(reordered), model.score(narrow_test).collect())
+    assert loaded.fingerprint() == model.fingerprint()
     with pytest.raises(InputError, match="lack these columns: cat2, cont1"):
         loaded.score(narrow_test.drop("cat2", "cont1"))
 
 
+def assert_exports(spark, model, claims, folder):
+    export_model(spark, model, str(folder))
+    stages = (json.loads(it.read_text()) for it in folder.glob("stages/*/metadata/part-*"))
+    assert all(stage["class"].startswith("org.apache.spark.ml.") for stage in stages)
+    scored = PipelineModel.load(str(folder)).transform(claims)
+    assert scored.columns == [*claims.columns, "prediction"]
+    expected = model.score(claims).select("id", "prediction").collect()
+    assert_rows(scored.select("id", "prediction"), expected)
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [FOREST, replace(BOOSTING, objective="absolute"), replace(NETWORK, layers=(None, 8, 5))],
+)
+def test_plain_spark_scores_with_an_exported_model(spark, data, narrow_test, tmp_path, learner):
+    model = learner.fit(data)
+    assert_exports(spark, model, narrow_test, tmp_path / "model")
+    with pytest.raises(FileExistsError):
+        export_model(spark, model, f"{tmp_path}/model")
+
+
+def test_one_hot_and_joined_columns_are_exported(
+    spark, narrow_train, narrow_test, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(indexing, "INLINE_VALUES", 2)
+    claims = prepare([FOREST], narrow_train).claims
+    one_hot = ModelData.of(replace(claims, encoder=replace(claims.encoder, one_hot=True)))
+    assert_exports(spark, FOREST.fit(one_hot), narrow_test, tmp_path / "model")
+
+
+def test_an_empty_bucket_can_be_likeliest_but_gives_no_amount(spark, data, narrow_test, tmp_path):
+    model = NETWORK.fit(data)
+    emptied = replace(model, amounts=[None, *model.amounts[1:]])
+    before, after = (frame_of(it.score(narrow_test)) for it in (model, emptied))
+    assert after.predicted_bucket.equals(before.predicted_bucket)
+    assert set(after.predicted_bucket) == {0, 1, 2} and set(after.decoded_bucket) == {1, 2}
+    assert_exports(spark, emptied, narrow_test, tmp_path / "model")
+
+
 def test_too_many_categories_are_refused_by_name(spark):
     claims = spark.range(200).selectExpr("id", "'A' cat1", "string(id % 40) cat2", "id % 40 loss")
     with pytest.raises(TooManyCategories, match=r"32 bins in cat2 \(40\)"):
@@ -149,8 +226,17 @@ def test_claims_without_any_loss_are_refused(narrow_train):
         fit_on_all(FOREST, narrow_train.withColumn("loss", F.lit(float("nan"))))
 
 
-@pytest.mark.parametrize("learner", [FOREST, BOOSTING, NETWORK])
-@pytest.mark.parametrize("feature", ["cat3", "cont1"])
+@pytest.mark.parametrize("learner", [FOREST, BOOSTING])
+def test_trees_refuse_fewer_rows_than_categories(data, learner):
+    for rows in (0, 10):
+        with pytest.raises(InputError, match="fewer training rows"):
+            learner.fit(replace(data, training=data.training.limit(rows)))
+
+
+@pytest.mark.parametrize(
+    ("learner", "feature"),
+    [(FOREST, "cont1"), (BOOSTING, "cont1"), (NETWORK, "cont1"), (NETWORK, "cat3")],
+)
 def test_one_claim_per_fold_is_enough(data, narrow_test, learner, feature):
     few = data.claims.part("training").dropDuplicates(["fold"]).select("id", feature, "loss")
     run = train_and_score([learner], few, narrow_test, SETTINGS)
@@ -179,19 +265,19 @@ def test_a_stopped_search_repeats_no_finished_fit(spark, narrow_train, tmp_path,
         run(narrow_train)
     resumed = run(narrow_train)
     assert run(narrow_train) == resumed and len(resumed) == 12
-    # Three folds, the stopped one again, and one refit.
-    assert next(fits) == 5
+    # Four settings in three folds, the stopped fit again, and one refit.
+    assert next(fits) == 14
     best = next(row for row in resumed if row.is_best)
     assert load_model(spark, f"{tmp_path}/model").fitted.getNumTrees == best.trees
     with pytest.raises(InputError, match="other training rows"):
         run(narrow_train.where("cat1 != 'C'"))
 
 
-def test_fits_that_fill_the_cluster_run_one_after_another(spark, data):
+def test_fits_that_fill_the_cluster_run_one_after_another(data, monkeypatch):
     def thread_of(_: int) -> int:
         sleep(0.05)
         return get_ident()
 
-    large = data.training.repartition(2 * spark.sparkContext.defaultParallelism)
     assert len(set(data.map_fits(thread_of, range(4)))) > 1
-    assert len(set(replace(data, training=large).map_fits(thread_of, range(4)))) == 1
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 1)
+    assert len(set(data.map_fits(thread_of, range(4)))) == 1

@@ -1,8 +1,5 @@
 """The model queries with their default settings: whole results and held-out accuracy."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,35 +8,16 @@ from pytest import approx
 from lossloom.operators.roles import encoded_name
 from lossloom.queries import sql_fragments as sql
 from lossloom.queries.buckets import BUCKET_DECODE_TABLE_SQL
-from lossloom.queries.catalog import all_queries
 from lossloom.schema import CONTINUOUS, KEPT_CATEGORICAL, WIDE_CATEGORICAL
-from tests.compare import assert_rows, frame_of, labelled_frame, read_frame, sql_frame, weighted_f1
+from tests.compare import assert_rows, labelled_frame, read_frame, sql_frame, weighted_f1
+from tests.model_results import error_ratio, latest_report, result_of
 
 KEPT = [*KEPT_CATEGORICAL, *CONTINUOUS]
 
 
-def result_of(*names: str) -> pytest.MarkDecorator:
-    return pytest.mark.parametrize("result", names, indirect=True)
-
-
 @pytest.fixture(scope="module")
-def wait_for(request, spark, odd_tables) -> Iterator[Callable[[str], pd.DataFrame]]:
-    """Start the queries of all selected tests at once, since a small fit keeps one core busy."""
-    selected = (it.callspec.params for it in request.session.items if it.module is request.module)
-    names, queries = dict.fromkeys(params["result"] for params in selected), all_queries()
-
-    def run(name: str) -> pd.DataFrame:
-        return frame_of(queries[name](spark, odd_tables))
-
-    pool = ThreadPoolExecutor(8)
-    started = {name: pool.submit(run, name) for name in names}
-    yield lambda name: started[name].result()
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture
-def result(request, wait_for) -> pd.DataFrame:
-    return wait_for(request.param)
+def tables(odd_tables) -> str:
+    return odd_tables
 
 
 @pytest.fixture(scope="module")
@@ -58,10 +36,18 @@ def assert_has_every_row(rows: pd.DataFrame, labelled: pd.DataFrame, together: s
 
 
 def assert_beats_the_mean(rows: pd.DataFrame, prediction: str = "prediction"):
+    assert error_ratio(rows, prediction) < 0.6
+
+
+def validation_errors(rows: pd.DataFrame, *names: str) -> dict[str, float]:
     held_out = rows[rows.part == "validation"]
-    baseline = (held_out.loss - rows.loss[rows.part == "training"].mean()).abs().mean()
-    assert np.isfinite(rows[prediction]).all()
-    assert (held_out.loss - held_out[prediction]).abs().mean() < 0.6 * baseline
+    return {name: (held_out[f"{name}_prediction"] - held_out.loss).abs().mean() for name in names}
+
+
+def assert_reports_folds(report: dict, metric: str, rows: pd.DataFrame, column: str):
+    scores = rows.groupby("fold")[column].first()
+    expected = scores.to_dict() | {"mean": scores.mean()}
+    assert {row["fold"]: row[metric] for row in report["rows"]} == approx(expected)
 
 
 @result_of("forest_loss_job", "boosted_loss_job", "saved_model_scoring_job")
@@ -128,20 +114,22 @@ def test_predicted_buckets_decode_to_their_mean_loss(result, open_ids, odd_table
 
 
 @result_of("network_cross_validation")
-def test_fold_f1_is_that_of_the_returned_rows(result, labelled):
+def test_fold_f1_is_that_of_the_returned_rows(spark, result, labelled):
     assert_has_every_row(result, labelled, "fold")
     assert set(result.fold) == set(range(10))
     for _, fold in result.groupby("fold"):
         assert list(set(fold.fold_f1)) == approx([weighted_f1(fold.bucket, fold.predicted_bucket)])
+    assert_reports_folds(latest_report(spark, "network-folds"), "weighted F1", result, "fold_f1")
 
 
 @result_of("boosted_out_of_fold")
-def test_fold_rmse_is_that_of_the_returned_rows(result, labelled):
+def test_fold_rmse_is_that_of_the_returned_rows(spark, result, labelled):
     assert_has_every_row(result, labelled, "fold")
     errors = result.prediction - result.loss
     fold_mse = (errors**2).groupby(result.fold).transform("mean")
     assert list(result.fold_rmse**2) == approx(list(fold_mse))
     assert errors.abs().mean() < 0.6 * (result.loss - result.loss.mean()).abs().mean()
+    assert_reports_folds(latest_report(spark, "boosted-folds"), "RMSE", result, "fold_rmse")
 
 
 @result_of("forest_grid_search")
@@ -157,18 +145,18 @@ def test_the_forest_search_lists_every_fold_of_every_setting(result):
 @result_of("boosted_grid_search")
 def test_the_boosted_search_picks_the_lowest_rmse(result, labelled):
     settings = result.groupby(["rounds", "depth"])
-    assert list(settings.size()) == [3] * 9
+    assert list(settings.size()) == [10] * 9
     assert list(result.mean_rmse) == approx(list(settings.rmse.transform("mean")))
-    assert list(result.mean_rmse[result.is_best]) == [result.mean_rmse.min()] * 3
+    assert list(result.mean_rmse[result.is_best]) == [result.mean_rmse.min()] * 10
     assert result.mean_rmse.min() < 0.8 * labelled.loss.std()
 
 
 @result_of("network_layer_search")
 def test_the_network_search_picks_the_highest_f1(result):
     settings = result.groupby(["layers", "block_size", "iterations"])
-    assert list(settings.size()) == [3] * 8
+    assert list(settings.size()) == [10] * 8
     assert list(result.mean_f1) == approx(list(settings.weighted_f1.transform("mean")))
-    assert list(result.mean_f1[result.is_best]) == [result.mean_f1.max()] * 3
+    assert list(result.mean_f1[result.is_best]) == [result.mean_f1.max()] * 10
 
 
 @result_of("forest_feature_importance", "boosted_feature_importance")
@@ -182,19 +170,27 @@ def test_importances_find_the_signal(result):
 
 
 @result_of("learner_comparison")
-def test_learners_are_compared_on_the_same_rows(result, labelled):
+def test_learners_are_compared_on_the_same_rows(spark, result, labelled):
     assert_has_every_row(result, labelled)
     assert_beats_the_mean(result, "forest_prediction")
     assert_beats_the_mean(result, "boosted_prediction")
     assert result.network_prediction.notna().all() and result.network_prediction.nunique() <= 100
+    report = latest_report(spark, "learner-comparison")
+    errors = {row["name"]: row["mae"] for row in report["rows"] if row["part"] == "validation"}
+    assert errors == approx(validation_errors(result, "forest", "boosted", "network"))
+    assert len(report["rows"]) == 6 and report["title"].endswith(min(errors, key=errors.get))
 
 
 @result_of("one_hot_comparison")
-def test_both_encodings_learn(result, labelled):
+def test_both_encodings_learn(spark, result, labelled):
     assert_has_every_row(result, labelled)
     assert_beats_the_mean(result, "index_prediction")
     assert_beats_the_mean(result, "one_hot_prediction")
     assert not result.index_prediction.equals(result.one_hot_prediction)
+    indexed, one_hot = rows = latest_report(spark, "encoding-comparison")["rows"]
+    errors = {row["encoding"]: row["mae"] for row in rows}
+    assert errors == approx(validation_errors(result, "index", "one_hot"))
+    assert 125 == indexed["vector_width"] < one_hot["vector_width"]
 
 
 @result_of("mae_model_selection")
@@ -263,3 +259,20 @@ def test_streamed_scores_equal_batch_scores(result, odd_tables):
     messages = sql_frame(f"FROM {sql.MESSAGES} WHERE id IS NOT NULL", odd_tables)
     assert_rows(zip(result.message_id, result.id), zip(messages.message_id, messages.id))
     assert result.prediction.equals(result.batch_prediction) and result.prediction.nunique() > 1
+
+
+@result_of("csv_training_job")
+def test_training_from_lines_accounts_for_every_line(spark, result, open_ids, odd_tables):
+    expected = sql_frame(
+        f"""SELECT line_id, CASE WHEN verdict <> 'accepted' THEN 'rejected'
+            WHEN cells[132] IS NULL THEN 'unlabelled' ELSE 'labelled' END AS status
+        FROM {sql.JUDGED_LINES} WHERE verdict NOT IN ('header', 'blank')""",
+        odd_tables,
+    )
+    lines, counts = result[result.status != "test"], expected.status.value_counts()
+    assert_rows(zip(lines.line_id, lines.status), zip(expected.line_id, expected.status))
+    assert (result.status == "test").sum() == result.line_id.isna().sum() == len(open_ids)
+    assert (result.part.notna() == (result.status == "labelled")).all()
+    assert (result.prediction.isna() == (result.status == "rejected")).all()
+    report = latest_report(spark, "csv-training")
+    assert (report["unlabelled_rows"], report["rejected_lines"]) == (counts.unlabelled, counts.rejected)

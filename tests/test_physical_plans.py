@@ -6,6 +6,8 @@ import pytest
 
 from lossloom.learning.base import fit_on_all
 from lossloom.learning.trees import Forest
+from lossloom.operators.roles import labelled
+from lossloom.operators.scorecard import fit_scorecard
 from lossloom.queries import buckets, encoding, profiles, sampling
 from lossloom.schema import CATEGORICAL
 from tests.compare import plan_of
@@ -37,6 +39,11 @@ def test_scoring_neither_shuffles_nor_leaves_the_jvm(narrow_train, spark, odd_ta
     assert columns_read(plan) == ["cat1", "cat2", "cat3", "cont1", "cont2", "cont3", "id"]
 
 
+def test_a_scorecard_scores_in_one_projection(narrow_train, narrow_test):
+    card = fit_scorecard(labelled(narrow_train), ["cat1", "cat2", "cat3"])
+    assert not re.search("Exchange|Python|Join", plan_of(card.score(narrow_test)))
+
+
 def test_folds_read_two_columns_and_push_their_filter_down(spark, small_tables):
     plan = plan_of(sampling.kfold_assignment(spark, small_tables))
     assert columns_read(plan) == ["id", "loss"]

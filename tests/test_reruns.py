@@ -2,21 +2,27 @@
 
 from collections.abc import Callable
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lossloom.errors import InputError
 from lossloom.learning.base import fit_on_all
 from lossloom.learning.storage import save_model
 from lossloom.learning.trees import Forest
+from lossloom.operators import indexing
 from lossloom.operators.csv_lines import REJECTIONS
 from lossloom.plans.ingest import load_csv_lines
 from lossloom.plans.scoring import refresh_scores
+from lossloom.plans.upkeep import merge_settlements
 from lossloom.queries import encoding, inputs, streams, upkeep
 from lossloom.queries import sql_fragments as sql
 from lossloom.sources import stored_tables
+from lossloom.sources.csv_files import read_csv_lines
 from lossloom.streaming.claims import score_messages
+from lossloom.workspace import job_folder, shared_folder
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows
 from tests.statements import STATEMENTS
@@ -95,9 +101,11 @@ def test_a_resumed_job_loses_and_doubles_nothing(
         assert_matches_sql(set_aside, statement, odd_tables)
 
 
+@pytest.mark.parametrize("inline_values", [256, 5])
 def test_resumed_scoring_scores_each_message_once(
-    spark, odd_tables, narrow_train, tmp_path, in_two_deliveries
+    spark, odd_tables, narrow_train, tmp_path, in_two_deliveries, monkeypatch, inline_values
 ):
+    monkeypatch.setattr(indexing, "INLINE_VALUES", inline_values)
     model, folder = fit_on_all(Forest(2, 3), narrow_train), f"{tmp_path}/job"
     save_model(spark, model, f"{folder}/model")
     scores = in_two_deliveries(
@@ -118,6 +126,40 @@ def test_loading_a_delivery_again_adds_only_its_new_lines(spark, odd_tables, tmp
     assert_matches_sql(rejected, _REJECTED, odd_tables)
 
 
+def write_delivery(path: Path, ids: list) -> str:
+    lines = (made_up.csv_line({"id": it, "cat1": hash((it, 1))}) for it in ids)
+    path.write_text("\n".join(["header", *lines]))
+    return str(path)
+
+
+def test_a_new_file_under_an_old_name_is_loaded_with_new_line_ids(spark, tmp_path):
+    for ids in (["x"], [1, 2, "y"], [3, 4], [3, 4]):
+        lines = read_csv_lines(spark, write_delivery(tmp_path / "daily.csv", ids))
+        claims = load_csv_lines(lines, f"{tmp_path}/job")
+    rejected = spark.read.parquet(f"{tmp_path}/job/rejected")
+    assert_rows(claims.select("id"), zip([1, 2, 3, 4]))
+    line_ids = [row.line_id for row in claims.collect() + rejected.collect()]
+    assert len(set(line_ids)) == len(line_ids) == 6
+
+
+def test_a_load_keeps_no_copy_of_its_input(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    with job_folder(spark):
+        load_csv_lines(read_csv_lines(spark, write_delivery(path, range(5000))), f"{tmp_path}/job")
+        kept = sum(it.stat().st_size for it in Path(shared_folder(spark)).rglob("part-*"))
+    assert kept < path.stat().st_size / 100
+    assert sorted(it.name for it in (tmp_path / "job").iterdir()) == ["claims", "rejected"]
+
+
+def test_a_settlement_waits_for_its_claim(spark, odd_tables, narrow_train, narrow_test, tmp_path):
+    settlements = inputs.settlements(spark, odd_tables)
+    merge_settlements(narrow_train, narrow_test.limit(0), settlements, f"{tmp_path}/late")
+    late = merge_settlements(narrow_train, narrow_test, settlements.limit(0), f"{tmp_path}/late")
+    at_once = merge_settlements(narrow_train, narrow_test, settlements, f"{tmp_path}/at-once")
+    assert not late.where("action = 'inserted'").isEmpty()
+    assert_rows(late.drop("settled_at"), at_once.drop("settled_at").collect())
+
+
 def test_the_same_feed_extends_an_index_once(spark, odd_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(encoding, "new_folder", lambda *_: str(tmp_path))
     encoding.category_index_extend(spark, odd_tables)
@@ -133,3 +175,13 @@ def test_only_changed_claims_are_scored_again(spark, narrow_train, narrow_test,
     assert_rows(refreshed.select("id", "prediction"), model.score(corrected).collect())
     assert spark.read.parquet(f"{path}/commit=1").count() == narrow_test.where("cat1 > 'A'").count()
     assert_rows(refresh_scores(model, corrected, path), refreshed.collect())
+
+
+def test_another_model_replaces_all_scores_or_none(narrow_train, narrow_test, tmp_path):
+    dearer = narrow_train.withColumn("loss", F.col("loss") * 10)
+    old, new = (fit_on_all(Forest(2, 3), claims) for claims in (narrow_train, dearer))
+    refresh_scores(old, narrow_test, str(tmp_path))
+    with pytest.raises(InputError, match="another model's scores"):
+        refresh_scores(new, narrow_test.where("cat1 = 'A'"), str(tmp_path))
+    refreshed = refresh_scores(new, narrow_test, str(tmp_path)).where("status = 'retrained'")
+    assert_rows(refreshed.select("id", "prediction"), new.score(narrow_test).collect())

@@ -1,5 +1,6 @@
 """CSV files, score files, stored tables and the shared folder."""
 
+from math import inf, nan
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from lossloom.errors import InputError
 from lossloom.operators.small_tables import small_table
-from lossloom.plans.ingest import profile_csv_lines
-from lossloom.sources.claims import read_claims
+from lossloom.plans.ingest import profile_csv_lines, validate_inputs
+from lossloom.sources import files
+from lossloom.sources.claims import read_claims, read_with_rejects
 from lossloom.sources.csv_files import read_csv_lines, read_header
 from lossloom.sources.score_files import read_scores, write_scores
 from lossloom.sources.stored_tables import AppendTable, KeyedTable
-from lossloom.workspace import new_folder, shared_folder
+from lossloom.workspace import Scratch, checkpointed, job_folder, new_folder, shared_folder, staged
 from tests.compare import assert_rows
 
 
@@ -46,12 +48,48 @@ def test_lines_are_numbered_across_splits(spark, spark_setting, tmp_path):
 
 def test_csv_types_do_not_depend_on_what_a_file_holds(spark, tmp_path):
     path = tmp_path / "claims.csv"
-    path.write_text('id,cat1,cat2,cont1,cont2,loss\n1,007,"a,""b""",n/a,,5\n2,7, x,0.5,,6\n')
+    path.write_text('id,cat1,cat2,cont1,cont2,loss\n1,007,"a,""b""",,,5\n2,7, x,0.5,,6\n')
     claims = read_claims(spark, str(path))
     assert [kind for _, kind in claims.dtypes] == ["bigint", *["string"] * 2, *["double"] * 3]
     assert_rows(claims, [(1, "007", 'a,"b"', None, None, 5), (2, "7", " x", 0.5, None, 6)])
 
 
+def test_bad_lines_are_set_aside_and_a_text_column_is_inferred(spark, tmp_path):
+    # The broken lines are made up for this test.
+    bad = {'3,"1,234.5",n,7': "bad_number", "4,0.5": "bad_cell_count", '5,"0': "bad_quoting"}
+    bad |= {"x,0.5,n,7": "bad_id", "6,n/a,n,7": "bad_number"}
+    sound = ["1,NaN,north,5", "-2,1e2,12,", "7,,south,1"]
+    (tmp_path / "a.csv").write_text("\n".join(["id,cont1,region,loss", *bad, *sound]))
+    (tmp_path / "b.csv").write_text('"id","cont1","region","loss"\r\n8,1,w,2\r\n', "utf-8-sig")
+    (tmp_path / "c.csv").write_text("id,loss,region,cont1\n9,1,w,2\n")
+    claims, rejected = read_with_rejects(spark, str(tmp_path))
+    assert_rows(
+        claims, [(1, nan, "north", 5), (-2, 100, "12", None), (7, None, "south", 1), (8, 1, "w", 2)]
+    )
+    foreign = dict.fromkeys(["id,loss,region,cont1", "9,1,w,2"], "other_header")
+    assert_rows(rejected.select("line_text", "reason"), (bad | foreign).items())
+    assert_rows(read_with_rejects(spark, str(tmp_path), strict=True)[0].select("id"), [(7,), (8,)])
+
+
+@pytest.mark.parametrize("form", ["csv", "parquet"])
+def test_partitioned_folders_and_patterns_load(spark, tmp_path, form):
+    rows = spark.range(4).selectExpr("id", "id / 2 loss", "lpad(id, 2, '0') cat1", "id % 2 day")
+    folders = ["day", "cat1"] if form == "parquet" else ["day"]
+    rows.write.save(f"{tmp_path}/t", form, partitionBy=folders, header=True)
+    expected = rows.drop("day").collect()
+    assert_rows(read_claims(spark, f"{tmp_path}/t"), expected)
+    assert_rows(read_claims(spark, f"{tmp_path}/t/day=1/*"), expected[1::2])
+    with pytest.raises(FileNotFoundError):
+        read_claims(spark, f"{tmp_path}/t/none*")
+
+
+def test_validation_quarantines_the_rows_without_a_loss(spark, tmp_path):
+    rows = [(1, 2.0), (2, None), (3, nan), (4, -inf)]
+    train = small_table(spark, rows, "id bigint, loss double").selectExpr("*", "'a' cat1", "0D cont1")
+    validate_inputs(train, train.drop("loss"), f"{tmp_path}/aside")
+    assert_rows(spark.read.parquet(f"{tmp_path}/aside").select("id", "loss"), rows[1:])
+
+
 def test_a_score_file_is_one_csv_with_unrounded_amounts(spark, tmp_path):
     rows, path = [(2**40, 0.1 + 0.2), (2, 1e-9)], tmp_path / "scores"
     write_scores(scores(spark, *rows).repartition(2), str(path))
@@ -60,9 +98,23 @@ def test_a_score_file_is_one_csv_with_unrounded_amounts(spark, tmp_path):
     assert sorted(read_scores(spark, str(path)).collect()) == sorted(rows)
 
 
-def test_very_many_scores_go_into_several_files(spark, tmp_path):
+@pytest.mark.parametrize("can_relink", [False, True])
+@pytest.mark.parametrize("rows", [0, 50_000])
+def test_scores_from_many_tasks_form_one_file(spark, tmp_path, monkeypatch, rows, can_relink):
+    def locate_raw(*arguments, locate=files._locate):
+        file_system, location = locate(*arguments)
+        return file_system.getRawFileSystem(), location
+
+    if can_relink:
+        monkeypatch.setattr(files, "_locate", locate_raw)
+    write_scores(spark.range(0, rows, 1, 7).selectExpr("id", "0.5D prediction"), f"{tmp_path}/s")
+    (file,) = (tmp_path / "s").glob("[!.]*")
+    assert file.read_text() == "".join(["id,loss\n", *(f"{it},0.5\n" for it in range(rows))])
+
+
+def test_scores_stay_in_parts_only_on_request(spark, tmp_path):
     rows, path = [(number, 1.0) for number in range(30)], tmp_path / "scores"
-    write_scores(scores(spark, *rows), str(path), rows_per_file=10)
+    write_scores(scores(spark, *rows).repartition(3), str(path), in_parts=True)
     assert len(list(path.glob("*.csv"))) == 3
     assert_rows(read_scores(spark, str(path)), rows)
 
@@ -109,6 +161,18 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert Path(new_folder(spark, "any")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_job_removes_its_own_copies_and_no_others(spark):
+    shared, kept = Path(shared_folder(spark)), staged(spark.range(3), "kept")
+    with pytest.raises(OSError, match="stopped"), job_folder(spark):
+        with Scratch(spark, "inner") as scratch:
+            copies = scratch.staged(kept), staged(kept, "copy"), checkpointed(kept)
+        (folder,) = shared.glob("job-*")
+        assert not list(folder.rglob("inner-*")) and list(folder.rglob("rdd-*"))
+        assert copies[1].count() == copies[2].count() == 3
+        raise OSError("stopped")
+    assert not folder.exists() and checkpointed(kept).count() == 3
+
+
 def test_a_cluster_never_gets_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
