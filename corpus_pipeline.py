@@ -18,11 +18,11 @@ from lossloom.llm.jaccard_join import drop_near_duplicates
 from lossloom.llm.line_dedup import drop_common_lines
 from lossloom.llm.queries import piece_model_path, training_labels
 from lossloom.llm.tokenization import encode
-from lossloom.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic
+from lossloom.llm.toxicity import drop_toxic
 from lossloom.session import open_session
 from lossloom.sources.files import refuse_existing
 from lossloom.sources.tables import read_table, write_table
-from lossloom.workspace import Scratch, staged
+from lossloom.workspace import Scratch, job_folder, staged
 
 
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
@@ -43,10 +43,7 @@ def _rewritten(rows: DataFrame, text: Column) -> DataFrame:
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's threshold. Null texts count as empty."""
-    labels = training_labels(spark, sf_dir)
-    scored = fit_toxicity(docs, labels).score(_shielded(docs, "doc_id", "text", "lang"))
-    judged = flag_toxic(scored, calibrate_thresholds(scored, labels))
-    return judged.where(~F.col("flagged")).select("original.*")
+    return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -98,7 +95,8 @@ def main() -> None:
     options = parser.parse_args()
     spark = open_session("corpus pipeline")
     refuse_existing(spark, options.output)
-    write_table(run(spark, options.tables), options.output)
+    with job_folder(spark):
+        write_table(run(spark, options.tables), options.output)
 
 
 if __name__ == "__main__":

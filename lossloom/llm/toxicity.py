@@ -197,3 +197,21 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame, *, language: str = "lan
     threshold = F.coalesce(F.col(name)["threshold"], F.lit(DEFAULT_THRESHOLD))
     decided = joined.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
     return decided.drop(name)
+
+
+def drop_toxic(
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text: str = "text",
+    language: str = "lang",
+) -> DataFrame:
+    """Fit on the labelled documents, calibrate on all of them, and keep the rows not flagged."""
+    model = fit_toxicity(documents, labels, id_column=id_column, text=text)
+    ids = measured(labels.select(named(id_column)).distinct())
+    labelled = model.score(documents.join(ids, id_column, "left_semi"), text=text)
+    thresholds = calibrate_thresholds(labelled, labels, id_column=id_column, language=language)
+
+    rows = documents.select(named(text), named(language), F.struct("*")).toDF("text", "lang", "row")
+    return flag_toxic(model.score(rows), thresholds).where("NOT flagged").select("row.*")
