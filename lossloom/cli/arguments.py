@@ -13,8 +13,7 @@ from lossloom.sources.tables import write_table
 ROWS_SHOWN = 400
 
 _PATH_HELP = {
-    "train": "claims with their loss: a file, folder or pattern of header CSV or Parquet, or a table "
-    "that a job keeps",
+    "train": "claims with their loss: a file, folder or pattern of CSV or Parquet, or a kept table",
     "test": "claims to be scored, in the same formats",
     "csv": "a header CSV file, or a folder or pattern of them",
     "lines": "Parquet of raw CSV lines: line_id, file_name, line_no, line_text",
@@ -68,7 +67,7 @@ def add_table_command(
         write_table(run(spark, args), args.output, args.overwrite)
 
     parser = add_command(commands, name, deliver, *paths)
-    add_outputs(parser, output="the whole result as Parquet instead of printing its start", **outputs)
+    add_outputs(parser, output="the whole result as Parquet, instead of printing", **outputs)
     return parser
 
 

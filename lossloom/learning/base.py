@@ -54,7 +54,8 @@ class LossModel(ABC):
 
     def fingerprint(self) -> str:
         """A digest of all that predictions depend on. Saving and loading does not change it."""
-        return hashlib.sha256(repr((self.encoder.identity(), self.parameters())).encode()).hexdigest()
+        learnt = self.encoder.identity(), self.parameters()
+        return hashlib.sha256(repr(learnt).encode()).hexdigest()
 
 
 class Learner(ABC):

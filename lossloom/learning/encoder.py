@@ -47,7 +47,8 @@ class FeatureEncoder:
             raise InputError("There are no feature columns")
         categorical = categorical_columns(columns)
         continuous = [name for name in columns if name not in categorical]
-        if text := [name for name, kind in claims.dtypes if name in continuous and kind == "string"]:
+        text = [name for name, kind in claims.dtypes if name in continuous and kind == "string"]
+        if text:
             raise InputError(f"Drop these text columns, or name them cat...: {', '.join(text)}")
         codes = claims.selectExpr(*map(quoted, categorical))
         if others is not None:
@@ -96,8 +97,9 @@ class FeatureEncoder:
         """Plain MLlib stages that add ``features`` as ``encode`` does, and all columns they add."""
         vocabularies = self.index.vocabularies
         wide = [name for name, vocabulary in vocabularies.items() if vocabulary.values is None]
-        indexes = ", ".join(["*", *(self.index.lookup_sql(it) for it in vocabularies if it not in wide)])
-        statement = f"SELECT *, {', '.join(self._named_inputs())} FROM (SELECT {indexes} FROM __THIS__)"
+        lookups = (self.index.lookup_sql(name) for name in vocabularies if name not in wide)
+        indexed = f"SELECT {', '.join(['*', *lookups])} FROM __THIS__"
+        statement = f"SELECT *, {', '.join(self._named_inputs())} FROM ({indexed})"
         assembly = self._assembly(spark)
         added = {*map(index_column, vocabularies), *self._inputs(), *assembly[-1].getInputCols()}
         stages = [*self._indexers(wide), SQLTransformer(statement=statement), *assembly]
@@ -108,22 +110,24 @@ class FeatureEncoder:
             return []
         table = self.index.wide_table
         if table.agg(total(F.octet_length("category") + 16)).first()[0] > EXPORTED_VALUE_BYTES:
-            raise InputError(f"These columns have too many values for a plain model: {', '.join(wide)}")
-        values = table.orderBy("category_index").collect()
+            raise InputError(f"Too many values for a plain model in {', '.join(wide)}")
+        labels = {name: [] for name in wide}
+        for row in table.where(F.col("feature").isin(wide)).orderBy("category_index").collect():
+            labels[row.feature].append(row.category)
         return [
-            StringIndexerModel.from_labels(
-                [row.category for row in values if row.feature == name], name, index_column(name), "keep"
-            )
+            StringIndexerModel.from_labels(labels[name], name, index_column(name), "keep")
             for name in wide
         ]
 
     def _inputs(self) -> dict[str, str]:
         """For each column, a name for its value as a number and the SQL for that."""
-        values = (
-            quoted(index_column(name)) if name in self.index.vocabularies else finite_sql(name, self.fills[name])
-            for name in self.columns
-        )
-        return {f"input_{place}": f"double({value})" for place, value in enumerate(values)}
+
+        def value(name: str) -> str:
+            if name in self.index.vocabularies:
+                return f"double({quoted(index_column(name))})"
+            return finite_sql(name, self.fills[name])
+
+        return {f"input_{place}": value(name) for place, name in enumerate(self.columns)}
 
     def _named_inputs(self) -> list[str]:
         return [f"{value} AS {name}" for name, value in self._inputs().items()]
@@ -138,7 +142,9 @@ class FeatureEncoder:
         if not slots:
             return [assembler]
         # The index of null and unseen values is the last, and that one gets no element.
-        encoder = OneHotEncoder(inputCols=list(slots), outputCols=list(slots.values()), dropLast=True)
+        encoder = OneHotEncoder(
+            inputCols=list(slots), outputCols=list(slots.values()), dropLast=True
+        )
         last_indexes = [[float(sizes[name]) for name in slots]]
         schema = ", ".join(f"{name} double" for name in slots)
         return [encoder.fit(small_table(spark, last_indexes, schema)), assembler]
@@ -153,12 +159,15 @@ class FeatureEncoder:
             elif self.one_hot:
                 elements += [("binary", {"name": f"{name}={at}"}) for at in range(vocabulary.size)]
             else:
-                elements.append(("nominal", {"name": name, "num_vals": max(vocabulary.categories, 1)}))
+                elements.append(
+                    ("nominal", {"name": name, "num_vals": max(vocabulary.categories, 1)})
+                )
         return elements
 
     def identity(self) -> object:
         """Plain values that are equal exactly for encoders that encode alike."""
-        table, checksum = self.index.wide_table, "bit_xor(xxhash64(feature, category, category_index))"
+        table = self.index.wide_table
+        checksum = "bit_xor(xxhash64(feature, category, category_index))"
         joined = None if table is None else table.selectExpr(checksum).first()[0]
         return self._inputs(), self.one_hot, dict(self.index.vocabularies), joined
 

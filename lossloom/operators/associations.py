@@ -6,7 +6,7 @@ one matrix product per block of rows, instead of thousands of value pairs per ro
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +83,7 @@ def _wide_tables(rows: DataFrame, wide: str, others: Sequence[str]) -> _Tables:
 
 
 def _cramers_v(terms: float, rows: int, first: int, second: int) -> float | None:
-    """With the bias correction of Bergsma (2013), for columns of ``first`` and ``second`` values."""
+    """With the bias correction of Bergsma (2013), given both columns' numbers of values."""
     if min(first, second) < 2 or rows in (first, second):
         return None
     excess = max(0.0, terms - 1 - (first - 1) * (second - 1) / (rows - 1))
@@ -117,4 +117,4 @@ def associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "feature_a string, feature_b string, values_a bigint, values_b bigint, "
         "combinations bigint, cramers_v double"
     )
-    return small_table(rows.sparkSession, (described(*it) for it in combinations(columns, 2)), schema)
+    return small_table(rows.sparkSession, starmap(described, combinations(columns, 2)), schema)

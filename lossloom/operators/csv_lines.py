@@ -79,10 +79,11 @@ def judge_lines(lines: DataFrame, form: LineFormat = DECLARED) -> DataFrame:
         chosen = ", ".join(f"get(cells, {position})" for position in form.positions(kind))
         return F.expr(f"cast(array({chosen}) AS array<string>)")
 
+    sound_numbers = F.forall(of_type("double"), lambda cell: (cell == "") | is_number(cell))
     verdict = (
         F.when(F.size("cells") != len(form.columns), "bad_cell_count")
         .when(~F.forall(of_type("bigint"), is_id), "bad_id")
-        .when(~F.forall(of_type("double"), lambda cell: (cell == "") | is_number(cell)), "bad_number")
+        .when(~sound_numbers, "bad_number")
         .otherwise("accepted")
     )
     return with_cells(lines).withColumn("verdict", F.coalesce("verdict", verdict))
@@ -115,8 +116,10 @@ def typed_lines(judged: DataFrame, keep: Sequence[str], form: LineFormat = DECLA
     """
     is_accepted = F.col("verdict") == "accepted"
     rejection = F.when(~is_accepted, F.struct("line_text", F.col("verdict").alias("reason")))
-    outcome = F.struct(F.when(is_accepted, F.col("cells")).alias("cells"), rejection.alias("rejection"))
-    # A filter on the verdict would be pushed below the parse, and repeat it for every cell it reads.
+    outcome = F.struct(
+        F.when(is_accepted, F.col("cells")).alias("cells"), rejection.alias("rejection")
+    )
+    # A filter on the verdict would be pushed below the parse, and repeat it for every cell.
     data_lines = F.inline(F.when(~F.col("verdict").isin("header", "blank"), F.array(outcome)))
     return judged.select(*keep, data_lines).selectExpr(*keep, *form.typed_cells(), "rejection")
 

@@ -111,7 +111,9 @@ class CategoryIndex:
         wide = [name for name in self.columns if self.vocabularies[name].values is None]
         for joined, name in enumerate(wide):
             rows = self._join_wide(staged(rows, "indexed") if joined else rows, name)
-        return rows.selectExpr(*own_columns, *(self.lookup_sql(name, strict) for name in self.columns))
+        return rows.selectExpr(
+            *own_columns, *(self.lookup_sql(name, strict) for name in self.columns)
+        )
 
     def lookup_sql(self, name: str, strict: bool = False) -> str:
         """SQL for ``idx_<name>``. A wide column must have been joined before."""

@@ -38,11 +38,12 @@ def load_csv_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Load sound lines into the typed table ``<folder>/claims`` and return that table.
 
     The others go to ``<folder>/rejected`` with their reason. A line is known by its file, its
-    number and a digest of its text. So loading a delivery again, whole or after a stop, adds nothing
-    twice, while a new file under an old name is loaded. ``line_id`` stays unique over all loads.
+    number and a digest of its text. So loading a delivery again, whole or after a stop, adds
+    nothing twice, while a new file under an old name is loaded. ``line_id`` stays unique over all
+    loads.
     """
     spark = lines.sparkSession
-    claims, rejected = AppendTable(spark, f"{folder}/claims"), AppendTable(spark, f"{folder}/rejected")
+    claims, rejected = (AppendTable(spark, f"{folder}/{name}") for name in ("claims", "rejected"))
     digest = {"line_digest": F.xxhash64("line_text")}
     loaded = [claims.read()] if claims.exists() else []
     loaded += [rejected.read().withColumns(digest)] if rejected.exists() else []
@@ -53,7 +54,9 @@ def load_csv_lines(lines: DataFrame, folder: str) -> DataFrame:
         written = scratch.new_path()
         typed.withColumn("sound", F.isnull("rejection")).write.parquet(written, partitionBy="sound")
         parsed = spark.read.schema(typed.schema.toDDL() + ", sound boolean").parquet(written)
-        rejected.commit(parsed.where("NOT sound").select("line_id", "file_name", "line_no", "rejection.*"))
+        rejected.commit(
+            parsed.where("NOT sound").select("line_id", "file_name", "line_no", "rejection.*")
+        )
         if exists(spark, f"{written}/sound=true"):
             claims.commit_folder(f"{written}/sound=true")
         else:

@@ -51,7 +51,8 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     root = _TABLE_ROOT.match(path)
     options = {"basePath": root[1]} if root else {}
     stored = spark.read.parquet(path, recursiveFileLookup=True).schema
-    folders = [name for name in spark.read.options(**options).parquet(path).columns if name not in stored.names]
+    found = spark.read.options(**options).parquet(path).columns
+    folders = [name for name in found if name not in stored.names]
     own = [name for name in folders if is_categorical(name) or name in CLAIM_COLUMNS]
     added = (StructType.fromDDL(f"{quoted(name)} {DECLARED.type_of(name)}")[0] for name in own)
     schema = StructType([*stored, *added])

@@ -43,7 +43,9 @@ class Delivery:
 
 def parse_lines(lines: DataFrame, form: LineFormat) -> Delivery:
     """Parse numbered lines once, and keep them as Parquet because jobs read their input often."""
-    judged = judge_lines(lines, form).withColumn("line", F.struct("line_id", "file_name", "line_no"))
+    judged = judge_lines(lines, form).withColumn(
+        "line", F.struct("line_id", "file_name", "line_no")
+    )
     if "is_foreign" in lines.columns:
         verdict = F.when(F.col("is_foreign"), "other_header").otherwise(F.col("verdict"))
         judged = judged.withColumn("verdict", verdict)
@@ -107,9 +109,13 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = pinned(_scan(spark, path).withColumn("read_order", F.monotonically_increasing_id()))
     keys, in_file = ["file_name", "split"], Window.partitionBy("file_name").orderBy("split")
-    first_line = F.min_by(F.when(F.col("split") == 0, _header_hash(F.col("line_text"))), "read_order")
+    first_line = F.min_by(
+        F.when(F.col("split") == 0, _header_hash(F.col("line_text"))), "read_order"
+    )
     splits = lines.groupBy(*keys).agg(
-        F.count("*").alias("size"), F.max("read_order").alias("last_read"), first_line.alias("header")
+        F.count("*").alias("size"),
+        F.max("read_order").alias("last_read"),
+        first_line.alias("header"),
     )
     placed = splits.withColumns(
         {"last_line_no": F.sum("size").over(in_file), "header": F.first("header").over(in_file)}

@@ -71,12 +71,13 @@ def concatenate(spark: SparkSession, head: bytes, folder: str, name: str) -> Non
     A file system that can, such as HDFS, relinks their blocks. Any other has them streamed.
     """
     file_system, target = _locate(spark, f"{folder}/{name}")
-    parts = [_locate(spark, f"{folder}/{part}")[1] for part in ["_head", *visible_names(spark, folder)]]
+    hadoop, names = spark._jvm.org.apache.hadoop, ["_head", *visible_names(spark, folder)]
+    parts = [_locate(spark, f"{folder}/{part}")[1] for part in names]
     with closing(file_system.create(parts[0], False)) as stream:
         stream.write(head)
     parts = [part for part in parts if file_system.getFileStatus(part).getLen()]
     if file_system.hasPathCapability(target, "fs.capability.paths.concat"):
-        sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+        sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
         sources[:] = parts
         file_system.create(target, False).close()
         file_system.concat(target, sources)
@@ -84,7 +85,7 @@ def concatenate(spark: SparkSession, head: bytes, folder: str, name: str) -> Non
     with closing(file_system.create(target, False)) as joined:
         for part in parts:
             with closing(file_system.open(part)) as stream:
-                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, joined, _COPY_BUFFER_BYTES)
+                hadoop.io.IOUtils.copyBytes(stream, joined, _COPY_BUFFER_BYTES)
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:

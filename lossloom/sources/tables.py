@@ -50,5 +50,5 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def pinned(scan: DataFrame) -> DataFrame:
     """The scan with its splits fixed, however the cores or the settings change between two runs."""
-    spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+    spark, planned = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)

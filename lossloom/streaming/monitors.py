@@ -30,9 +30,9 @@ def track_cardinality(
 ) -> DataFrame:
     """Keep ``<folder>/profile`` current: each column's distinct values, and if it outgrew ``bins``.
 
-    A batch updates the profile from its own values alone. The exception is a late message that moves
-    back the first arrival of a column's newest value. Then that column, and no other, is looked up
-    in ``<folder>/arrivals``, which records each value when it is new or has moved.
+    A batch updates the profile from its own values alone. The exception is a late message that
+    moves back the first arrival of a column's newest value. Then that column, and no other, is
+    looked up in ``<folder>/arrivals``, which records each value when it is new or has moved.
     """
     spark = feed.sparkSession
     packed = feed.select("message_id", "received_at", array_of(columns).alias("values"))
@@ -89,8 +89,8 @@ def _updated_profile(before: DataFrame, batch: DataFrame, arrivals: AppendTable,
     rows = joined.toArrow()
     updated = before.sparkSession.createDataFrame(rows, joined.schema)
     if outdated := rows.filter(rows["is_outdated"])["position"].to_pylist():
-        found = latest_arrivals(arrivals.read(), outdated)
-        updated = updated.join(found, "position", "left").withColumn("newest", F.coalesce("found", "newest"))
+        reread = updated.join(latest_arrivals(arrivals.read(), outdated), "position", "left")
+        updated = reread.withColumn("newest", F.coalesce("found", "newest"))
     return updated.select(
         *("position", "feature", "cat_num", "null_messages"),
         (F.col("cat_num") + F.sign("null_messages") > bins).alias("too_wide"),

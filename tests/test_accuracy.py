@@ -33,7 +33,9 @@ def test_every_forest_setting_beats_the_mean(result, labelled):
     assert result.mean_rmse.max() < 0.9 * result.baseline_rmse.mean()
 
 
-@result_of("forest_loss_job", "boosted_loss_job", "saved_model_scoring_job", "retrain_with_settlements")
+@result_of(
+    "forest_loss_job", "boosted_loss_job", "saved_model_scoring_job", "retrain_with_settlements"
+)
 def test_tree_jobs_beat_the_mean(result):
     assert error_ratio(result.rename(columns={"label": "loss"})) <= 0.8
 
@@ -124,7 +126,9 @@ def test_sixteen_features_suffice(result):
 @result_of("sample_rate_learning_curve")
 def test_the_learning_curve(result):
     curve = result.set_index("sample_percent")
-    assert list(100 * curve.sample_rows / curve.sample_rows[100]) == approx(list(curve.index), abs=4)
+    assert list(100 * curve.sample_rows / curve.sample_rows[100]) == approx(
+        list(curve.index), abs=4
+    )
     limits = 0.8 * curve.baseline_mae[100], 1.05 * curve.validation_mae[10]
     assert curve.validation_mae[100] <= min(limits)
 

@@ -275,4 +275,6 @@ def test_training_from_lines_accounts_for_every_line(spark, result, open_ids, od
     assert (result.part.notna() == (result.status == "labelled")).all()
     assert (result.prediction.isna() == (result.status == "rejected")).all()
     report = latest_report(spark, "csv-training")
-    assert (report["unlabelled_rows"], report["rejected_lines"]) == (counts.unlabelled, counts.rejected)
+    assert (report["unlabelled_rows"], report["rejected_lines"]) == (
+        counts.unlabelled, counts.rejected
+    )

@@ -85,7 +85,9 @@ def test_partitioned_folders_and_patterns_load(spark, tmp_path, form):
 
 def test_validation_quarantines_the_rows_without_a_loss(spark, tmp_path):
     rows = [(1, 2.0), (2, None), (3, nan), (4, -inf)]
-    train = small_table(spark, rows, "id bigint, loss double").selectExpr("*", "'a' cat1", "0D cont1")
+    train = small_table(spark, rows, "id bigint, loss double").selectExpr(
+        "*", "'a' cat1", "0D cont1"
+    )
     validate_inputs(train, train.drop("loss"), f"{tmp_path}/aside")
     assert_rows(spark.read.parquet(f"{tmp_path}/aside").select("id", "loss"), rows[1:])
 

@@ -47,7 +47,9 @@ def test_a_batch_opens_only_the_periods_and_the_kind_it_can_match(spark, tmp_pat
         timed = [(kind, claim, made_up.START + timedelta(days=day)) for kind, claim, day in rows]
         return small_table(spark, timed, "is_message boolean, id bigint, at timestamp")
 
-    past = events(*((kind, claim, day) for kind in (True, False) for claim in (1, 2) for day in range(6)))
+    past = events(
+        *((kind, claim, day) for kind in (True, False) for claim in (1, 2) for day in range(6))
+    )
     stored = history.EventHistory(spark, str(tmp_path), past.schema, hours=24)
     stored.commit(past, 0)
     partners = stored.partners(events((True, 1, 3)))
