@@ -188,7 +188,8 @@ def find_contamination(
     exclusive), ``item_ids`` (distinct, as sorted text), ``contaminated`` and ``clean_text``.
 
     One automaton holds ``automaton_bytes`` of item text, in about 80 times that much memory, and
-    needs no shuffle. A larger benchmark takes one scan per automaton, which passes on only its hits.
+    needs no shuffle. A larger benchmark takes one scan per automaton, which passes on only its
+    hits.
 
     A null or empty text has no words and stays as it is. Every row is judged alone, so ids and
     repeated rows do not matter. Items without words match nothing, items without an id match but

@@ -59,7 +59,9 @@ def labelled_sample(
 
     texts = documents.select(named(id_column).alias("id"), text_of(text).alias("text"))
     per_id = texts.join(chosen, "id").groupBy(*drawn.columns).agg(F.min("text").alias("text"))
-    sample = scratch.staged(per_id.groupBy("text", "label", "weight").agg(F.min("draw").alias("draw")))
+    sample = scratch.staged(
+        per_id.groupBy("text", "label", "weight").agg(F.min("draw").alias("draw"))
+    )
 
     fitting = sample.where(F.octet_length("text") <= bound.text_bytes)
     lengths = sorted(fitting.select("draw", F.octet_length("text")).collect())

@@ -81,7 +81,9 @@ def _distinct_sets(summaries: DataFrame, threshold: Fraction) -> DataFrame:
         F.min("size").alias("size"), F.count("*").alias("copies"), first
     )
     holders = filled.select(*_SET_KEY, F.explode("screened").alias("shingle")).groupBy("shingle")
-    bounds = holders.agg(*(F.min(name).alias(name) for name in _SET_KEY), F.max("high").alias("top"))
+    bounds = holders.agg(
+        *(F.min(name).alias(name) for name in _SET_KEY), F.max("high").alias("top")
+    )
     unshared = bounds.where("high = top").groupBy(*_SET_KEY).agg(F.count("*").alias("unshared"))
     may_match = F.col("size") - F.coalesce("unshared", F.lit(0)) >= _needed_overlap(threshold)
     return sets.join(unshared, _SET_KEY, "left").withColumns(
@@ -115,7 +117,9 @@ def _ordered_sets(
 def _classes(forests: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Each linked node's ``links``, and as its ``keeper`` the first document of its component."""
     per_node = forests.groupBy("node").agg(
-        F.min("root").alias("root"), F.collect_set("root").alias("roots"), F.sum("links").alias("links")
+        F.min("root").alias("root"),
+        F.collect_set("root").alias("roots"),
+        F.sum("links").alias("links"),
     )
     linked = scratch.staged(per_node.join(sets.select("node", "first"), "node"))
     merged = connected_components(linked.select("root", F.explode("roots")), scratch)
@@ -136,7 +140,12 @@ def _classes(forests: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame
 
 
 def _joined(
-    documents: DataFrame, similarity: float, width: int, id_column: str, text: str, exact_links: bool
+    documents: DataFrame,
+    similarity: float,
+    width: int,
+    id_column: str,
+    text: str,
+    exact_links: bool,
 ) -> DataFrame:
     """For each row: its key, the ``size`` of its set and, if it links, ``keeper`` and ``links``."""
     if not 0 < similarity <= 1 or width < 1:

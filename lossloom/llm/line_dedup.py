@@ -86,7 +86,9 @@ def _tables(shards: pa.Table) -> dict[int, CountTable]:
     return dict(zip(shards["shard"].to_pylist(), tables))
 
 
-def build_line_index(documents: DataFrame, min_documents: int = 2, *, text: str = "text") -> DataFrame:
+def build_line_index(
+    documents: DataFrame, min_documents: int = 2, *, text: str = "text"
+) -> DataFrame:
     """The document count of every key that at least ``min_documents`` rows hold, a shard per row.
 
     The index can be saved as Parquet, and used with any higher limit or on other documents.
@@ -172,8 +174,8 @@ def drop_common_lines(
     A to Z lower-cased. A key that is not empty and that ``min_documents`` rows hold loses all its
     lines everywhere. The counts are those of ``index``, by default built from these documents.
 
-    An index of up to ``BROADCAST_BYTES`` is sent to the documents. For a larger one, the line hashes
-    travel to the shards, with the same result.
+    An index of up to ``BROADCAST_BYTES`` is sent to the documents. For a larger one, the line
+    hashes travel to the shards, with the same result.
 
     A null or empty text is one empty line, and stays as it is. Each row counts as a document, also
     if it is repeated. Ids may repeat or be null.
@@ -194,7 +196,10 @@ def drop_common_lines(
             common = _probe_at_shards(index, shards, min_documents, scratch.staged(probes))
             rows, name = with_facts(documents, measured(common), id_column, text)
         result = per_text(
-            lambda texts, lines: _without(texts, each_list(lines)), _RESULT, text, F.col(name)["lines"]
+            lambda texts, lines: _without(texts, each_list(lines)),
+            _RESULT,
+            text,
+            F.col(name)["lines"],
         )
         rows = rows.withColumn(name, result)
     kept_text = F.coalesce(F.col(name)["kept_text"], named(text))

@@ -28,7 +28,8 @@ _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float6
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     typed = rows.select(
-        named(id_column).cast("long").alias("id"), named(vector).cast("array<double>").alias("vector")
+        named(id_column).cast("long").alias("id"),
+        named(vector).cast("array<double>").alias("vector"),
     )
     is_sound = F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0)
     return typed.where(F.isnotnull("id") & is_sound)
@@ -36,7 +37,9 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
 
 def _dealt(usable: DataFrame, parts: int, name: str) -> DataFrame:
     distinct = usable.groupBy("id").agg(F.min("vector").alias("vector"))
-    return distinct.withColumns({"dimension": F.size("vector"), name: F.pmod(F.xxhash64("id"), parts)})
+    return distinct.withColumns(
+        {"dimension": F.size("vector"), name: F.pmod(F.xxhash64("id"), parts)}
+    )
 
 
 def _grow_tree(rows: pa.Table) -> pa.Table:
@@ -56,12 +59,16 @@ def _search_tree(trees: pa.Table, queries: pa.Table, k: int, relaxation: float)
         part = queries.slice(start, step)
         asking = part["id"].to_numpy()
         best = Search(tree, asking, np.stack(each_list(part["vector"])), k).run(relaxation)
-        table = pa.table([np.repeat(asking, k), best.ids.ravel(), best.scores.ravel()], schema=_FOUND)
+        table = pa.table(
+            [np.repeat(asking, k), best.ids.ravel(), best.scores.ravel()], schema=_FOUND
+        )
         found.append(table.filter(np.isfinite(best.scores.ravel())))
     return pa.concat_tables(found)
 
 
-def build_index(rows: DataFrame, *, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def build_index(
+    rows: DataFrame, *, id_column: str = "vec_id", vector: str = "embedding"
+) -> DataFrame:
     """An index of all usable rows, one tree per row. It can be saved as Parquet and reread.
 
     A row takes no part if its id or vector is null, or if the vector is empty, zero or has a null

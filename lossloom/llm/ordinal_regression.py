@@ -1,4 +1,4 @@
-"""Cumulative-link regression on sparse rows: P(grade > j) = sigmoid(x . weights - thresholds[j])."""
+"""Cumulative-link regression: P(grade > j) = sigmoid(x . weights - thresholds[j])."""
 
 from collections import deque
 from collections.abc import Callable

@@ -71,4 +71,5 @@ class CountTable:
     def counts_of(self, keys: np.ndarray) -> np.ndarray:
         """Each key's count, which stops growing at 2**31 - 1; 0 for an unknown key."""
         slots = self.slots(keys)
-        return np.where((slots >= 0) & (self.fingerprints[slots] == keys[:, 1]), self.counts[slots], 0)
+        is_known = (slots >= 0) & (self.fingerprints[slots] == keys[:, 1])
+        return np.where(is_known, self.counts[slots], 0)

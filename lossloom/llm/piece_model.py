@@ -43,7 +43,9 @@ class PieceModel:
         text_starts = offsets_of([len(text) for text in marked])
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start).astype(np.int32)
-        chunks = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        chunks = pa.StringArray.from_buffers(
+            len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)
+        )
         return chunks.dictionary_encode(), np.searchsorted(starts, text_starts)
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:

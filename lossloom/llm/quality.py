@@ -61,7 +61,8 @@ def hashed_features(texts: Sequence[bytes]) -> SparseRows:
 
     each_text = np.arange(len(texts))
     counted, uses = np.unique(
-        np.concatenate([cells(owners, 1, words.hashes), cells(owners, 2, shapes)]), return_counts=True
+        np.concatenate([cells(owners, 1, words.hashes), cells(owners, 2, shapes)]),
+        return_counts=True,
     )
     marks = np.concatenate([cells(each_text, 3, sizes), cells(each_text, 4, varieties)])
     entries = np.concatenate([counted, marks])
@@ -80,7 +81,12 @@ class QualityModel:
     thresholds: np.ndarray
 
     def score(
-        self, documents: DataFrame, min_grade: int, min_probability: float = 0.5, *, text: str = "text"
+        self,
+        documents: DataFrame,
+        min_grade: int,
+        min_probability: float = 0.5,
+        *,
+        text: str = "text",
     ) -> DataFrame:
         """Add ``expected_grade``, the ``tail_probability`` of at least ``min_grade``, and
         ``selected``, which says whether that probability reaches ``min_probability``.
@@ -139,4 +145,6 @@ def fit_quality(
         *(pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values")),
     )
     weights = examples["weight"].to_numpy()
-    return QualityModel(grades, *fit_cumulative_link(rows, ranks, weights, FEATURES, penalty, iterations))
+    return QualityModel(
+        grades, *fit_cumulative_link(rows, ranks, weights, FEATURES, penalty, iterations)
+    )

@@ -52,8 +52,8 @@ def _list_digest(name: str) -> Column:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
-    documents, items = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
-    return find_contamination(documents, items).select(
+    documents = read_table(spark, sf_dir, "documents")
+    return find_contamination(documents, read_table(spark, sf_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

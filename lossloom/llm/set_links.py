@@ -164,7 +164,8 @@ def link_forests(
     is a metric, so a core then reaches half as far, and all its members link with one another.
     """
     cores = _cores(ordered, (1 + threshold) / 2 if exact_links else threshold, scratch)
-    routes = _groups(ordered, scratch).join(cores.selectExpr("node", "root AS core"), "node", "left")
+    members = cores.selectExpr("node", "root AS core")
+    routes = _groups(ordered, scratch).join(members, "node", "left")
     placed = scratch.staged(ordered.join(routes, "node")).withColumn("group", F.explode("groups"))
     tiles = _tiles(placed, scratch).groupBy("group", "tree_block", "probe_block")
     return tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), _FOREST).union(cores)

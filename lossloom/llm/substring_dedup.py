@@ -8,8 +8,8 @@ and the extensions that no other place shares are where the repeat ends. Overlap
 merged into maximal repeats.
 
 Extensions are compared by counting their fingerprints under the anchor, 128 bits together. No two
-places are ever paired, so a passage costs the same per copy however many copies it has. The texts are
-shuffled once, to meet their seeds, and both the extension and the cut read that shuffle.
+places are ever paired, so a passage costs the same per copy however many copies it has. The texts
+are shuffled once, to meet their seeds, and both the extension and the cut read that shuffle.
 """
 
 from collections.abc import Sequence

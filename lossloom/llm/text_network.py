@@ -37,8 +37,8 @@ class TextNetwork:
         """``evidence`` says for each row how surely its word marks class 1, from 0 to 1. It starts
         as the first dimension, read by the first filter, so that few examples suffice.
 
-        Its columns leave out one text of class 0, one of class 1, and none. A training text sees the
-        evidence without its own label in it, as a new text will.
+        Its columns leave out one text of class 0, one of class 1, and none. A training text sees
+        the evidence without its own label in it, as a new text will.
         """
         random = np.random.default_rng(settings.seed)
         self.settings, self._span = settings, max(settings.widths)

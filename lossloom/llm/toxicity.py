@@ -91,7 +91,8 @@ def _share_at_least(hits: Column, trials: Column) -> Column:
 def _vocabulary(sample: DataFrame, slots: int) -> tuple[HashedWords, np.ndarray]:
     """Give slots to the sample's telling words and stems, then to its frequent words.
 
-    Also returns each row's evidence: how far its documents are surely more often toxic than all are.
+    Also returns each row's evidence: how far its documents are surely more often toxic than all
+    are.
     """
     base = sample.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0] or 0.5
     listed = per_text(_distinct_forms, "forms array<long>", "text")["forms"].alias("forms")
@@ -110,7 +111,8 @@ def _vocabulary(sample: DataFrame, slots: int) -> tuple[HashedWords, np.ndarray]
     measures = (column.alias(name) for name, column in variants.items())
     counted = uses.groupBy("form").agg(documents.alias("documents"), *measures)
     useful = counted.where(f"documents >= {_MIN_WORD_DOCUMENTS} AND (form >= 0 OR evidence > 0)")
-    best = useful.orderBy(F.desc("evidence"), F.desc("documents"), "form").limit(slots // 8).toArrow()
+    ranked = useful.orderBy(F.desc("evidence"), F.desc("documents"), "form")
+    best = ranked.limit(slots // 8).toArrow()
 
     forms = best["form"].to_numpy()
     winners = np.sort(np.unique(forms % slots, return_index=True)[1])[::-1]
@@ -139,7 +141,9 @@ def fit_toxicity(
         known = _toxic_labels(labels, label, id_column)
         sample = labelled_sample(documents, known, bound, id_column, text, scratch)
         words, evidence = _vocabulary(sample, settings.slots)
-        encoded = per_text(lambda texts: [lists_of(*words.encode(texts))], "rows array<int>", "text")
+        encoded = per_text(
+            lambda texts: [lists_of(*words.encode(texts))], "rows array<int>", "text"
+        )
         examples = with_fields(sample, encoded).drop("text").toArrow().sort_by("draw")
 
     network = TextNetwork(settings, evidence)

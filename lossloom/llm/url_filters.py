@@ -36,7 +36,9 @@ def _key(labels: Column, path: str) -> Column:
 
 def _carried_forward(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Fill a column's nulls with its last value before them, one slice of the order per task."""
-    sliced = checkpointed(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    sliced = checkpointed(
+        rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    )
     place = F.when(F.col(name).isNotNull(), F.struct(*order))
     slice_ends = sliced.groupBy("slice").agg(F.max_by(name, place).alias("last"))
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +59,10 @@ def _intervals(rules: DataFrame) -> DataFrame:
     )
     name, labels = F.concat("host", "path"), _reversed_labels("host")
     rule = F.struct(
-        F.length(name).alias("length"), F.size(labels).alias("labels"), name.alias("name"), "verdict"
+        F.length(name).alias("length"),
+        F.size(labels).alias("labels"),
+        name.alias("name"),
+        "verdict",
     )
     distinct = usable.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     return distinct.select(_key(labels, "path").alias("key"), rule.alias("rule"))

@@ -79,7 +79,8 @@ class Search:
             pending = [(0, len(self._tree.ids), everyone, np.full(len(everyone), -1.0))]
             while pending:
                 low, high, queries, gaps = pending.pop()
-                reach = 0 if on_own_path else _chords(self.scores[queries, -1]) / relaxation + _SLACK
+                farthest = _chords(self.scores[queries, -1])
+                reach = 0 if on_own_path else farthest / relaxation + _SLACK
                 queries, gaps = queries[gaps < reach], gaps[gaps < reach]
                 if len(queries):
                     pending += self._visit(low, high, queries, gaps, (gaps < 0) == on_own_path)

@@ -40,7 +40,9 @@ def contamination(texts: Sequence, items: Sequence[tuple], window: int = 13) ->
                 if run in holders:
                     hit.update(range(start, start + length))
                     found |= holders[run]
-        results.append((len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)))
+        results.append(
+            (len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words))
+        )
     return results
 
 
@@ -115,7 +117,9 @@ def without_common_lines(texts: Sequence, limit: int = 10) -> list[tuple]:
     ]
 
 
-def neighbours(vectors: dict[int, Sequence[float]], queries: Sequence[int], k: int = 5) -> list[tuple]:
+def neighbours(
+    vectors: dict[int, Sequence[float]], queries: Sequence[int], k: int = 5
+) -> list[tuple]:
     """Query, rank, id and cosine."""
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), float)
     norms, results = np.sqrt((matrix * matrix).sum(1)), []

@@ -46,7 +46,9 @@ def edited(text: str, seed: int, edits: int) -> str:
 def with_odd_rows(texts: Iterable[str]) -> list[tuple]:
     """Numbered rows with the odd texts, and rows that repeat, share an id or have none."""
     rows = list(enumerate([*texts, *ODD_TEXTS], -3))
-    return [*rows, rows[0], (rows[1][0], rows[2][1]), (None, rows[3][1]), (None, "no id"), (None, None)]
+    return [
+        *rows, rows[0], (rows[1][0], rows[2][1]), (None, rows[3][1]), (None, "no id"), (None, None)
+    ]
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

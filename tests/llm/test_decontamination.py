@@ -29,7 +29,11 @@ def benchmark(spark, items):
     return small_table(spark, items, "item_id long, text string")
 
 
-@given(st.lists(st.text("abc", max_size=9), max_size=5), st.text("abcd", max_size=25), st.integers(1, 5))
+@given(
+    st.lists(st.text("abc", max_size=9), max_size=5),
+    st.text("abcd", max_size=25),
+    st.integers(1, 5),
+)
 def test_the_automaton_finds_every_window_and_the_longest_match(items, text, window):
     expected = {}
     for item, words in enumerate(items):

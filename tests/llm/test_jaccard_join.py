@@ -19,7 +19,9 @@ from lossloom.workspace import Scratch
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same_rows, documents, edited, prose, with_odd_rows
 
-SETS = st.lists(st.sets(st.sampled_from([0, 1, 2, 3, 62, 63, 64, 65, 127, 128])), min_size=1, max_size=12)
+SETS = st.lists(
+    st.sets(st.sampled_from([0, 1, 2, 3, 62, 63, 64, 65, 127, 128])), min_size=1, max_size=12
+)
 
 
 def clustered_texts() -> list[str]:
@@ -111,7 +113,9 @@ def test_a_salted_join_spreads_a_hot_key(spark, spark_setting):
     lookup = rows.where("key < 29000").groupBy("key").agg(F.count("*").alias("weight"))
     with Scratch(spark, "test") as scratch:
         joined = salted_join(rows, lookup, ["key"], ["id"], scratch, "left")
-        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("weight")).collect()
+        tasks = joined.groupBy(F.spark_partition_id()).agg(
+            F.count("*"), F.count("weight")
+        ).collect()
     assert sum(task[1] for task in tasks) == 30_000
     assert sum(task[2] for task in tasks) == 29_333
     assert max(task[1] for task in tasks) < 7500

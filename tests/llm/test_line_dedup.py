@@ -49,4 +49,6 @@ def test_a_saved_index_serves_other_documents_and_limits(spark, tmp_path):
 
 def test_an_empty_table_and_an_empty_index(spark):
     assert drop_common_lines(documents(spark, [])).collect() == []
-    assert_same_rows(drop_common_lines(documents(spark, [(1, "a")])).select(*COLUMNS), [(1, 1, 0, "a")])
+    assert_same_rows(
+        drop_common_lines(documents(spark, [(1, "a")])).select(*COLUMNS), [(1, 1, 0, "a")]
+    )

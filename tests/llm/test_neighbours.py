@@ -43,7 +43,9 @@ def test_relaxing_saves_comparisons_within_its_promise():
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
-    usable = [(1, [1e300, 0.0]), (2, [0.0, 1e-300]), (2, [0.0, 1e-300]), (2, [5.0, 5.0]), (3, [1.0])]
+    usable = [
+        (1, [1e300, 0.0]), (2, [0.0, 1e-300]), (2, [0.0, 1e-300]), (2, [5.0, 5.0]), (3, [1.0])
+    ]
     rows = embeddings(spark, [*enumerate(unusable, 10), *usable, (None, [1.0, 1.0])])
     assert_same_rows(nearest_neighbours(build_index(rows), rows), [(1, 1, 2, 0.0), (2, 1, 1, 0.0)])
 

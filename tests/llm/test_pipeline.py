@@ -21,7 +21,9 @@ ODD = dict(enumerate(ODD_TEXTS, 700))
 
 
 def write_tables(spark, folder, rows) -> str:
-    extras = {"lang": F.when(F.col("doc_id") % 2 == 0, "en"), "n_chars": F.length("text").cast("long")}
+    extras = {
+        "lang": F.when(F.col("doc_id") % 2 == 0, "en"), "n_chars": F.length("text").cast("long")
+    }
     labels = [(it, int(it in TOXIC)) for it in [*CLEAN, *TOXIC] if it % 4]
     tables = {
         "documents": documents(spark, rows).withColumns(extras),
@@ -35,7 +37,11 @@ def write_tables(spark, folder, rows) -> str:
 
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory) -> dict:
-    rows = [*(CLEAN | TOXIC | WITH_BANNER | COPIES | LEAKS | ODD).items(), (9, CLEAN[9]), (None, "no id")]
+    rows = [
+        *(CLEAN | TOXIC | WITH_BANNER | COPIES | LEAKS | ODD).items(),
+        (9, CLEAN[9]),
+        (None, "no id"),
+    ]
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows)
     results = {"input": (docs := spark.read.parquet(f"{folder}/documents.parquet"))}
     for name, stage in corpus_pipeline.STAGES:

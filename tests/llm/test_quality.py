@@ -25,7 +25,9 @@ def test_the_gradient_matches_finite_differences():
     problem = dense_rows(chance.normal(size=(12, 3))), np.arange(12) % 4, chance.random(12), 0.1
     point = chance.normal(size=6)
     loss, gradient = penalised_loss(point, *problem)
-    slopes = [(penalised_loss(point + 1e-7 * step, *problem)[0] - loss) / 1e-7 for step in np.eye(6)]
+    slopes = [
+        (penalised_loss(point + 1e-7 * step, *problem)[0] - loss) / 1e-7 for step in np.eye(6)
+    ]
     assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
@@ -45,7 +47,9 @@ def test_held_out_grades_are_predicted_in_order(spark):
 
     grades, spoilt = [1, 2, 4, 5], [60, 30, 8, 0]
     rows = [(it, graded(it, spoilt[it % 4])) for it in range(1000)]
-    ratings = ratings_of(spark, [(it, grades[it % 4]) for it in range(800)] + [(None, 1), (1, None)])
+    ratings = ratings_of(
+        spark, [(it, grades[it % 4]) for it in range(800)] + [(None, 1), (1, None)]
+    )
     model = fit_quality(documents(spark, rows), ratings)
     assert model.grades.tolist() == grades and (np.diff(model.thresholds) > 0).all()
     held_out = model.score(documents(spark, rows[800:]), min_grade=3).collect()
@@ -58,7 +62,9 @@ def test_held_out_grades_are_predicted_in_order(spark):
     assert all(1 <= grade <= 5 and 0 <= tail <= 1 for grade, tail, _ in found)
 
 
-@pytest.mark.parametrize("ratings, expected", [([], (None, 1.0, True)), ([(1, 2)], (2.0, 0.0, False))])
+@pytest.mark.parametrize(
+    "ratings, expected", [([], (None, 1.0, True)), ([(1, 2)], (2.0, 0.0, False))]
+)
 def test_fewer_than_two_grades_and_an_empty_table(spark, ratings, expected):
     rows = documents(spark, [(1, "some words")])
     model = fit_quality(rows, ratings_of(spark, ratings))

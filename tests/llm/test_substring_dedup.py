@@ -12,13 +12,18 @@ COLUMNS = ("doc_id", "n_words", "n_removed", "kept_text")
 
 def assert_matches(spark, rows, window, anchor):
     found = remove_repeats(documents(spark, rows), window, anchor).select(*COLUMNS)
-    assert_same_rows(found, by_row(rows, brute_force.without_repeats([it for _, it in rows], window)))
+    assert_same_rows(
+        found, by_row(rows, brute_force.without_repeats([it for _, it in rows], window))
+    )
 
 
 def test_passages_around_the_length_limit(spark):
     passage = prose(1, 90).split()
     texts = [
-        *(f"{prose(10 + it, it)} {' '.join(passage[it : it + 30 + it])} end{it}" for it in range(30)),
+        *(
+            f"{prose(10 + it, it)} {' '.join(passage[it : it + 30 + it])} end{it}"
+            for it in range(30)
+        ),
         *(edited(prose(2, 300), it, 4) for it in range(6)),
         *(f"a{it} {prose(3 + length, length)} b{it}" for it in range(2) for length in (34, 35, 36)),
         f"{prose(4, 40)} between {prose(4, 40)}",

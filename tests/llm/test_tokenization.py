@@ -35,7 +35,9 @@ def test_ids_and_texts_are_the_librarys_with_any_table_size(spark, library, tabl
     rows = with_odd_rows([prose(1, 500, 50), *texts])
     ids = [library.encode(text or "") for _, text in rows]
     expected = [(row[0], own, len(own), library.decode(own) or "") for row, own in zip(rows, ids)]
-    found = encode(documents(spark, rows), piece_model_path(), with_decoded=True, table_bytes=table_bytes)
+    found = encode(
+        documents(spark, rows), piece_model_path(), with_decoded=True, table_bytes=table_bytes
+    )
     assert_same_rows(found.select("doc_id", "ids", "n_tokens", "decoded"), expected)
 
 
@@ -48,8 +50,12 @@ def test_any_ids_decode_as_in_the_library(serialized, library, lists):
 
 def test_unusable_ids_decode_to_null(spark, library):
     lists = [library.encode("Grüße"), [], None, [5, None], [-1], [32_000]]
-    found = decode(small_table(spark, enumerate(lists), "row int, ids array<long>"), piece_model_path())
-    assert_same_rows(found.select("row", "decoded"), enumerate(["Grüße", "", None, None, None, None]))
+    found = decode(
+        small_table(spark, enumerate(lists), "row int, ids array<long>"), piece_model_path()
+    )
+    assert_same_rows(
+        found.select("row", "decoded"), enumerate(["Grüße", "", None, None, None, None])
+    )
 
 
 def test_a_model_whose_pieces_span_words_is_refused(serialized):
@@ -60,4 +66,6 @@ def test_a_model_whose_pieces_span_words_is_refused(serialized):
 
 
 def test_empty_table(spark):
-    assert decode(encode(documents(spark, []), piece_model_path()), piece_model_path()).collect() == []
+    assert decode(
+        encode(documents(spark, []), piece_model_path()), piece_model_path()
+    ).collect() == []

@@ -18,7 +18,9 @@ def labels_of(spark, rows):
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(1)
-    network = TextNetwork(NetworkSettings(dimensions=3, filters=2), chance.random((9, 1)).repeat(3, 1))
+    network = TextNetwork(
+        NetworkSettings(dimensions=3, filters=2), chance.random((9, 1)).repeat(3, 1)
+    )
     network.embeddings = network.embeddings.astype(float)
     network.filters = network.filters.astype(float) / 3
     network.filter_biases += 0.1
@@ -41,9 +43,15 @@ def test_gradients_match_finite_differences():
 def test_words_and_phrases_are_learnt_and_found_anywhere_in_a_text(spark):
     # Made-up insults: one word, and a phrase whose words are harmless in the other order.
     inserts = ["Grobnik!", "sour turnip", "turnip sour", "turnip", "sour", ""]
-    texts = [f"{prose(it, it % 30, 300)} {inserts[it % 6]} {prose(~it, 9, 300)}" for it in range(2400)]
-    rows = [*enumerate(texts), (3000, f"{prose(1, 60_000, 300)} grobnik"), (3005, prose(1, 60_000, 300))]
-    labels = labels_of(spark, [(it, int(it % 6 < 2)) for it in range(1800)] + [(None, 1), (2, None)])
+    texts = [
+        f"{prose(it, it % 30, 300)} {inserts[it % 6]} {prose(~it, 9, 300)}" for it in range(2400)
+    ]
+    rows = [
+        *enumerate(texts), (3000, f"{prose(1, 60_000, 300)} grobnik"), (3005, prose(1, 60_000, 300))
+    ]
+    labels = labels_of(
+        spark, [(it, int(it % 6 < 2)) for it in range(1800)] + [(None, 1), (2, None)]
+    )
     model = fit_toxicity(documents(spark, rows), labels)
     scores = dict(model.score(documents(spark, rows[1800:])).select("doc_id", "score").collect())
     assert np.mean([(score >= 0.5) == (it % 6 < 2) for it, score in scores.items()]) >= 0.98
@@ -68,7 +76,9 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     scored = small_table(spark, rows, "doc_id long, lang string, score double")
     thresholds = calibrate_thresholds(scored, labels_of(spark, enumerate(it for _, it in cases)))
     flagged = flag_toxic(scored, thresholds).groupBy("lang", "threshold").agg(F.count_if("flagged"))
-    assert_same_rows(flagged, [("low", 0.25, 30), ("high", 0.751, 30), (None, 0.5, 30), ("rare", 0.5, 0)])
+    assert_same_rows(
+        flagged, [("low", 0.25, 30), ("high", 0.751, 30), (None, 0.5, 30), ("rare", 0.5, 0)]
+    )
 
 
 @pytest.mark.parametrize("bound", [SampleBound(100, 10**6), SampleBound(100, 2000)])
@@ -77,7 +87,9 @@ def test_the_sample_keeps_its_bounds_and_the_rare_class(spark, bound):
     labels = labels_of(spark, [(it, int(it < 20)) for it in range(2000)])
     with Scratch(spark, "test") as scratch:
         known = usable_labels(labels, F.col("toxic"), "doc_id")
-        sample = labelled_sample(documents(spark, rows * 2), known, bound, "doc_id", "text", scratch)
+        sample = labelled_sample(
+            documents(spark, rows * 2), known, bound, "doc_id", "text", scratch
+        )
         drawn = sample.collect()
     assert 20 < len(drawn) <= bound.documents
     assert sum(len(row.text) for row in drawn) <= bound.text_bytes

@@ -35,7 +35,9 @@ def test_nested_rules_and_a_hot_url_match_brute_force(spark, spark_setting):
     urls = ["https://{}{}?q".format(*address(4, 7)) for _ in range(1500)]
     pages = list(enumerate([*urls, *ODD_URLS, *["http://b.a/xy"] * 800]))
     found = judged(spark, pages, rules, default="block")
-    assert_same_rows(found, [(it, *brute_force.url_verdict(url, rules, "block")) for it, url in pages])
+    assert_same_rows(
+        found, [(it, *brute_force.url_verdict(url, rules, "block")) for it, url in pages]
+    )
     assert not any(node in physical_plan(found) for node in ("Python", "NestedLoop", "Cartesian"))
 
 
