@@ -115,12 +115,18 @@ def publishing(spark: SparkSession, path: str, overwrite: bool = False) -> Itera
         raise
 
 
-def write_json(spark: SparkSession, path: str, content: object, overwrite: bool = False) -> None:
-    """Write a small JSON document, completely or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> str:
+    """Write a small file, completely or not at all, and return its full address."""
     with publishing(spark, path, overwrite) as staging:
         file_system, location = _locate(spark, staging)
         with closing(file_system.create(location, False)) as stream:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
+    return _locate(spark, path)[1].toString()
+
+
+def write_json(spark: SparkSession, path: str, content: object, overwrite: bool = False) -> None:
+    """Write a small JSON document, completely or not at all."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode(), overwrite)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

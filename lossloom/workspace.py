@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossloom.errors import InputError
 
 _SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER = "lossloom.shared.folder"
 _JOB_FOLDER = "lossloom.job.folder"
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
@@ -24,17 +25,21 @@ _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach. It also becomes Spark's checkpoint folder."""
     context = spark.sparkContext
-    configured = spark.conf.get(_JOB_FOLDER, None) or spark.conf.get(_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not _LOCAL_MASTER.fullmatch(context.master):
+    folder = spark.conf.get(_SETTING, None) or spark.conf.get(_OWN_FOLDER, None)
+    if not folder:
+        if not context.getCheckpointDir() and not _LOCAL_MASTER.fullmatch(context.master):
             raise InputError(f"Set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lossloom-"))
-    return configured or context.getCheckpointDir()
+        folder = context.getCheckpointDir() or tempfile.mkdtemp(prefix="lossloom-")
+        spark.conf.set(_OWN_FOLDER, folder)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_JOB_FOLDER, None) or shared_folder(spark)
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from lossloom.queries import sql_fragments as sql
 from lossloom.sources import stored_tables
 from lossloom.sources.csv_files import read_csv_lines
 from lossloom.streaming.claims import score_messages
-from lossloom.workspace import job_folder, shared_folder
+from lossloom.workspace import job_folder, new_folder
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows
 from tests.statements import STATEMENTS
@@ -146,7 +146,9 @@ def test_a_load_keeps_no_copy_of_its_input(spark, tmp_path):
     path = tmp_path / "large.csv"
     with job_folder(spark):
         load_csv_lines(read_csv_lines(spark, write_delivery(path, range(5000))), f"{tmp_path}/job")
-        kept = sum(it.stat().st_size for it in Path(shared_folder(spark)).rglob("part-*"))
+        kept = sum(
+            it.stat().st_size for it in Path(new_folder(spark, "any")).parent.rglob("part-*")
+        )
     assert kept < path.stat().st_size / 100
     assert sorted(it.name for it in (tmp_path / "job").iterdir()) == ["claims", "rejected"]
 
