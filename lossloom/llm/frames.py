@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lossloom.functions.columns import quoted, total
+from lossloom.llm.shipping import ship_library
 from lossloom.workspace import Scratch
 
 BATCH_BYTES = 1 << 19
@@ -62,6 +63,7 @@ def per_text(
     other column. It returns one list or array per field. Batches are cut by bytes, so its memory
     follows ``batch_bytes`` and the longest text, not the partition.
     """
+    ship_library(SparkSession.active())
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 

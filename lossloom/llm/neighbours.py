@@ -15,6 +15,7 @@ from lossloom.errors import InputError
 from lossloom.functions.columns import is_finite, total
 from lossloom.llm.arrays import each_list, lists_of
 from lossloom.llm.frames import named, shuffle_partitions
+from lossloom.llm.shipping import ship_library
 from lossloom.llm.vantage_tree import Search, VantageTree
 from lossloom.workspace import checkpointed
 
@@ -75,6 +76,7 @@ def build_index(
     or non-finite component. Of rows with one id, the one whose vector sorts first counts. Other
     columns are ignored.
     """
+    ship_library(rows.sparkSession)
     usable = _usable(rows, id_column, vector)
     count, values = usable.agg(F.count("*"), total(F.size("vector"))).first()
     for_cores = min(shuffle_partitions(rows.sparkSession), count // _SMALLEST_SHARD_ROWS)
@@ -103,6 +105,7 @@ def nearest_neighbours(
     """
     if k < 1 or relaxation < 1:
         raise InputError("k and the relaxation must both be at least 1")
+    ship_library(queries.sparkSession)
     usable = _usable(queries, id_column, vector)
     blocks = max(1, math.ceil(usable.agg(total(F.size("vector"))).first()[0] / SHARD_VALUES))
     last_shard = index.agg(F.max("shard")).first()[0] or 0

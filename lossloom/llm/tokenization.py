@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lossloom.llm.arrays import lists_of, offsets_of, records_of
 from lossloom.llm.frames import bounded_slices, named, per_text, with_fields
 from lossloom.llm.piece_model import loaded
+from lossloom.llm.shipping import ship_library
 from lossloom.workspace import Scratch
 
 TABLE_BYTES = 16 << 20
@@ -26,6 +27,8 @@ _BATCH_IDS = 1 << 20
 
 
 def _shipped(spark: SparkSession, model_path: str) -> Broadcast:
+    """The model's bytes for the executors, once they have proved usable."""
+    ship_library(spark)
     serialized = Path(model_path).read_bytes()
     loaded(serialized)
     return spark.sparkContext.broadcast(serialized)
