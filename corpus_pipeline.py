@@ -47,8 +47,10 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten documents share. Every row stays, even if nothing is left of it."""
-    return _rewritten(drop_common_lines(_shielded(docs, "doc_id", "text")), F.col("kept_text"))
+    """Cut the lines that ten documents share, and drop the documents that had no other words."""
+    cut = drop_common_lines(_shielded(docs, "doc_id", "text"))
+    has_more = (F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"\S")
+    return _rewritten(cut.where(has_more), F.col("kept_text"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ def outputs(spark, tmp_path_factory) -> dict:
     rows = [
         *(CLEAN | TOXIC | WITH_BANNER | COPIES | LEAKS | ODD).items(),
         (9, CLEAN[9]),
+        (410, "accept cookies\n "),
         (None, "no id"),
     ]
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows)
@@ -52,7 +53,7 @@ def outputs(spark, tmp_path_factory) -> dict:
 def test_each_stage_drops_exactly_its_own_documents(outputs):
     ids = [{row.doc_id for row in docs.select("doc_id").collect()} for docs in outputs.values()]
     dropped = [before - after for before, after in zip(ids, ids[1:])]
-    assert dropped == [set(TOXIC), set(), {*COPIES, 700 + ODD_TEXTS.index("ONE")}, {600}, set()]
+    assert dropped == [set(TOXIC), {410}, {*COPIES, 700 + ODD_TEXTS.index("ONE")}, {600}, set()]
     assert outputs["jaccard_join"].where("doc_id = 9").count() == 1
 
 
