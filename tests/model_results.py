@@ -4,7 +4,7 @@ A test module that uses them defines the fixture ``tables``.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -17,8 +17,9 @@ from lossloom.queries.catalog import all_queries
 from tests.compare import frame_of
 
 
-def result_of(*names: str) -> pytest.MarkDecorator:
-    return pytest.mark.parametrize("result", names, indirect=True)
+def result_of(*names: str, slow: Sequence[str] = ()) -> pytest.MarkDecorator:
+    marked = (pytest.param(name, marks=pytest.mark.slow) for name in slow)
+    return pytest.mark.parametrize("result", [*marked, *names], indirect=True)
 
 
 @pytest.fixture(scope="module")

@@ -27,20 +27,22 @@ def ratio_over_all(rows: pd.DataFrame) -> float:
     return (rows.prediction - rows.loss).abs().mean() / (rows.loss - rows.loss.mean()).abs().mean()
 
 
-@result_of("forest_grid_search")
+@result_of(slow=["forest_grid_search"])
 def test_every_forest_setting_beats_the_mean(result, labelled):
     assert result.groupby("fold").fold_rows.first().sum() / len(labelled) == approx(0.7, abs=0.04)
     assert result.mean_rmse.max() < 0.9 * result.baseline_rmse.mean()
 
 
 @result_of(
-    "forest_loss_job", "boosted_loss_job", "saved_model_scoring_job", "retrain_with_settlements"
+    "saved_model_scoring_job",
+    "retrain_with_settlements",
+    slow=["forest_loss_job", "boosted_loss_job"],
 )
 def test_tree_jobs_beat_the_mean(result):
     assert error_ratio(result.rename(columns={"label": "loss"})) <= 0.8
 
 
-@result_of("network_layer_search")
+@result_of(slow=["network_layer_search"])
 def test_the_best_network_beats_any_constant_bucket(result, labelled):
     # No bucket holds more than the commonest loss and one percentile.
     share = labelled.loss.value_counts(normalize=True).max() + 0.01
@@ -85,7 +87,7 @@ def test_training_from_lines_beats_the_mean(result):
     assert error_ratio(result[result.status == "labelled"]) < 0.8
 
 
-@result_of("boosted_out_of_fold")
+@result_of(slow=["boosted_out_of_fold"])
 def test_out_of_fold_predictions_beat_the_mean(result):
     assert result.fold.value_counts(normalize=True).between(0.07, 0.13).all()
     assert ratio_over_all(result) <= 0.8

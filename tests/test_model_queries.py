@@ -270,7 +270,8 @@ def test_training_from_lines_accounts_for_every_line(spark, result, open_ids, od
         odd_tables,
     )
     lines, counts = result[result.status != "test"], expected.status.value_counts()
-    assert_rows(zip(lines.line_id, lines.status), zip(expected.line_id, expected.status))
+    assert dict(zip(lines.line_id, lines.status)) == dict(zip(expected.line_id, expected.status))
+    assert len(lines) == len(expected)
     assert (result.status == "test").sum() == result.line_id.isna().sum() == len(open_ids)
     assert (result.part.notna() == (result.status == "labelled")).all()
     assert (result.prediction.isna() == (result.status == "rejected")).all()
