@@ -2,15 +2,15 @@
 
 Two exact bounds spare almost all comparisons. A passage of ``a`` bigrams can reach a threshold
 ``t`` with a template of ``b`` only if ``2 * min(a, b) >= t * (a + b)``. And it must share
-``t * b / (2 - t)`` of the template's bigrams, so it cannot miss all of any larger remainder: a few
-long words of each template show which texts need bigrams at all.
+``t * b / (2 - t)`` of the template's bigrams, so it cannot miss all of any larger remainder: one
+search for each template's longest bigrams shows which texts have to be split into words at all.
 """
 
 import json
 import math
 import re
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Sequence
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ def _template_bigrams(text: str) -> set[tuple[str, str]]:
     return set(pairwise(spaced.split()))
 
 
-def _words(text: Column) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.array_remove(F.split(spelled, _SEPARATORS), "")
+def _folded(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
+def _words(folded: Column) -> Column:
+    return F.array_remove(F.split(folded, _SEPARATORS), "")
 
 
 def _bigrams(words: Column) -> Column:
@@ -42,15 +45,18 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
-def _telltale_words(bigrams: set[tuple[str, str]], threshold: float) -> set[str]:
-    """Words of which every passage that matches this template holds at least one."""
+def _telltales(bigrams: set[tuple[str, str]], threshold: float) -> list[str]:
+    """Patterns for bigrams of which every passage that matches this template has at least one."""
     needed = max(1, math.ceil(threshold * len(bigrams) / (2 - threshold) - _ROUNDING))
-    chosen = set()
-    while len(bigrams) >= needed:
-        word = max((word for pair in bigrams for word in pair), key=lambda word: (len(word), word))
-        chosen.add(word)
-        bigrams = {pair for pair in bigrams if word not in pair}
-    return chosen
+    patterns = sorted(map(f"{_SEPARATORS}+".join, bigrams))
+    return sorted(patterns, key=len)[needed - 1 :]
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    """One pattern for many that start a word, branching on the first letter so it fails fast."""
+    by_letter = groupby(sorted(set(patterns)), key=lambda pattern: pattern[0])
+    branches = (f"{letter}(?:{'|'.join(it[1:] for it in rest)})" for letter, rest in by_letter)
+    return f"(?<![a-z0-9])(?:{'|'.join(branches)})"
 
 
 def _constant(value: list, kind: str) -> Column:
@@ -117,17 +123,13 @@ def scan_licenses(
         [{"license": name, "bigrams": sorted(map(" ".join, own))} for name, own in sets if own],
         "array<struct<license: string, bigrams: array<string>>>",
     )
-    telltales = _constant(
-        sorted({word for _, own in sets for word in _telltale_words(own, threshold)}),
-        "array<string>",
-    )
+    telltale = _any_of(pattern for _, own in sets for pattern in _telltales(own, threshold))
 
-    whole = text_of(text)
-    passages = F.concat(F.array(whole), *(F.split(whole, end) for end in _PASSAGE_ENDS))
-    wanted = F.when(F.arrays_overlap(_words(whole), telltales), F.array_distinct(passages))
-    worded = F.transform(wanted.otherwise(F.array()), _words)
-    suspects = F.filter(worded, lambda words: F.arrays_overlap(words, telltales))
-    matches = F.transform(
-        F.transform(suspects, _bigrams), lambda bigrams: _best_match(bigrams, known, threshold)
-    )
-    return with_fields(documents, _once(F.array_compact(matches), _summary))
+    def matches(folded: Column) -> Column:
+        passages = F.concat(F.array(folded), *(F.split(folded, end) for end in _PASSAGE_ENDS))
+        wanted = F.when(folded.rlike(telltale), F.array_distinct(passages)).otherwise(F.array())
+        suspects = F.transform(F.filter(wanted, lambda passage: passage.rlike(telltale)), _words)
+        bigrams = F.transform(suspects, _bigrams)
+        return F.array_compact(F.transform(bigrams, lambda own: _best_match(own, known, threshold)))
+
+    return with_fields(documents, _once(_once(_folded(text_of(text)), matches), _summary))
