@@ -19,7 +19,7 @@ from lossloom.workspace import checkpointed
 
 # Every task of a fit ships histograms or a gradient whose size does not depend on its rows, so
 # the tasks grow with the root of the rows, until each has as many as sit comfortably in its cache.
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 500_000
 
 ROW_COLUMNS = ("id", "loss", "part", "fold")
