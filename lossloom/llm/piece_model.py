@@ -12,6 +12,7 @@ from lossloom.errors import InputError
 from lossloom.llm.arrays import offsets_of
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
+_NEVER_UTF8 = b"\xff"
 
 # Protocol buffers merge when they are joined. This one resets a model's normaliser: no character
 # map, no marker put in front, no white space removed.
@@ -62,17 +63,20 @@ class PieceModel:
             if self._whole.is_byte(number):
                 inside.append(bytes.fromhex(piece[3:5]))
                 leading.append(b"")
+            elif self._whole.is_control(number):
+                inside.append(_NEVER_UTF8)
+                leading.append(b"")
             else:
-                is_special = self._whole.is_control(number) or self._whole.is_unknown(number)
-                inside.append(alone if is_special else piece.replace(MARKER, " ").encode())
+                is_unknown = self._whole.is_unknown(number)
+                inside.append(alone if is_unknown else piece.replace(MARKER, " ").encode())
                 leading.append(alone)
         return pa.array(inside, pa.binary()), leading
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids: the pieces' surfaces, end to end.
 
-        Lists that start with a byte or an invisible piece, or that hold broken UTF-8, follow rules
-        of their own and are left to the library.
+        Lists that start with a byte or an invisible piece, or that hold a control id or broken
+        UTF-8, follow rules of their own and are left to the library.
         """
         inside, leading = self._surfaces
         flat = ids.flatten()

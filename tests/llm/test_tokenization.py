@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -43,6 +43,7 @@ def test_ids_and_texts_are_the_librarys_with_any_table_size(spark, library, tabl
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([28705, 31999]), max_size=6)))
+@example([[0, 197, 1, 131]])
 def test_any_ids_decode_as_in_the_library(serialized, library, lists):
     found = loaded(serialized).decode(pa.array(lists, pa.list_(pa.int32())))
     assert found == [library.decode(ids) or "" for ids in lists]
