@@ -1,8 +1,13 @@
 """A convolutional text classifier in NumPy, after Kim, "Convolutional Neural Networks for Sentence
-Classification" (2014): embeddings, filters of several widths, max pooling and a logistic output."""
+Classification" (2014): embeddings, filters of several widths, max pooling and a logistic output.
+
+Each filter keeps its few strongest responses, the k-max pooling of Kalchbrenner et al. (2014), so
+the network can tell one stray word in a long text from several.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -12,12 +17,13 @@ from lossloom.llm.arrays import offsets_of, sigmoid
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The network's shape, and how it is trained. ``filters`` is per width."""
+    """The network's shape and its training. ``filters`` is per width, ``maxima`` per filter."""
 
     slots: int = 1 << 18
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    maxima: int = 3
     epochs: int = 3
     min_steps: int = 400
     batch_texts: int = 32
@@ -27,6 +33,27 @@ class NetworkSettings:
     seed: int = 1234
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Labelled texts. ``own_evidence`` is, word by word, what the text's own label added to that
+    word's evidence. Training takes it out, so that the text looks as a new one would."""
+
+    texts: Sequence[np.ndarray]
+    own_evidence: Sequence[np.ndarray]
+    labels: np.ndarray
+    weights: np.ndarray
+
+    def batch(self, places: np.ndarray) -> Self:
+        """The chosen examples, with weights that add up to one on average."""
+        return replace(
+            self,
+            texts=[self.texts[place] for place in places],
+            own_evidence=[self.own_evidence[place] for place in places],
+            labels=self.labels[places],
+            weights=self.weights[places] / self.weights.mean() / len(places),
+        )
+
+
 class TextNetwork:
     """A text is an array of embedding rows. Row 0 stays zero, for padding and unknown words.
 
@@ -35,82 +62,92 @@ class TextNetwork:
 
     def __init__(self, settings: NetworkSettings, evidence: np.ndarray):
         """``evidence`` says for each row how surely its word marks class 1, from 0 to 1. It starts
-        as the first dimension, read by the first filter, so that few examples suffice.
-
-        Its columns leave out one text of class 0, one of class 1, and none. A training text sees
-        the evidence without its own label in it, as a new text will.
-        """
+        as the first dimension, read by the first filter, so that few examples suffice."""
         random = np.random.default_rng(settings.seed)
         self.settings, self._span = settings, max(settings.widths)
         shape = len(evidence), settings.dimensions
         self.embeddings = random.normal(0, 0.05, shape).astype(np.float32)
-        self.embeddings[:, 0] = evidence[:, 2]
-        self._own_part = (evidence[:, 2:] - evidence[:, :2]).astype(np.float32)
+        self.embeddings[:, 0] = evidence
         self.embeddings[0] = 0
 
         widths = np.repeat(settings.widths, settings.filters)
         self._mask = np.repeat(np.arange(self._span), settings.dimensions) < widths[:, None]
         self.filters = random.normal(0, 0.1, self._mask.shape).astype(np.float32)
         self.filter_biases = np.zeros(len(widths))
-        self.output = random.normal(0, 0.1, len(widths))
+        output = random.normal(0, 0.1, (len(widths), 1))
+        self.filters[0, 0] = output[0] = 3
+        self.output = output.repeat(settings.maxima, 1) / settings.maxima
         self.bias = np.array([-3.0])
-        self.filters[0, 0] = self.output[0] = 3
 
-    def _convolved(self, texts: Sequence[np.ndarray], labels: np.ndarray | None):
-        """The rows and inputs of every window, each filter's response, and each text's windows.
+    def _windows(self, texts: Sequence[np.ndarray], own_evidence: Sequence[np.ndarray] = ()):
+        """The rows and the inputs of every window, and which windows are each text's.
 
-        Windows start at every word and once after the last, so an empty text has one too.
+        Windows start at every word and a few times after the last, so even an empty text has one
+        for each maximum.
         """
-        padding = np.zeros(self._span, np.int32)
-        laid_out = np.concatenate([part for text in texts for part in (text, padding)])
-        lengths = [len(text) + self._span for text in texts]
-        embedded = self.embeddings.take(laid_out, axis=0)
-        if labels is not None:
-            embedded[:, 0] -= self._own_part[laid_out, np.repeat(labels, lengths)]
-        rows, step = sliding_window_view(laid_out, self._span), self.settings.dimensions
-        inputs = sliding_window_view(embedded.ravel(), self._span * step)[::step].copy()
-        starts = offsets_of(lengths).tolist()
-        windows = [slice(start, start + len(text) + 1) for start, text in zip(starts, texts)]
-        return rows, inputs, (self.filters * self._mask) @ inputs.T, windows
+        spare, step = self.settings.maxima, self.settings.dimensions
+        padding = np.zeros(spare + self._span - 1, np.int8)
 
-    def _head(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum(strongest + self.filter_biases, 0)
-        return pooled, sigmoid(pooled @ self.output + self.bias)
+        def laid_out(parts: Sequence[np.ndarray]) -> np.ndarray:
+            return np.concatenate([piece for part in parts for piece in (part, padding)])
+
+        rows = laid_out(texts)
+        embedded = self.embeddings.take(rows, axis=0)
+        if own_evidence:
+            embedded[:, 0] -= laid_out(own_evidence)
+        inputs = sliding_window_view(embedded.ravel(), self._span * step)[::step].copy()
+        starts = offsets_of([len(text) + len(padding) for text in texts]).tolist()
+        windows = [slice(start, start + len(text) + spare) for start, text in zip(starts, texts)]
+        return sliding_window_view(rows, self._span), inputs, windows
+
+    def _forward(self, inputs: np.ndarray, windows: Sequence[slice]):
+        """By text, filter and rank, the winning windows and their activations; then the output."""
+        responses = (self.filters * self._mask) @ inputs.T
+        shape, each_filter = (len(windows), *self.output.shape), np.arange(len(responses))
+        winners, strongest = np.empty(shape, np.int64), np.empty(shape)
+        for rank in range(self.settings.maxima):
+            best = np.array([own.start + responses[:, own].argmax(1) for own in windows])
+            winners[..., rank], strongest[..., rank] = best, responses[each_filter, best]
+            responses[each_filter, best] = -np.inf
+        pooled = np.maximum(strongest + self.filter_biases[:, None], 0)
+        return winners, pooled, sigmoid((pooled * self.output).sum((1, 2)) + self.bias)
 
     def probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of class 1 for each whole text."""
-        _, _, responses, windows = self._convolved(texts, None)
-        return self._head(np.array([responses[:, own].max(1) for own in windows]))[1]
+        _, inputs, windows = self._windows(texts)
+        return self._forward(inputs, windows)[-1]
 
     def dense_parameters(self) -> list[np.ndarray]:
         """All parameters but the embeddings."""
         return [self.filters, self.filter_biases, self.output, self.bias]
 
-    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray):
+    def gradients(self, batch: Examples):
         """Of the weighted log loss: one gradient per dense parameter, then the embedding rows that
         won a pooling and a gradient for each."""
-        rows, inputs, responses, windows = self._convolved(texts, labels)
-        winners = np.array([own.start + responses[:, own].argmax(1) for own in windows])
-        pooled, predicted = self._head(responses[np.arange(len(responses)), winners])
-        errors = weights * (predicted - labels)
-        at_filters = errors[:, None] * self.output * (pooled > 0)
-        of_filters = np.einsum("tf,tfi->fi", at_filters, inputs[winners]) * self._mask
-        dense = [of_filters, at_filters.sum(0), errors @ pooled, errors.sum(keepdims=True)]
-        of_inputs = at_filters[:, :, None] * (self.filters * self._mask)
+        rows, inputs, windows = self._windows(batch.texts, batch.own_evidence)
+        winners, pooled, predicted = self._forward(inputs, windows)
+        errors = batch.weights * (predicted - batch.labels)
+        at_maxima = errors[:, None, None] * self.output * (pooled > 0)
+        dense = [
+            np.einsum("tfk,tfki->fi", at_maxima, inputs[winners]) * self._mask,
+            at_maxima.sum((0, 2)),
+            np.einsum("t,tfk->fk", errors, pooled),
+            errors.sum(keepdims=True),
+        ]
+        of_inputs = at_maxima[..., None] * (self.filters * self._mask)[:, None]
         return dense, rows[winners].ravel(), of_inputs.reshape(-1, self.settings.dimensions)
 
-    def train(self, texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> None:
+    def train(self, examples: Examples) -> None:
         """Mini-batch Adam on the dense parameters. The embeddings take plain gradient steps, which
         keep a rare word from learning its few documents by heart."""
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
-        steps = max(settings.min_steps, settings.epochs * len(texts) // settings.batch_texts)
-        rounds = steps * settings.batch_texts // len(texts) + 1
-        order = np.concatenate([random.permutation(len(texts)) for _ in range(rounds)])
-        shares = weights / weights.mean() / settings.batch_texts
+        count = len(examples.texts)
+        steps = max(settings.min_steps, settings.epochs * count // settings.batch_texts)
+        passes = steps * settings.batch_texts // count + 1
+        order = np.concatenate([random.permutation(count) for _ in range(passes)])
         moments = [np.zeros((2, *own.shape)) for own in self.dense_parameters()]
         for step, batch in enumerate(order[: steps * settings.batch_texts].reshape(steps, -1), 1):
-            chosen = [texts[place] for place in batch]
-            dense, rows, of_rows = self.gradients(chosen, labels[batch], shares[batch])
+            dense, rows, of_rows = self.gradients(examples.batch(batch))
             fading = min(1.0, 2 * (1 - step / steps))
             np.subtract.at(self.embeddings, rows, fading * settings.embedding_step_size * of_rows)
             self.embeddings[0] = 0

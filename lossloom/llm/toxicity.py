@@ -3,17 +3,18 @@
 The network is fitted on a bounded sample. Scores and thresholds cover all rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossloom.llm.arrays import each_list, lists_of, sorted_distinct
+from lossloom.llm.arrays import each_list, lists_of, records_of
 from lossloom.llm.examples import SampleBound, labelled_sample, usable_labels
 from lossloom.llm.frames import named, per_text, unused_name, with_fields
-from lossloom.llm.text_network import NetworkSettings, TextNetwork
+from lossloom.llm.text_network import Examples, NetworkSettings, TextNetwork
 from lossloom.llm.words import PUNCTUATION, Words
 from lossloom.operators.joins import measured
 from lossloom.workspace import Scratch
@@ -21,13 +22,13 @@ from lossloom.workspace import Scratch
 DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 1000
 _MIN_WORD_DOCUMENTS = 2
-_STANDARD_ERRORS = 3.0
+_STANDARD_ERRORS = 2.0
 _STEM_BYTES = (4, 6)
 
 
 def _forms(words: Words) -> np.ndarray:
     """A row of hashes for the words, all positive, and a row of negative ones per stem length."""
-    stems = (words.stem_hashes(length) | 1 << 63 for length in _STEM_BYTES)
+    stems = ((words.stem_hashes(length) + length) | 1 << 63 for length in _STEM_BYTES)
     return np.array([words.hashes >> 1, *stems]).view(np.int64)
 
 
@@ -42,12 +43,15 @@ class HashedWords:
     owners: np.ndarray
     rows: np.ndarray
 
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words in each text, and all their rows; 0 for an unknown word."""
-        words = Words(texts, PUNCTUATION, lower=True)
-        forms = _forms(words)
+    def rows_of(self, forms: np.ndarray) -> np.ndarray:
+        """The row of each form; 0 for an unknown one."""
         slots = forms % len(self.owners)
-        return words.counts, np.where(self.owners[slots] == forms, self.rows[slots], 0).max(0)
+        return np.where(self.owners[slots] == forms, self.rows[slots], 0)
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """For each text, the row of each word's most telling form."""
+        words = Words(texts, PUNCTUATION, lower=True)
+        return np.split(self.rows_of(_forms(words)).max(0), words.offsets[1:-1])
 
 
 @dataclass(frozen=True)
@@ -65,8 +69,7 @@ class ToxicityModel:
         shipped = documents.sparkSession.sparkContext.broadcast(self)
 
         def scores(texts: list[bytes]) -> Sequence:
-            counts, rows = shipped.value.words.encode(texts)
-            return [shipped.value.network.probabilities(np.split(rows, np.cumsum(counts))[:-1])]
+            return [shipped.value.network.probabilities(shipped.value.words.encode(texts))]
 
         return with_fields(documents, per_text(scores, "score double", text, batch_bytes=1 << 17))
 
@@ -75,41 +78,70 @@ def _toxic_labels(labels: DataFrame, label: str, id_column: str) -> DataFrame:
     return usable_labels(labels, named(label).try_cast("int") > 0, id_column)
 
 
-def _distinct_forms(texts: list[bytes]) -> Sequence:
+def _votes(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text: its words' forms, the distinct ones, and how many votes it gives to each.
+
+    Votes grow with the logarithm of a form's uses. They are whole quarters, so that their sums are
+    exact in any order.
+    """
     words = Words(texts, PUNCTUATION, lower=True)
-    sets = [sorted_distinct(own.ravel()) for own in np.split(_forms(words), words.offsets[1:-1], 1)]
-    return [lists_of([len(own) for own in sets], np.concatenate(sets))]
+    for forms in np.split(_forms(words), words.offsets[1:-1], 1):
+        distinct, uses = np.unique(forms, return_counts=True)
+        yield forms, distinct, np.round(4 * np.log2(1 + uses)) / 4
+
 
+def _listed_votes(texts: list[bytes]) -> Sequence:
+    _, forms, votes = zip(*_votes(texts))
+    records = records_of(form=np.concatenate(forms), votes=np.concatenate(votes))
+    return [lists_of([len(own) for own in forms], records)]
 
-def _share_at_least(hits: Column, trials: Column) -> Column:
-    """The lower end of Wilson's confidence interval for a share."""
+
+def _excess[T: (Column, np.ndarray)](toxic: T, clean: T, base: float) -> T:
+    """How far the toxic share of votes surely is from ``base`` towards 1, by Wilson's interval."""
     squared = _STANDARD_ERRORS**2
-    margin = _STANDARD_ERRORS * F.sqrt(hits * (trials - hits) / trials + squared / 4)
-    return (hits + squared / 2 - margin) / (trials + squared)
+    margin = _STANDARD_ERRORS * (toxic * clean / (toxic + clean) + squared / 4) ** 0.5
+    return ((toxic + squared / 2 - margin) / (toxic + clean + squared) - base) / (1 - base)
 
 
-def _vocabulary(sample: DataFrame, slots: int) -> tuple[HashedWords, np.ndarray]:
-    """Give slots to the sample's telling words and stems, then to its frequent words.
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The chosen forms, and per row the votes of the sample's ``toxic`` and ``clean`` texts."""
 
-    Also returns each row's evidence: how far its documents are surely more often toxic than all
-    are.
-    """
+    words: HashedWords
+    toxic: np.ndarray
+    clean: np.ndarray
+    base: float
+
+    def evidence(self, rows: np.ndarray, label: int = 0, without: np.ndarray | int = 0):
+        """How surely each row marks a toxic text, ``without`` some votes for one label."""
+        toxic, clean = self.toxic[rows] - label * without, self.clean[rows] - (1 - label) * without
+        return _excess(toxic, clean, self.base).clip(0)
+
+    def examples(self, texts: list[bytes], labels: pa.Array) -> Sequence:
+        """The rows of each sampled text's words, and the evidence that they owe to that text."""
+        encoded, owed, by_row = [], [], np.zeros(len(self.toxic), np.float32)
+        for (forms, distinct, votes), label in zip(_votes(texts), labels.to_pylist()):
+            rows = self.words.rows_of(distinct)
+            rows, votes = rows[rows > 0], votes[rows > 0]
+            by_row[rows] = self.evidence(rows) - self.evidence(rows, label, votes)
+            encoded.append(self.words.rows_of(forms).max(0))
+            owed.append(by_row[encoded[-1]])
+        counts = [len(own) for own in encoded]
+        return [lists_of(counts, np.concatenate(parts)) for parts in (encoded, owed)]
+
+
+def _vocabulary(sample: DataFrame, slots: int) -> _Vocabulary:
+    """Give slots to the sample's telling words and stems, then to its frequent words."""
     base = sample.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0] or 0.5
-    listed = per_text(_distinct_forms, "forms array<long>", "text")["forms"].alias("forms")
-    uses = sample.select("label", listed).select("label", F.explode("forms").alias("form"))
-    toxic, documents = F.sum("label"), F.count("*")
-
-    def evidence(hits: Column, trials: Column) -> Column:
-        return F.greatest((_share_at_least(hits, trials) - base) / (1 - base), F.lit(0.0))
-
-    others = F.greatest(documents - 1, F.lit(1))
-    variants = {
-        "without_clean": evidence(F.least(toxic, others), others),
-        "without_toxic": evidence(F.greatest(toxic - 1, F.lit(0)), others),
-        "evidence": evidence(toxic, documents),
-    }
-    measures = (column.alias(name) for name, column in variants.items())
-    counted = uses.groupBy("form").agg(documents.alias("documents"), *measures)
+    listed = per_text(_listed_votes, "forms array<struct<form: long, votes: double>>", "text")
+    uses = sample.select("label", listed["forms"].alias("forms")).select("label", F.inline("forms"))
+    toxic, clean = F.expr("sum(votes * label)"), F.expr("sum(votes * (1 - label))")
+    counted = uses.groupBy("form").agg(
+        F.count("*").alias("documents"),
+        toxic.alias("toxic"),
+        clean.alias("clean"),
+        F.greatest(_excess(toxic, clean, base), F.lit(0.0)).alias("evidence"),
+    )
     useful = counted.where(f"documents >= {_MIN_WORD_DOCUMENTS} AND (form >= 0 OR evidence > 0)")
     ranked = useful.orderBy(F.desc("evidence"), F.desc("documents"), "form")
     best = ranked.limit(slots // 8).toArrow()
@@ -118,8 +150,9 @@ def _vocabulary(sample: DataFrame, slots: int) -> tuple[HashedWords, np.ndarray]
     winners = np.sort(np.unique(forms % slots, return_index=True)[1])[::-1]
     words, taken = HashedWords(np.zeros(slots, np.int64), np.zeros(slots, np.int32)), forms[winners]
     words.owners[taken % slots], words.rows[taken % slots] = taken, np.arange(len(taken)) + 1
-    columns = [np.append(0.0, best[name].to_numpy()[winners]) for name in variants]
-    return words, np.column_stack(columns)
+    # Row 0 stands for all unknown words, and gets a single clean vote.
+    toxic_votes, clean_votes = (best[name].to_numpy()[winners] for name in ("toxic", "clean"))
+    return _Vocabulary(words, np.append(0.0, toxic_votes), np.append(1.0, clean_votes), base)
 
 
 def fit_toxicity(
@@ -140,17 +173,20 @@ def fit_toxicity(
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         known = _toxic_labels(labels, label, id_column)
         sample = labelled_sample(documents, known, bound, id_column, text, scratch)
-        words, evidence = _vocabulary(sample, settings.slots)
-        encoded = per_text(
-            lambda texts: [lists_of(*words.encode(texts))], "rows array<int>", "text"
-        )
-        examples = with_fields(sample, encoded).drop("text").toArrow().sort_by("draw")
-
-    network = TextNetwork(settings, evidence)
-    if len(examples):
-        targets, weights = examples["label"].to_numpy(), examples["weight"].to_numpy()
-        network.train(each_list(examples["rows"]), targets, weights)
-    return ToxicityModel(words, network)
+        vocabulary = _vocabulary(sample, settings.slots)
+        schema = "rows array<int>, own_evidence array<float>"
+        encoded = per_text(vocabulary.examples, schema, "text", F.col("label"))
+        table = with_fields(sample, encoded).drop("text").toArrow()
+
+    network = TextNetwork(settings, vocabulary.evidence(np.arange(len(vocabulary.toxic))))
+    if len(table):
+        # Only the views of the lists are put in order, so the sample is held once.
+        order = np.argsort(table["draw"].to_numpy())
+        lists = (each_list(table[name]) for name in ("rows", "own_evidence"))
+        texts, own_evidence = ([own[place] for place in order] for own in lists)
+        targets, weights = (table[name].to_numpy()[order] for name in ("label", "weight"))
+        network.train(Examples(texts, own_evidence, targets, weights))
+    return ToxicityModel(vocabulary.words, network)
 
 
 def calibrate_thresholds(

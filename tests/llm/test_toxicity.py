@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossloom.llm.examples import SampleBound, labelled_sample, usable_labels
-from lossloom.llm.text_network import NetworkSettings, TextNetwork
+from lossloom.llm.text_network import Examples, NetworkSettings, TextNetwork
 from lossloom.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic
 from lossloom.operators.small_tables import small_table
 from lossloom.workspace import Scratch
@@ -18,9 +18,7 @@ def labels_of(spark, rows):
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(1)
-    network = TextNetwork(
-        NetworkSettings(dimensions=3, filters=2), chance.random((9, 1)).repeat(3, 1)
-    )
+    network = TextNetwork(NetworkSettings(dimensions=3, filters=2), chance.random(9))
     network.embeddings = network.embeddings.astype(float)
     network.filters = network.filters.astype(float) / 3
     network.filter_biases += 0.1
@@ -29,7 +27,8 @@ def test_gradients_match_finite_differences():
     def loss() -> float:
         return -np.log(np.abs(1 - labels - network.probabilities(texts))).sum()
 
-    dense, rows, of_rows = network.gradients(texts, labels, np.ones(3))
+    nothing_owed = [np.zeros(len(text)) for text in texts]
+    dense, rows, of_rows = network.gradients(Examples(texts, nothing_owed, labels, np.ones(3)))
     of_embeddings = np.zeros_like(network.embeddings)
     np.add.at(of_embeddings, rows, of_rows)
     parameters = [*network.dense_parameters(), network.embeddings[1:]]
@@ -63,6 +62,19 @@ def test_words_and_phrases_are_learnt_and_found_anywhere_in_a_text(spark):
     assert dict(found)[None] == dict(found)[""] < 0.5
 
 
+def test_one_stray_word_is_told_from_several(spark):
+    # A made-up word that is harmless once and an insult when it keeps coming.
+    def text(it: int) -> str:
+        return " grobnik ".join(prose(9 * it + part, 12, 300) for part in range((1, 2, 4)[it % 3]))
+
+    rows = [(it, text(it)) for it in range(600)]
+    labels = labels_of(spark, [(it, int(it % 3 == 2)) for it in range(300)])
+    scored = fit_toxicity(documents(spark, rows), labels).score(documents(spark, rows[300:]))
+    assert_same_rows(
+        scored.select("doc_id", F.col("score") >= 0.5), [(it, it % 3 == 2) for it, _ in rows[300:]]
+    )
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels_of(spark, []))
     assert model.score(documents(spark, [])).collect() == []
