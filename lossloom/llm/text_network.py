@@ -14,6 +14,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from lossloom.llm.arrays import offsets_of, sigmoid
 
+# A longer text is convolved this many windows at a time, which takes about 15 MB.
+STRETCH_WORDS = 1 << 16
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -100,8 +103,8 @@ class TextNetwork:
         windows = [slice(start, start + len(text) + spare) for start, text in zip(starts, texts)]
         return sliding_window_view(rows, self._span), inputs, windows
 
-    def _forward(self, inputs: np.ndarray, windows: Sequence[slice]):
-        """By text, filter and rank, the winning windows and their activations; then the output."""
+    def _pooled(self, inputs: np.ndarray, windows: Sequence[slice]):
+        """By text, filter and rank: the winning windows, and their responses."""
         responses = (self.filters * self._mask) @ inputs.T
         shape, each_filter = (len(windows), *self.output.shape), np.arange(len(responses))
         winners, strongest = np.empty(shape, np.int64), np.empty(shape)
@@ -109,13 +112,30 @@ class TextNetwork:
             best = np.array([own.start + responses[:, own].argmax(1) for own in windows])
             winners[..., rank], strongest[..., rank] = best, responses[each_filter, best]
             responses[each_filter, best] = -np.inf
-        pooled = np.maximum(strongest + self.filter_biases[:, None], 0)
-        return winners, pooled, sigmoid((pooled * self.output).sum((1, 2)) + self.bias)
+        return winners, strongest
+
+    def _pooled_in_stretches(self, text: np.ndarray) -> np.ndarray:
+        """One text's strongest responses, merged from those of its stretches."""
+        found = []
+        for start in range(0, len(text) + 1, STRETCH_WORDS):
+            end = start + STRETCH_WORDS
+            _, inputs, to_the_end = self._windows([text[start : end + self._span - 1]])
+            windows = to_the_end if end > len(text) else [slice(0, STRETCH_WORDS)]
+            found.append(self._pooled(inputs, windows)[1][0])
+        return -np.sort(-np.hstack(found))[:, : self.settings.maxima]
+
+    def _head(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        active = np.maximum(strongest + self.filter_biases[:, None], 0)
+        return active, sigmoid((active * self.output).sum((1, 2)) + self.bias)
 
     def probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of class 1 for each whole text."""
-        _, inputs, windows = self._windows(texts)
-        return self._forward(inputs, windows)[-1]
+        if max(map(len, texts)) > STRETCH_WORDS:
+            strongest = np.array([self._pooled_in_stretches(text) for text in texts])
+        else:
+            _, inputs, windows = self._windows(texts)
+            _, strongest = self._pooled(inputs, windows)
+        return self._head(strongest)[1]
 
     def dense_parameters(self) -> list[np.ndarray]:
         """All parameters but the embeddings."""
@@ -125,13 +145,14 @@ class TextNetwork:
         """Of the weighted log loss: one gradient per dense parameter, then the embedding rows that
         won a pooling and a gradient for each."""
         rows, inputs, windows = self._windows(batch.texts, batch.own_evidence)
-        winners, pooled, predicted = self._forward(inputs, windows)
+        winners, strongest = self._pooled(inputs, windows)
+        active, predicted = self._head(strongest)
         errors = batch.weights * (predicted - batch.labels)
-        at_maxima = errors[:, None, None] * self.output * (pooled > 0)
+        at_maxima = errors[:, None, None] * self.output * (active > 0)
         dense = [
             np.einsum("tfk,tfki->fi", at_maxima, inputs[winners]) * self._mask,
             at_maxima.sum((0, 2)),
-            np.einsum("t,tfk->fk", errors, pooled),
+            np.einsum("t,tfk->fk", errors, active),
             errors.sum(keepdims=True),
         ]
         of_inputs = at_maxima[..., None] * (self.filters * self._mask)[:, None]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lossloom.llm import text_network
 from lossloom.llm.examples import SampleBound, labelled_sample, usable_labels
 from lossloom.llm.text_network import Examples, NetworkSettings, TextNetwork
 from lossloom.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic
@@ -39,6 +40,15 @@ def test_gradients_match_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
+def test_a_text_scores_the_same_in_stretches_as_at_once(monkeypatch):
+    chance = np.random.default_rng(2)
+    network = TextNetwork(NetworkSettings(), chance.random(500) / 3)
+    texts = [chance.integers(0, 500, size) for size in (0, 1, 15, 16, 17, 18, 32, 33, 200)]
+    at_once = network.probabilities(texts)
+    monkeypatch.setattr(text_network, "STRETCH_WORDS", 16)
+    assert network.probabilities(texts) == pytest.approx(at_once, rel=1e-5)
+
+
 def test_words_and_phrases_are_learnt_and_found_anywhere_in_a_text(spark):
     # Made-up insults: one word, and a phrase whose words are harmless in the other order.
     inserts = ["Grobnik!", "sour turnip", "turnip sour", "turnip", "sour", ""]
