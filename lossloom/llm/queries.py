@@ -60,7 +60,6 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         _list_digest("item_ids").alias("items_sha256"),
         "contaminated",
-        "longest_match",
     )
 
 
