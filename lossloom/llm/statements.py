@@ -65,7 +65,8 @@ FROM texts LEFT JOIN totals USING (id)
 URL_VERDICTS_SQL = f"""
 WITH rules(host, path, verdict) AS (VALUES {", ".join(map(repr, URL_RULES))}),
 addresses AS (
-    SELECT page_id, {_lower_ascii("parts.host")} AS host, parts.path AS path
+    SELECT page_id, {_lower_ascii("parts.host")} AS host, parts.path AS path,
+           row_number() OVER () AS place
     FROM (
         SELECT page_id,
                regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts
@@ -76,7 +77,7 @@ SELECT page_id, addresses.host, addresses.path, rules.host || rules.path AS rule
        coalesce(verdict, 'allow') AS verdict
 FROM addresses LEFT JOIN rules
   ON ends_with('.' || addresses.host, '.' || rules.host) AND starts_with(addresses.path, rules.path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY place ORDER BY length(rule) DESC) = 1
 """
 
 NEAR_DUPLICATE_CLASSES_SQL = f"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lossloom.errors import InputError
 from lossloom.llm.frames import named, text_of
 from lossloom.operators.ranking import running_totals
-from lossloom.workspace import checkpointed
+from lossloom.workspace import Scratch, checkpointed
 
 VERDICTS = ("allow", "block")
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
@@ -83,6 +83,14 @@ def _stack_tops(intervals: DataFrame) -> DataFrame:
     return tops.select("key", F.struct("rule").alias("top"))
 
 
+def _probes(addresses: DataFrame, deepest: int) -> DataFrame:
+    """A URL's ``key`` under its host and under each parent domain that a rule could name."""
+    labels = _reversed_labels("host")
+    depths = F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest))))
+    key = _key(F.slice(labels, 1, F.col("depth")), "path")
+    return addresses.withColumn("depth", depths).withColumn("key", key).drop("depth")
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -98,9 +106,9 @@ def judge_urls(
     then ``block``. Where none fits, ``rule`` is null and the verdict is ``default``.
 
     The host follows the first ``://`` and has A to Z lower-cased; the path ends before ``?`` or
-    ``#``. Both are empty if the URL is null or has no ``://``. Rows equal in id, host and path give
-    one row, and a null id is an id like any other. Other columns are ignored. A rule without a path
-    covers its whole host; one without a host or a known verdict is ignored.
+    ``#``. Both are empty if the URL is null or has no ``://``. Every row gets a row, also if it is
+    repeated or its id is repeated or null. Other columns are ignored. A rule without a path covers
+    its whole host; one without a host or a known verdict is ignored.
     """
     if default not in VERDICTS:
         raise InputError(f"The default verdict must be one of {VERDICTS}")
@@ -108,20 +116,18 @@ def judge_urls(
     deepest = intervals.agg(F.max("rule.labels")).first()[0] or 1
 
     addresses = pages.select(
+        F.monotonically_increasing_id().alias("row"),
         named(id_column).alias("id"),
         _lower_ascii(F.regexp_extract(text_of(url), _URL_PARTS, 1)).alias("host"),
         F.regexp_extract(text_of(url), _URL_PARTS, 2).alias("path"),
     )
-    # A URL is looked up under its host and each parent domain that a rule could name.
-    labels = _reversed_labels("host")
-    depths = F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest))))
-    probes = addresses.withColumn("depth", depths).select(
-        "id", "host", "path", _key(F.slice(labels, 1, F.col("depth")), "path").alias("key")
-    )
-    # Interval ends have no host, so they sort before the URLs with the same key.
-    merged = probes.unionByName(_stack_tops(intervals), allowMissingColumns=True)
-    swept = _carried_forward(merged, ["key", "host", "id"], "top").where(F.col("host").isNotNull())
-    decided = swept.groupBy("id", "host", "path").agg(F.max("top.rule").alias("winner"))
+    with Scratch(pages.sparkSession, "url-filters") as scratch:
+        # Once written, the row numbers cannot change when a task is retried.
+        probes = _probes(scratch.staged(addresses), deepest)
+        # Interval ends have no row, so they sort before the URLs with the same key.
+        merged = probes.unionByName(_stack_tops(intervals), allowMissingColumns=True)
+        swept = _carried_forward(merged, ["key", "row"], "top").where(F.isnotnull("row"))
+    decided = swept.groupBy(*addresses.columns).agg(F.max("top.rule").alias("winner"))
     return decided.select(
         F.col("id").alias(id_column),
         "host",

@@ -44,7 +44,7 @@ def odd_corpus(tmp_path_factory) -> str:
     tables = {
         "documents": {"doc_id": range(len(TEXTS)), "text": TEXTS},
         "benchmark": {"item_id": range(9, 9 + len(ITEMS)), "text": ITEMS},
-        "pages": {"page_id": range(len(URLS)), "url": URLS},
+        "pages": {"page_id": [it // 2 or None for it in range(len(URLS))] * 2, "url": URLS * 2},
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")

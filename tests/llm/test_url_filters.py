@@ -47,6 +47,7 @@ def test_odd_rules_and_repeated_rows(spark):
     assert_same_rows(
         judged(spark, pages, rules),
         [
+            (1, "x.org", "", "x.org", "block"),
             (1, "x.org", "", "x.org", "block"),
             (None, "y.com", "/", None, "allow"),
             (None, "y.net", "/", None, "allow"),
@@ -54,6 +55,12 @@ def test_odd_rules_and_repeated_rows(spark):
     )
 
 
+def test_pages_that_differ_only_after_the_path_stay_apart(spark):
+    pages = [(None, f"h://x.org/a?page={it}") for it in range(300)]
+    found = judged(spark, pages, [("org", "/a", "block")])
+    assert_same_rows(found, [(None, "x.org", "/a", "org/a", "block")] * 300)
+
+
 def test_empty_tables(spark):
     assert judged(spark, [], [("a", "/", "block")]).collect() == []
     assert_same_rows(judged(spark, [(1, "h://a/")], []), [(1, "a", "/", None, "allow")])
