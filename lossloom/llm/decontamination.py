@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from lossloom.llm.frames import (
     with_fields,
 )
 from lossloom.llm.suffix_automaton import SuffixAutomaton
+from lossloom.llm.window_filter import WindowFilter
 from lossloom.llm.words import PUNCTUATION, Words
 from lossloom.operators.joins import measured
 from lossloom.operators.ranking import running_totals
@@ -36,6 +38,7 @@ _FINDINGS = (
 )
 _HITS = "struct<start: array<int>, end: array<int>, item_ids: array<string>, longest_match: int>"
 _FILTER_SLOTS = 1 << 22
+AUTOMATA_PER_SCAN = 32
 
 
 @dataclass(frozen=True)
@@ -139,21 +142,35 @@ def _findings(items: DataFrame, text: str, earlier: Column, limits: Limits) -> C
     return per_text(scan, _FINDINGS, text, earlier)
 
 
+def _suspects(keyed: DataFrame, shards: Sequence[DataFrame], shard_bytes: int, window: int):
+    """The rows that may hold a window of any of the shards, found in one scan."""
+    # Prose has a window per six bytes, so half its size gives the filter three bytes for each.
+    windows = WindowFilter(window, len(shards) * shard_bytes // 2 + 1)
+    for shard in shards:
+        windows.add([item.text.encode() for item in shard.collect()])
+    shipped = keyed.sparkSession.sparkContext.broadcast(windows)
+    screened = per_text(lambda texts: [shipped.value.may_hit(texts)], "may_hit boolean", "text")
+    return with_fields(keyed, screened).where("may_hit").drop("may_hit")
+
+
 def _earlier_hits(
-    documents: DataFrame, shards: Sequence[DataFrame], limits: Limits, id_column: str, text: str
+    keyed: DataFrame, shards: Sequence[DataFrame], shard_bytes: int, limits: Limits
 ) -> DataFrame:
     """For the documents that any of the shards hits, a JSON list with each one's ``hits``."""
 
-    def hits_of(shard: DataFrame) -> DataFrame:
-        findings = _findings(shard, text, F.lit(""), limits).alias("it")
-        rows = documents.select(*document_key(id_column, text), findings).where("it.n_hit > 0")
+    def hits_of(suspects: DataFrame, shard: DataFrame) -> DataFrame:
+        findings = _findings(shard, "text", F.lit(""), limits).alias("it")
+        rows = suspects.select(*DOCUMENT_KEY, findings).where("it.n_hit > 0")
         hits = F.struct("it.spans.start", "it.spans.end", "it.item_ids", "it.longest_match")
         return rows.select(*DOCUMENT_KEY, hits.cast(_HITS).alias("hits"))
 
-    with Scratch(documents.sparkSession, "benchmark-hits") as scratch:
-        found = reduce(DataFrame.union, (scratch.staged(hits_of(shard)) for shard in shards))
+    with Scratch(keyed.sparkSession, "benchmark-hits") as scratch:
+        found = []
+        for group in batched(shards, AUTOMATA_PER_SCAN):
+            suspects = scratch.staged(_suspects(keyed, group, shard_bytes, limits.window_words))
+            found += [scratch.staged(hits_of(suspects, shard)) for shard in group]
         listed = F.to_json(F.collect_set("hits")).alias("hits")
-        return measured(found.groupBy(*DOCUMENT_KEY).agg(listed))
+        return measured(reduce(DataFrame.union, found).groupBy(*DOCUMENT_KEY).agg(listed))
 
 
 def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
@@ -188,8 +205,8 @@ def find_contamination(
     exclusive), ``item_ids`` (distinct, as sorted text), ``contaminated`` and ``clean_text``.
 
     One automaton holds ``automaton_bytes`` of item text, in about 80 times that much memory, and
-    needs no shuffle. A larger benchmark takes one scan per automaton, which passes on only its
-    hits.
+    needs no shuffle. A larger benchmark takes one more scan per ``AUTOMATA_PER_SCAN`` automata,
+    with a Bloom filter half the size of their text. They read only the documents that it passes.
 
     A null or empty text has no words and stays as it is. Every row is judged alone, so ids and
     repeated rows do not matter. Items without words match nothing, items without an id match but
@@ -203,7 +220,8 @@ def find_contamination(
     *others, last = _shards(items, automaton_bytes)
     rows, name, earlier = documents, unused_name(documents, "findings"), F.lit("")
     if others:
-        hits = _earlier_hits(documents, others, limits, id_column, text)
+        keyed = documents.select(*document_key(id_column, text), text_of(text).alias("text"))
+        hits = _earlier_hits(keyed, others, automaton_bytes, limits)
         rows, name = with_facts(documents, hits, id_column, text)
         earlier = F.col(name)["hits"]
     rows = rows.withColumn(name, _findings(last, text, earlier, limits))

@@ -41,11 +41,7 @@ _SET_KEY = ["high", "low"]
 
 
 def _shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
-    words = Words(texts, lower=True)
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    owners, places = enumerated(counts)
-    lengths = np.minimum(words.counts, width)[owners]
-    hashes = words.run_hashes(words.offsets[owners] + places, lengths)
+    counts, hashes = Words(texts, lower=True).window_hashes(width)
     return [sorted_distinct(own) for own in np.split(hashes, np.cumsum(counts))[:-1]]
 
 

@@ -84,3 +84,11 @@ class Words:
         """A signed 64-bit hash of each run of ``length`` words, at a cost free of that length."""
         sums, unshift = self._polynomial
         return mixed((sums[first + length] - sums[first]) * unshift[first]).view(np.int64)
+
+    def window_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many runs of ``width`` words each text has, and their hashes in order. A text with
+        fewer words, but not none, is one run."""
+        counts = np.maximum(self.counts - width + 1, self.counts > 0)
+        owners, places = enumerated(counts)
+        lengths = np.minimum(self.counts, width)[owners]
+        return counts, self.run_hashes(self.offsets[owners] + places, lengths)

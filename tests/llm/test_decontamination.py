@@ -3,9 +3,12 @@
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from lossloom.llm import decontamination
 from lossloom.llm.decontamination import Limits, find_contamination
 from lossloom.llm.suffix_automaton import SuffixAutomaton
+from lossloom.llm.window_filter import WindowFilter
 from lossloom.operators.small_tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same_rows, by_row, documents, prose, with_odd_rows
@@ -69,6 +72,47 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, automaton_b
     assert_same_rows(found.select(*COLUMNS), by_row(rows, expected))
 
 
+@given(
+    st.lists(st.text("aB ,", max_size=12), max_size=4),
+    st.lists(st.text("Ab .", max_size=20), max_size=6),
+    st.integers(1, 4),
+)
+def test_a_roomy_window_filter_passes_exactly_the_texts_with_a_window(items, texts, window):
+    def words(text: str) -> list[str]:
+        return text.lower().replace(",", " ").replace(".", " ").split()
+
+    automaton = SuffixAutomaton(list(enumerate(map(words, items))), window)
+    windows = WindowFilter(window, 4096)
+    windows.add([item.encode() for item in items])
+    passed = windows.may_hit([text.encode() for text in texts]).tolist()
+    assert passed == [any(automaton.occurrences(words(text))) for text in texts]
+
+
+def test_a_full_window_filter_passes_few_clean_texts():
+    windows = WindowFilter(13, 3 * 20_000)
+    windows.add([prose(0, 20_000).encode()])
+    assert windows.may_hit([prose(it, 500).encode() for it in range(1, 501)]).mean() < 0.03
+
+
+@pytest.mark.parametrize(("per_scan", "scans"), [(32, 2), (3, 3)])
+def test_many_automata_share_a_scan_of_the_documents(spark, monkeypatch, per_scan, scans):
+    monkeypatch.setattr(decontamination, "AUTOMATA_PER_SCAN", per_scan)
+    items = [(it, prose(it, 30)) for it in range(6)]
+    rows = list(enumerate(f"{prose(it, 20)} {prose(it + 2, 14)}" for it in range(10)))
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts):
+        reads.add(len(texts))
+        return texts
+
+    watched = documents(spark, rows).withColumn("text", counted.asNondeterministic()("text"))
+    found = find_contamination(watched, benchmark(spark, items), automaton_bytes=150)
+    expected = brute_force.contamination([text for _, text in rows], items)
+    assert_same_rows(found.select(*COLUMNS), by_row(rows, expected))
+    assert reads.value == scans * len(rows)
+
+
 def test_spans_go_if_they_are_long_or_cover_too_much(spark):
     items = benchmark(spark, [(1, "a b c d e"), (2, "x y")])
     rows = [(1, "É: A, b; c d! z z z z z z z x y"), (2, "z (x y)."), (3, "z"), (4, None)]
