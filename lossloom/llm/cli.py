@@ -12,10 +12,16 @@ from lossloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from lossloom.llm.licenses import scan_licenses
 from lossloom.llm.line_dedup import drop_common_lines
 from lossloom.llm.neighbours import build_index, nearest_neighbours
-from lossloom.llm.quality import fit_quality
+from lossloom.llm.quality import QualityModel, fit_quality
 from lossloom.llm.substring_dedup import remove_repeats
 from lossloom.llm.tokenization import decode, encode
-from lossloom.llm.toxicity import drop_toxic
+from lossloom.llm.toxicity import (
+    ToxicityModel,
+    calibrate_thresholds,
+    drop_toxic,
+    fit_toxicity,
+    flag_toxic,
+)
 from lossloom.llm.url_filters import judge_urls
 from lossloom.session import open_session
 from lossloom.sources.files import refuse_existing
@@ -46,6 +52,26 @@ def _grade(documents: DataFrame, ratings: DataFrame, min_grade: int = 1) -> Data
     return fit_quality(documents, ratings).score(documents, min_grade)
 
 
+def _fit_quality(documents: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Learn from the ratings, and save the model for score-quality."""
+    return fit_quality(documents, ratings).to_table(documents.sparkSession)
+
+
+def _score_quality(documents: DataFrame, model: DataFrame, min_grade: int = 1) -> DataFrame:
+    """Add each document's expected grade by a saved model, and whether it is selected."""
+    return QualityModel.from_table(model).score(documents, min_grade)
+
+
+def _fit_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Learn from the labels, and save the model for score-toxicity."""
+    return fit_toxicity(documents, labels).to_table(documents.sparkSession)
+
+
+def _score_toxicity(documents: DataFrame, model: DataFrame) -> DataFrame:
+    """Add each document's toxicity score by a saved model."""
+    return ToxicityModel.from_table(model).score(documents)
+
+
 _LIMITS = {"window_words": int, "span_words": int, "coverage_percent": int}
 _SHINGLES = {"similarity": float, "shingle_words": int}
 _COMMANDS = {
@@ -58,7 +84,13 @@ _COMMANDS = {
     "remove-repeats": _Command(remove_repeats, ["documents"], {"min_words": int}),
     "drop-common-lines": _Command(drop_common_lines, ["documents"], {"min_documents": int}),
     "drop-toxic": _Command(drop_toxic, ["documents", "labels"], {}),
+    "fit-toxicity": _Command(_fit_toxicity, ["documents", "labels"], {}),
+    "score-toxicity": _Command(_score_toxicity, ["documents", "model"], {}),
+    "calibrate": _Command(calibrate_thresholds, ["scored", "labels"], {"min_examples": int}),
+    "flag-toxic": _Command(flag_toxic, ["scored", "thresholds"], {}),
     "grade": _Command(_grade, ["documents", "ratings"], {"min_grade": int}),
+    "fit-quality": _Command(_fit_quality, ["documents", "ratings"], {}),
+    "score-quality": _Command(_score_quality, ["documents", "model"], {"min_grade": int}),
     "encode": _Command(encode, ["documents"], {"model_path": str}),
     "decode": _Command(decode, ["tokens"], {"model_path": str}),
 }

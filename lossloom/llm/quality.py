@@ -5,16 +5,18 @@ reaching a grade can never be below that of reaching a higher one.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from typing import Self
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossloom.llm.arrays import enumerated, lists_of, mixed, sigmoid, sorted_distinct
 from lossloom.llm.examples import SampleBound, labelled_sample, usable_labels
 from lossloom.llm.frames import named, per_text, with_fields
+from lossloom.llm.model_tables import arrays_of, table_of
 from lossloom.llm.ordinal_regression import SparseRows, fit_cumulative_link
 from lossloom.llm.words import Words
 from lossloom.workspace import Scratch
@@ -80,6 +82,15 @@ class QualityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as a small table, to be saved as Parquet."""
+        return table_of(spark, vars(self))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The model that ``to_table`` described. It gives exactly the same grades."""
+        return cls(**arrays_of(table, [field.name for field in fields(cls)]))
+
     def score(
         self,
         documents: DataFrame,

@@ -5,8 +5,9 @@ Each filter keeps its few strongest responses, the k-max pooling of Kalchbrenner
 the network can tell one stray word in a long text from several.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -16,6 +17,8 @@ from lossloom.llm.arrays import offsets_of, sigmoid
 
 # A longer text is convolved this many windows at a time, which takes about 15 MB.
 STRETCH_WORDS = 1 << 16
+_PARAMETERS = ("embeddings", "filters", "filter_biases", "output", "bias")
+NETWORK_ARRAYS = ("settings", *_PARAMETERS)
 
 
 @dataclass(frozen=True)
@@ -82,6 +85,20 @@ class TextNetwork:
         self.output = output.repeat(settings.maxima, 1) / settings.maxima
         self.bias = np.array([-3.0])
 
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """Everything that the network's scores depend on, named as in ``NETWORK_ARRAYS``."""
+        settings = np.array(json.dumps(asdict(self.settings)))
+        return {"settings": settings} | {name: getattr(self, name) for name in _PARAMETERS}
+
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> Self:
+        """The network that ``to_arrays`` described."""
+        stored = NetworkSettings(**json.loads(arrays["settings"].item()))
+        network = cls(replace(stored, widths=tuple(stored.widths)), arrays["embeddings"][:, 0])
+        for name in _PARAMETERS:
+            setattr(network, name, arrays[name])
+        return network
+
     def _windows(self, texts: Sequence[np.ndarray], own_evidence: Sequence[np.ndarray] = ()):
         """The rows and the inputs of every window, and which windows are each text's.
 

@@ -5,16 +5,18 @@ The network is fitted on a bounded sample. Scores and thresholds cover all rows.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossloom.llm.arrays import each_list, lists_of, records_of
 from lossloom.llm.examples import SampleBound, labelled_sample, usable_labels
 from lossloom.llm.frames import named, per_text, unused_name, with_fields
-from lossloom.llm.text_network import Examples, NetworkSettings, TextNetwork
+from lossloom.llm.model_tables import arrays_of, table_of
+from lossloom.llm.text_network import NETWORK_ARRAYS, Examples, NetworkSettings, TextNetwork
 from lossloom.llm.words import PUNCTUATION, Words
 from lossloom.operators.joins import measured
 from lossloom.workspace import Scratch
@@ -61,6 +63,16 @@ class ToxicityModel:
     words: HashedWords
     network: TextNetwork
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as a small table, to be saved as Parquet."""
+        return table_of(spark, vars(self.words) | self.network.to_arrays())
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The model that ``to_table`` described. It gives exactly the same scores."""
+        arrays = arrays_of(table, ("owners", "rows", *NETWORK_ARRAYS))
+        return cls(HashedWords(arrays["owners"], arrays["rows"]), TextNetwork.from_arrays(arrays))
+
     def score(self, documents: DataFrame, *, text: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, which depends on the whole text and on nothing else.
 
