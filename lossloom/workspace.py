@@ -58,6 +58,18 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffle files of each action in the block as soon as it ends."""
+    earlier = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if earlier != "true":
+            spark.conf.set(_DROP_SHUFFLES, earlier)
+
+
 class Scratch:
     """A new folder for a job's intermediate tables, removed when its ``with`` block ends.
 
@@ -79,13 +91,8 @@ class Scratch:
 
         The shuffle files behind them go at once, so a long job's disk use is that of one step.
         """
-        earlier = self._spark.conf.get(_DROP_SHUFFLES)
-        self._spark.conf.set(_DROP_SHUFFLES, "true")
-        try:
+        with dropping_shuffles(self._spark):
             return _stored(rows, self.new_path())
-        finally:
-            if earlier != "true":
-                self._spark.conf.set(_DROP_SHUFFLES, earlier)
 
     def __enter__(self) -> Self:
         return self
