@@ -1,27 +1,38 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding.
 
-Spark counts the corpus's marked words, and each frequent one is segmented once for all documents.
-That table is bounded and broadcast. A batch of documents adds its own rare chunks to it, each
-segmented once, and takes the ids by position. The texts are never shuffled.
+Each distinct marked word of the corpus is segmented once, and its ids are joined back by position.
+The chunks used most are broadcast, as far as a bound allows, so no hot chunk is ever shuffled. The
+places of the others meet by chunk, take its ids and return to their documents. A document travels
+to that join in short form, with one character per chunk, at a third of the size of its text.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossloom.llm.arrays import lists_of, offsets_of, records_of
-from lossloom.llm.frames import bounded_slices, named, per_text, with_fields
+from lossloom.llm.arrays import enumerated, lists_of, offsets_of, records_of
+from lossloom.llm.frames import (
+    DOCUMENT_KEY,
+    bounded_slices,
+    document_key,
+    named,
+    per_text,
+    unused_name,
+    with_fields,
+)
 from lossloom.llm.piece_model import loaded
 from lossloom.llm.shipping import ship_library
-from lossloom.workspace import Scratch
+from lossloom.workspace import Scratch, dropping_shuffles, staged
 
-TABLE_BYTES = 16 << 20
+TABLE_BYTES = 32 << 20
 _BATCH_BYTES = 4 << 20
 _BATCH_IDS = 1 << 20
 
@@ -34,39 +45,121 @@ def _shipped(spark: SparkSession, model_path: str) -> Broadcast:
     return spark.sparkContext.broadcast(serialized)
 
 
-def _chunk_table(documents: DataFrame, model: Broadcast, text: str, table_bytes: int) -> pa.Table:
-    """``chunk`` and ``ids`` of the chunks that repeat most, in at most ``table_bytes``."""
+def _id_type(model: Broadcast) -> tuple[str, pa.DataType]:
+    """The narrowest type that holds the model's ids, in Spark and in Arrow."""
+    return ("short", pa.int16()) if len(loaded(model.value)) <= 1 << 15 else ("int", pa.int32())
 
-    def repeated(texts: list[bytes]) -> Sequence:
-        chunks, _ = loaded(model.value).chunks(texts)
-        uses = np.bincount(chunks.indices.to_numpy())
-        counted = records_of(chunk=chunks.dictionary, uses=uses).filter(uses > 1)
-        return [lists_of([len(counted)] + [0] * (len(texts) - 1), counted)]
 
-    @F.arrow_udf("array<int>")
-    def segmented(chunks: pa.Array) -> pa.Array:
-        return loaded(model.value).segment(chunks)
+def _segmented(model: Broadcast) -> Column:
+    """The ``ids`` of each row's ``chunk``. Equal chunks that arrive together are segmented once."""
+    name, kind = _id_type(model)
+
+    def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunks in map(pc.dictionary_encode, batches):
+            ids = loaded(model.value).segment(chunks.dictionary)
+            yield ids.cast(pa.list_(kind)).take(chunks.indices)
+
+    return F.arrow_udf(segment, f"array<{name}>").asNondeterministic()("chunk").alias("ids")
+
+
+@dataclass(frozen=True)
+class _FrequentChunks:
+    """The broadcast part of the table, most used first. A chunk's *code* is its row, counted from
+    1, and 0 stands for any chunk that is not here."""
+
+    chunks: pa.Array
+    ids: pa.ListArray
+
+    def codes(self, chunks: pa.DictionaryArray) -> np.ndarray:
+        # This way round, Arrow hashes the batch's few chunks into a table, not the corpus's many.
+        places = pc.index_in(self.chunks, chunks.dictionary).fill_null(-1).to_numpy()
+        rows, codes = np.flatnonzero(places >= 0), np.zeros(len(chunks.dictionary), np.int32)
+        codes[places[rows]] = rows + 1
+        return codes[chunks.indices.to_numpy()]
+
+    def text_ids(
+        self, codes: np.ndarray, offsets: np.ndarray, rare: pa.ListArray | None = None
+    ) -> pa.ListArray:
+        """The ids of the texts that start at ``offsets``, given each text's ``rare`` chunks."""
+        rows, ids = codes - 1, self.ids
+        if rare is not None:
+            owners, _ = enumerated(rare.value_lengths().fill_null(0).to_numpy())
+            places, rare_ids = rare.flatten().flatten()
+            rows[offsets[owners] + places.to_numpy()] = len(ids) + np.arange(len(places))
+            ids = pa.concat_arrays([ids, rare_ids.cast(ids.type)])
+        in_order = ids.take(rows)
+        counts = np.diff(offsets_of(in_order.value_lengths().to_numpy())[offsets])
+        return lists_of(counts, in_order.flatten())
+
+
+def _frequent_chunks(
+    documents: DataFrame, model: Broadcast, text: str, table_bytes: int
+) -> tuple[_FrequentChunks, bool]:
+    """The chunks with the most uses per byte that fit ``table_bytes``, and whether that is all."""
+
+    def counted(texts: list[bytes]) -> Sequence:
+        chunks, _ = loaded(model.value).chunks(texts)
+        records = records_of(chunk=chunks.dictionary, uses=np.bincount(chunks.indices.to_numpy()))
+        return [lists_of([len(records)] + [0] * (len(texts) - 1), records)]
 
     schema = "chunks array<struct<chunk: string, uses: long>>"
-    per_batch = per_text(repeated, schema, text, batch_bytes=_BATCH_BYTES)["chunks"]
+    per_batch = per_text(counted, schema, text, batch_bytes=_BATCH_BYTES)["chunks"]
     chunks = documents.select(per_batch.alias("chunks")).select(F.inline("chunks"))
-    # Use counts fall into at most 256 tiers, and the table takes the highest tiers that fit.
-    tier = F.floor(4 * F.log2(F.sum("uses"))).alias("tier")
-    # A chunk has at most one four-byte id per byte, and two offsets.
-    size = F.sum(5 * F.octet_length("chunk").cast("long") + 8)
+    # A chunk has at most one id per byte, and two offsets.
+    size = (1 + _id_type(model)[1].byte_width) * F.octet_length("chunk").cast("long") + 8
+    # There are fewer than 400 tiers, and the highest ones that fit are taken.
+    tier = F.floor(4 * F.log2(F.col("uses") / size))
     with Scratch(documents.sparkSession, "chunk-table") as scratch:
-        tiered = scratch.staged(chunks.groupBy("chunk").agg(tier))
-        sizes = sorted(tiered.groupBy("tier").agg(size).collect(), reverse=True)
-        filled = np.cumsum([tier_bytes for _, tier_bytes in sizes])
+        distinct = scratch.staged(chunks.groupBy("chunk").agg(F.sum("uses").alias("uses")))
+        tiers = distinct.groupBy(tier.alias("tier")).agg(F.sum(size).alias("bytes"))
+        sizes = sorted(tiers.collect(), reverse=True)
+        filled = np.cumsum([row.bytes for row in sizes])
         fitting = [row.tier for row, used in zip(sizes, filled) if used <= table_bytes]
-        frequent = tiered.where(F.col("tier").isin(fitting))
-        return frequent.select("chunk", segmented("chunk").alias("ids")).toArrow()
+        table = distinct.where(tier.isin(fitting)).select("*", _segmented(model)).toArrow()
+        table = table.sort_by([("uses", "descending")])[: sys.maxunicode]
+        frequent = _FrequentChunks(*(table[name].combine_chunks() for name in ("chunk", "ids")))
+        return frequent, len(table) == distinct.count()
+
+
+def _rare_chunks(keyed: DataFrame, model: Broadcast, frequent: Broadcast) -> DataFrame:
+    """Per document, as ``rare``: the ``place`` and ``ids`` of each chunk that is not broadcast."""
+
+    def listed(texts: list[bytes]) -> Sequence:
+        chunks, offsets = loaded(model.value).chunks(texts)
+        places = np.flatnonzero(frequent.value.codes(chunks) == 0)
+        counts = np.diff(np.searchsorted(places, offsets))
+        own_places = places - np.repeat(offsets[:-1], counts)
+        records = records_of(place=own_places, chunk=chunks.take(places).dictionary_decode())
+        return [lists_of(counts, records)]
+
+    schema = "rare array<struct<place: int, chunk: string>>"
+    found = per_text(listed, schema, "text", batch_bytes=_BATCH_BYTES)["rare"].alias("rare")
+    places = keyed.select(*DOCUMENT_KEY, found).select(*DOCUMENT_KEY, F.inline("rare"))
+    by_chunk = places.repartition("chunk").sortWithinPartitions("chunk")
+    answers = by_chunk.select(*DOCUMENT_KEY, "place", _segmented(model)).repartition(*DOCUMENT_KEY)
+    rare = F.collect_set(F.struct("place", "ids")).alias("rare")
+    with dropping_shuffles(keyed.sparkSession):
+        return staged(answers.groupBy(*DOCUMENT_KEY).agg(rare), "rare-chunks")
+
+
+def _short_form(codes: np.ndarray) -> bytes:
+    """Codes as UTF-8 characters, so that the most used take the fewest bytes."""
+    characters = codes.astype("<i4").tobytes().decode("utf-32-le", "surrogatepass")
+    return characters.encode("utf-8", "surrogatepass")
+
+
+def _codes_of(short_forms: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of texts in short form, and where each text's start."""
+    texts = [form.decode("utf-8", "surrogatepass") for form in short_forms]
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<i4")
+    return codes, offsets_of([len(text) for text in texts])
 
 
 def encode(
     documents: DataFrame,
     model_path: str,
     *,
+    id_column: str = "doc_id",
     text: str = "text",
     with_decoded: bool = False,
     table_bytes: int = TABLE_BYTES,
@@ -74,32 +167,44 @@ def encode(
     """Add ``ids`` and ``n_tokens``: what the library gives without begin ids, end ids or sampling.
 
     ``with_decoded`` also adds ``decoded``, as ``decode`` would, in the same pass. ``table_bytes``
-    bounds the broadcast table and only affects the cost. The model file is read where the job is
-    submitted; one whose pieces can span words is refused.
+    bounds the broadcast part of the table and only affects the cost; if the whole table fits, no
+    document is shuffled. Otherwise the columns that are used later travel along, so leave out the
+    text if you can. The model file is read where the job is submitted; one whose pieces can span
+    words is refused.
 
-    A null or empty text has no ids. Every row is encoded alone, so repeated rows do not matter.
+    A null or empty text has no ids. Rows may be repeated, and ids may repeat or be null.
     """
     spark = documents.sparkSession
     model = _shipped(spark, model_path)
-    frequent = _chunk_table(documents, model, text, table_bytes)
-    table = spark.sparkContext.broadcast([column.combine_chunks() for column in frequent.columns])
-
-    def encoded(texts: list[bytes]) -> Sequence:
-        pieces, (known_chunks, known_ids) = loaded(model.value), table.value
-        chunks, text_offsets = pieces.chunks(texts)
-        entries = pc.index_in(chunks.dictionary, known_chunks).fill_null(-1).to_numpy().copy()
-        is_rare = entries < 0
-        entries[is_rare] = len(known_chunks) + np.arange(is_rare.sum())
-        rare_ids = pieces.segment(chunks.dictionary.filter(is_rare))
-        all_ids = pa.concat_arrays([known_ids.cast(rare_ids.type), rare_ids])
-
-        in_order = all_ids.take(entries[chunks.indices.to_numpy()])
-        counts = np.diff(offsets_of(in_order.value_lengths().to_numpy())[text_offsets])
-        ids = lists_of(counts, in_order.flatten())
-        return (ids, counts, pieces.decode(ids)) if with_decoded else (ids, counts)
-
+    table, is_whole = _frequent_chunks(documents, model, text, table_bytes)
+    frequent = spark.sparkContext.broadcast(table)
     schema = "ids array<int>, n_tokens long" + (", decoded string" if with_decoded else "")
-    return with_fields(documents, per_text(encoded, schema, text, batch_bytes=_BATCH_BYTES))
+
+    def coded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        chunks, offsets = loaded(model.value).chunks(texts)
+        return frequent.value.codes(chunks), offsets
+
+    def shortened(texts: list[bytes]) -> Sequence:
+        codes, offsets = coded(texts)
+        return [list(map(_short_form, np.split(codes, offsets[1:-1])))]
+
+    def encoded(texts: list[bytes], rare: pa.ListArray | None = None) -> Sequence:
+        ids = frequent.value.text_ids(*(coded if is_whole else _codes_of)(texts), rare)
+        decoded = [loaded(model.value).decode(ids)] if with_decoded else []
+        return ids, ids.value_lengths(), *decoded
+
+    if is_whole:
+        return with_fields(documents, per_text(encoded, schema, text, batch_bytes=_BATCH_BYTES))
+
+    own_key = document_key(id_column, text)
+    rare = _rare_chunks(documents.select(*own_key, named(text).alias("text")), model, frequent)
+    key, short, facts = (unused_name(documents, name) for name in ("key", "short_form", "facts"))
+    form = per_text(shortened, "form binary", text, batch_bytes=_BATCH_BYTES)["form"]
+    lookup = rare.select(F.struct(*DOCUMENT_KEY).alias(key), F.col("rare").alias(facts))
+    rows = documents.withColumns({key: F.struct(*own_key), short: form})
+    joined = rows.join(lookup.hint("merge"), key, "left")
+    result = per_text(encoded, schema, short, F.col(facts))
+    return with_fields(joined, result).drop(key, short, facts)
 
 
 def decode(rows: DataFrame, model_path: str, *, ids: str = "ids") -> DataFrame:

@@ -28,6 +28,7 @@ CLASHING_NAMES = (
     *("id", "text_hash", "record", "facts", "findings", "result", "original", "calibration"),
     *("n_words", "n_lines", "kept_text", "clean_text", "license", "ids", "score", "selected"),
     *("label", "weight", "size", "node", "host", "vector", "language", "threshold", "a.b`c"),
+    *("key", "short_form", "rare", "chunk", "place", "row", "may_hit"),
 )
 
 

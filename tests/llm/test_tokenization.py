@@ -1,6 +1,7 @@
 """Encoding by chunks and decoding against the SentencePiece library on whole texts."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from lossloom.llm.piece_model import MARKER, PieceModel, loaded
 from lossloom.llm.queries import piece_model_path
 from lossloom.llm.tokenization import decode, encode
 from lossloom.operators.small_tables import small_table
-from tests.llm.corpora import assert_same_rows, documents, prose, with_odd_rows
+from lossloom.workspace import checkpointed
+from tests.llm.corpora import assert_same_rows, documents, physical_plan, prose, with_odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +43,17 @@ def test_ids_and_texts_are_the_librarys_with_any_table_size(spark, library, tabl
     assert_same_rows(found.select("doc_id", "ids", "n_tokens", "decoded"), expected)
 
 
+def test_documents_meet_their_rare_chunks_without_their_texts(spark, library):
+    # The table holds over 57,344 chunks, so some codes are surrogates.
+    rows = [(it, " ".join(map(str, range(it, 90_000, 9)))) for it in range(9)]
+    rows.append((9, " ".join(f"{'rare' * 9}{it}" for it in range(9000))))
+    spread = checkpointed(documents(spark, rows))
+    found = encode(spread, piece_model_path(), table_bytes=3 << 20).select("doc_id", "ids")
+    assert_same_rows(found, [(it, library.encode(text)) for it, text in rows])
+    after_join, _ = physical_plan(found).split("SortMergeJoin", 1)
+    assert not re.search(r"\btext#", after_join)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([28705, 31999]), max_size=6)))
 @example([[0, 197, 1, 131]])
