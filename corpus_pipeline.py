@@ -66,8 +66,10 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids`` and ``n_tokens``; ``lossless`` says if they decode to it."""
-    encoded = encode(docs, piece_model_path(), with_decoded=True)
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
+    # A digest stands in for the text, which then need not be shuffled.
+    digested = docs.withColumn("lossless", F.md5(F.coalesce("text", F.lit(""))))
+    encoded = encode(digested, piece_model_path(), with_decoded=True)
+    lossless = F.md5("decoded") == F.col("lossless")
     return encoded.withColumn("lossless", lossless).drop("text", "decoded")
 
 
