@@ -115,9 +115,10 @@ def _frequent_chunks(
         sizes = sorted(tiers.collect(), reverse=True)
         filled = np.cumsum([row.bytes for row in sizes])
         fitting = [row.tier for row, used in zip(sizes, filled) if used <= table_bytes]
-        table = distinct.where(tier.isin(fitting)).select("*", _segmented(model)).toArrow()
-        table = table.sort_by([("uses", "descending")])[: sys.maxunicode]
-        frequent = _FrequentChunks(*(table[name].combine_chunks() for name in ("chunk", "ids")))
+        most_used = distinct.where(tier.isin(fitting)).orderBy(F.desc("uses"), "chunk")
+        # A code must fit one character of the short form.
+        table = most_used.select("chunk", _segmented(model)).toArrow()[: sys.maxunicode]
+        frequent = _FrequentChunks(*(column.combine_chunks() for column in table.columns))
         return frequent, len(table) == distinct.count()
 
 
