@@ -60,7 +60,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut benchmark passages of 13 words out of the others."""
-    found = find_contamination(_shielded(docs, "text"), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    found = find_contamination(_shielded(docs, "doc_id", "text"), benchmark)
     return _rewritten(found.where(~F.col("contaminated")), F.col("clean_text"))
 
 

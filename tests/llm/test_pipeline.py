@@ -1,14 +1,17 @@
 """The pipeline catches what is planted in a corpus and leaves the rest alone."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lossloom.llm.decontamination import find_contamination
 from lossloom.llm.queries import piece_model_path
 from lossloom.llm.tokenization import decode
 from lossloom.operators.small_tables import small_table
 from lossloom.workspace import staged
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, assert_same_rows, documents, edited, prose
 
 ITEM = prose(1, 30)
 CLEAN = {it: prose(100 + it, 80, 400) for it in range(200)}
@@ -73,5 +76,24 @@ def test_the_tokens_decode_to_the_cleaned_texts(outputs):
     assert dict(tokens.select("doc_id", "decoded").collect()) == dict(cleaned.collect())
 
 
+def test_a_benchmark_in_several_automata_cuts_the_same_as_in_one(spark, tmp_path, monkeypatch):
+    items = [(it, prose(it, 30)) for it in range(4)]
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    own, ids = f"{prose(9, 900)} ", [1, 1, None, 2]
+    quoting = [(it, own + item) for it, (_, item) in zip(ids, items)]
+    untouched = [(1, CLEAN[1]), (1, CLEAN[1]), (None, None)]
+    docs = documents(spark, [*items, *quoting, *untouched])
+
+    with_one = corpus_pipeline.without_benchmark_text(spark, docs, str(tmp_path))
+    sharded = partial(find_contamination, automaton_bytes=300)
+    monkeypatch.setattr(corpus_pipeline, "find_contamination", sharded)
+    with_several = corpus_pipeline.without_benchmark_text(spark, docs, str(tmp_path))
+
+    assert with_several.dtypes == docs.dtypes
+    assert_same_rows(with_several, with_one.collect())
+    assert_same_rows(with_several.select("doc_id", "text"), [(it, own) for it in ids] + untouched)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
