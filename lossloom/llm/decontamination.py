@@ -94,7 +94,7 @@ class _Matcher:
         breaks = np.flatnonzero(is_break)
         starts, ends = breaks[:-1], breaks[1:]
         may_match = ends - starts >= self._shortest
-        may_match |= np.isin(words.hashes[starts], self._one_word_items)
+        may_match |= np.logical_or.reduceat(np.isin(words.hashes, self._one_word_items), starts)
         starts, ends = starts[may_match], ends[may_match]
         rows = np.searchsorted(words.offsets, starts, "right") - 1
         return zip(rows.tolist(), starts.tolist(), ends.tolist())

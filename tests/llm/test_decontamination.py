@@ -1,14 +1,18 @@
 """Benchmark decontamination against its definition."""
 
+from collections import defaultdict
+
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from lossloom.llm import decontamination
 from lossloom.llm.decontamination import Limits, find_contamination
 from lossloom.llm.suffix_automaton import SuffixAutomaton
 from lossloom.llm.window_filter import WindowFilter
+from lossloom.llm.words import PUNCTUATION, Words
 from lossloom.operators.small_tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same_rows, by_row, documents, prose, with_odd_rows
@@ -51,6 +55,30 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, text, win
         assert matched == end - min(starts)
 
 
+@given(
+    st.lists(st.text("abc", max_size=7).map(" ".join), max_size=5),
+    st.lists(st.text("abcd", max_size=12).map(" ".join), max_size=4),
+    st.integers(1, 6),
+)
+@example(["b", "a b c c"], ["d a b d", "a b c", "", "b"], 4)
+def test_the_matcher_skips_no_stretch_that_holds_a_window(item_texts, texts, window):
+    items = [Row(id=str(it), text=text) for it, text in enumerate(item_texts)]
+    words = Words([text.encode() for text in texts], PUNCTUATION, lower=True)
+    found = defaultdict(decontamination._Hits)
+    decontamination._Matcher(items, window).add_hits(words, found)
+    for row, (_, n_hit, item_ids, _) in enumerate(brute_force.contamination(texts, items, window)):
+        hit = {place for span in found[row].spans for place in range(*span)}
+        assert (len(hit), sorted(found[row].items)) == (n_hit, item_ids)
+
+
+def test_a_one_word_item_is_found_after_its_neighbour_from_a_longer_item(spark):
+    items = benchmark(spark, [(1, "paris"), (2, f"{prose(1, 6)} in paris {prose(2, 6)}")])
+    found = find_contamination(documents(spark, [(1, "we met in paris today")]), items)
+    assert_same_rows(
+        found.select(*COLUMNS, "clean_text"), [(1, 5, 1, ["1"], True, "we met in  today")]
+    )
+
+
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 200])
 def test_hits_match_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
     words = LONG_ITEM.split()
