@@ -23,7 +23,10 @@ NETWORK_ARRAYS = ("settings", *_PARAMETERS)
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The network's shape and its training. ``filters`` is per width, ``maxima`` per filter."""
+    """The network's shape and its training. ``filters`` is per width, ``maxima`` per filter.
+
+    ``slots`` is the least size of the words' hash table, which grows with the vocabulary.
+    """
 
     slots: int = 1 << 18
     dimensions: int = 8

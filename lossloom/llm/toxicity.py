@@ -24,6 +24,7 @@ from lossloom.workspace import Scratch
 DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 1000
 _MIN_WORD_DOCUMENTS = 2
+_SLOTS_PER_FORM = 4
 _STANDARD_ERRORS = 2.0
 _STEM_BYTES = (4, 6)
 
@@ -39,16 +40,38 @@ class HashedWords:
     """Maps a word to an embedding row by its hash, or by that of its stem if that says more.
 
     Each slot remembers the hash that owns it, so the corpus's countless other words do not borrow
-    its meaning. More telling forms have higher rows.
+    its meaning. A form whose slot is taken has the next free one. More telling forms have higher
+    rows, and a free slot has row 0.
     """
 
     owners: np.ndarray
     rows: np.ndarray
 
+    @classmethod
+    def from_forms(cls, forms: np.ndarray, min_slots: int) -> Self:
+        """Give distinct forms the rows from 1 on, in a table that grows to hold them all."""
+        size = max(min_slots, _SLOTS_PER_FORM * len(forms))
+        owners, rows = np.zeros(size, np.int64), np.zeros(size, np.int32)
+        waiting, slots = np.arange(len(forms)) + 1, forms % size
+        while len(waiting):
+            is_free = rows[slots] == 0
+            np.maximum.at(rows, slots[is_free], waiting[is_free])
+            lost = rows[slots] != waiting
+            waiting, slots = waiting[lost], (slots[lost] + 1) % size
+        owners[rows > 0] = forms[rows[rows > 0] - 1]
+        return cls(owners, rows)
+
     def rows_of(self, forms: np.ndarray) -> np.ndarray:
         """The row of each form; 0 for an unknown one."""
-        slots = forms % len(self.owners)
-        return np.where(self.owners[slots] == forms, self.rows[slots], 0)
+        wanted = forms.ravel()
+        slots = wanted % len(self.owners)
+        rows = self.rows[slots]
+        places = np.flatnonzero((rows > 0) & (self.owners[slots] != wanted))
+        while len(places):
+            slots[places] = tried = (slots[places] + 1) % len(self.owners)
+            rows[places] = self.rows[tried]
+            places = places[(rows[places] > 0) & (self.owners[tried] != wanted[places])]
+        return rows.reshape(forms.shape)
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """For each text, the row of each word's most telling form."""
@@ -58,7 +81,7 @@ class HashedWords:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network with its words. Its size is set by ``NetworkSettings``."""
+    """A fitted network with its words. Its size follows the sample's vocabulary."""
 
     words: HashedWords
     network: TextNetwork
@@ -142,8 +165,8 @@ class _Vocabulary:
         return [lists_of(counts, np.concatenate(parts)) for parts in (encoded, owed)]
 
 
-def _vocabulary(sample: DataFrame, slots: int) -> _Vocabulary:
-    """Give slots to the sample's telling words and stems, then to its frequent words."""
+def _vocabulary(sample: DataFrame, min_slots: int) -> _Vocabulary:
+    """Give a row to every word and every telling stem that two or more sampled texts hold."""
     base = sample.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0] or 0.5
     listed = per_text(_listed_votes, "forms array<struct<form: long, votes: double>>", "text")
     uses = sample.select("label", listed["forms"].alias("forms")).select("label", F.inline("forms"))
@@ -155,15 +178,11 @@ def _vocabulary(sample: DataFrame, slots: int) -> _Vocabulary:
         F.greatest(_excess(toxic, clean, base), F.lit(0.0)).alias("evidence"),
     )
     useful = counted.where(f"documents >= {_MIN_WORD_DOCUMENTS} AND (form >= 0 OR evidence > 0)")
-    ranked = useful.orderBy(F.desc("evidence"), F.desc("documents"), "form")
-    best = ranked.limit(slots // 8).toArrow()
+    ranked = useful.orderBy("evidence", "documents", F.desc("form")).toArrow()
 
-    forms = best["form"].to_numpy()
-    winners = np.sort(np.unique(forms % slots, return_index=True)[1])[::-1]
-    words, taken = HashedWords(np.zeros(slots, np.int64), np.zeros(slots, np.int32)), forms[winners]
-    words.owners[taken % slots], words.rows[taken % slots] = taken, np.arange(len(taken)) + 1
+    words = HashedWords.from_forms(ranked["form"].to_numpy(), min_slots)
     # Row 0 stands for all unknown words, and gets a single clean vote.
-    toxic_votes, clean_votes = (best[name].to_numpy()[winners] for name in ("toxic", "clean"))
+    toxic_votes, clean_votes = (ranked[name].to_numpy() for name in ("toxic", "clean"))
     return _Vocabulary(words, np.append(0.0, toxic_votes), np.append(1.0, clean_votes), base)
 
 

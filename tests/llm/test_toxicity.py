@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lossloom.llm import text_network
 from lossloom.llm.examples import SampleBound, labelled_sample, usable_labels
 from lossloom.llm.text_network import Examples, NetworkSettings, TextNetwork
-from lossloom.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic
+from lossloom.llm.toxicity import HashedWords, calibrate_thresholds, fit_toxicity, flag_toxic
 from lossloom.operators.small_tables import small_table
 from lossloom.workspace import Scratch
 from tests.llm.corpora import assert_same_rows, documents, prose, with_clashes, with_odd_rows
@@ -85,6 +85,24 @@ def test_one_stray_word_is_told_from_several(spark):
     )
 
 
+@pytest.mark.parametrize("size", [5000, 70_000])
+def test_every_word_of_two_labelled_texts_gets_a_row_of_its_own(spark, size):
+    known, unknown = (" ".join(f"{letter}{it}" for it in range(size)) for letter in "wx")
+    rows = documents(spark, [(1, f"{known} first"), (2, f"{known} second")])
+    model = fit_toxicity(
+        rows, labels_of(spark, [(1, 0), (2, 0)]), settings=NetworkSettings(min_steps=1)
+    )
+    of_known, of_unknown = model.words.encode([known.encode(), unknown.encode()])
+    assert len(set(of_known.tolist()) - {0}) == size
+    assert not of_unknown.any()
+
+
+def test_forms_that_share_the_last_slot_keep_their_rows():
+    forms = np.array([63, -1, 127, -65, 0])
+    words = HashedWords.from_forms(forms, 64)
+    assert words.rows_of(np.array([forms, forms + 640])).tolist() == [[1, 2, 3, 4, 5], [0] * 5]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels_of(spark, []))
     assert model.score(documents(spark, [])).collect() == []
