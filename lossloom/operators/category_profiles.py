@@ -5,6 +5,7 @@ compare exactly, and the empty string is a value.
 """
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,22 +58,22 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def mixed_type_profile(rows: DataFrame, bins: int = TREE_BINS) -> DataFrame:
     """Distinct values and nulls of every column, whatever its type, and whether it fits ``bins``.
 
-    Each cell becomes a struct with one slot per type in the table. Values thus compare in their
-    own type: casting to text would merge instants around a clock change and split 0.0 from -0.0.
+    Columns of one type are counted together, so values compare in their own type: casting to text
+    would merge instants around a clock change and split 0.0 from -0.0. A task reads one column and
+    holds only that one's values, so ``rows`` should be a plain columnar scan.
     """
-    examples = {field.dataType: quoted(field.name) for field in rows.schema}
-    structs = []
-    for field in rows.schema:
-        slots = (
-            quoted(field.name) if kind == field.dataType else f"if(false, {example}, null)"
-            for kind, example in examples.items()
-        )
-        named = ", ".join(f"{slot} AS slot{number}" for number, slot in enumerate(slots))
-        structs.append(
-            f"struct({len(structs)} AS position, {quoted(field.name)} IS NULL AS is_null, {named})"
-        )
-    typed_cells = rows.selectExpr(f"inline(array({', '.join(structs)}))")
-    summary = typed_cells.groupBy(*typed_cells.columns).count().groupBy("position").agg(
+    by_type = {}
+    for position, field in enumerate(rows.schema):
+        values = rows.selectExpr(f"{position} AS position", f"{quoted(field.name)} AS value")
+        by_type.setdefault(field.dataType, []).append(values)
+    counts = (
+        reduce(DataFrame.union, columns)
+        .groupBy("position", "value")
+        .count()
+        .select("position", F.isnull("value").alias("is_null"), "count")
+        for columns in by_type.values()
+    )
+    summary = reduce(DataFrame.union, counts).groupBy("position").agg(
         F.count_if(~F.col("is_null")).alias("distinct_values"),
         F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_rows"),
         F.count("*").alias("categories"),

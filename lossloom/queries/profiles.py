@@ -36,7 +36,7 @@ FROM {sql.names(CATEGORICAL)} LEFT JOIN counts USING (feature) GROUP BY feature,
 
 def mixed_type_cardinality_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile a table with other names and types, to see which columns could be categories."""
-    return category_profiles.mixed_type_profile(spread(read_table(spark, sf_dir, "lineitem")))
+    return category_profiles.mixed_type_profile(read_table(spark, sf_dir, "lineitem"))
 
 
 MIXED_TYPE_CARDINALITY_SQL = """

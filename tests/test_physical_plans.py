@@ -55,5 +55,11 @@ def test_a_profile_reads_each_column_once(spark, small_tables):
     assert columns_read(plan) == sorted(CATEGORICAL)
 
 
+def test_a_task_of_the_mixed_profile_holds_one_column(spark, small_tables):
+    plan = plan_of(profiles.mixed_type_cardinality_profile(spark, small_tables))
+    columns = spark.read.parquet(f"{small_tables}/lineitem.parquet").columns
+    assert columns_read(plan) == sorted(columns) and plan.count("ReadSchema") == len(columns)
+
+
 def test_top_values_are_cut_before_the_shuffle(spark, small_tables):
     assert "row_number(), 10, Partial" in plan_of(profiles.top_categories(spark, small_tables))
