@@ -18,9 +18,10 @@ def ingest_csv_lines(lines: DataFrame, folder: str, interval: str | None = None)
     ``<folder>/totals`` and the stream needs no state.
     """
     spark = lines.sparkSession
-    judged = csv_lines.judge_lines(lines)
+    # A batch is cached and read by all three steps, of which only one needs the cells.
+    judged = csv_lines.without_cells(csv_lines.judge_lines(lines))
     steps = {
-        "claims": csv_lines.accepted_claims,
+        "claims": lambda batch: csv_lines.accepted_claims(csv_lines.with_accepted_cells(batch)),
         "rejected": csv_lines.rejected_lines,
         "totals": csv_lines.file_totals,
     }

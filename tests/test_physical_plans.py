@@ -8,8 +8,9 @@ from lossloom.learning.base import fit_on_all
 from lossloom.learning.trees import Forest
 from lossloom.operators.roles import labelled
 from lossloom.operators.scorecard import fit_scorecard
-from lossloom.queries import buckets, encoding, profiles, sampling
+from lossloom.queries import buckets, encoding, profiles, sampling, streams
 from lossloom.schema import CATEGORICAL
+from lossloom.streaming import claims
 from tests.compare import plan_of
 
 
@@ -63,3 +64,10 @@ def test_a_task_of_the_mixed_profile_holds_one_column(spark, small_tables):
 
 def test_top_values_are_cut_before_the_shuffle(spark, small_tables):
     assert "row_number(), 10, Partial" in plan_of(profiles.top_categories(spark, small_tables))
+
+
+def test_streamed_lines_are_cached_without_their_cells(spark, odd_tables, monkeypatch):
+    cached = []
+    monkeypatch.setattr(claims, "run_batches", lambda stream, *_: cached.extend(stream.columns))
+    streams.stream_csv_ingest(spark, odd_tables)
+    assert "verdict" in cached and "cells" not in cached
