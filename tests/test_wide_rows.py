@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossloom.operators import joins, ranking
+from lossloom.operators import joins, ranking, versions
 from tests.compare import assert_rows
 
 
@@ -36,3 +36,12 @@ def test_hot_and_null_keys_keep_their_latest_row(spark, monkeypatch, budget):
     )
     expected = ranking.latest_per_key(rows, "key", ["at", "number"]).collect()
     assert_rows(ranking.latest_wide_rows(rows.union(rows), "key", ["at", "number"]), expected)
+
+
+def test_latest_messages_are_picked_in_small_tasks(spark):
+    feed = spark.range(4000).selectExpr(
+        "id AS message_id", "id % 2000 AS id", "timestamp(null) AS sent_at"
+    )
+    latest = versions.latest_messages(feed)
+    assert_rows(latest.select("id", "message_id"), [(it, it + 2000) for it in range(2000)])
+    assert largest_task(latest) < 100
