@@ -45,3 +45,15 @@ def test_latest_messages_are_picked_in_small_tasks(spark):
     latest = versions.latest_messages(feed)
     assert_rows(latest.select("id", "message_id"), [(it, it + 2000) for it in range(2000)])
     assert largest_task(latest) < 100
+
+
+def test_claims_for_retraining_are_gathered_in_small_tasks(spark):
+    train = spark.range(1500).selectExpr("id", "'past' AS cat1", "1D AS loss")
+    test = spark.range(1000, 2000).selectExpr("id", "'open' AS cat1")
+    settled = spark.range(1).selectExpr(
+        "id", "id AS settlement_id", "timestamp(null) AS settled_at", "2D AS loss"
+    )
+    claims = versions.claims_with_current_loss(train, test, settled)
+    expected = [("past", 2.0, 1), ("past", 1.0, 1499), ("open", None, 500)]
+    assert_rows(claims.groupBy("cat1", "loss").count(), expected)
+    assert largest_task(claims) < 100
