@@ -1,6 +1,7 @@
 """The network's own descent, against MLlib's trainer."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,19 @@ def test_blocks_span_batches_and_keep_every_value_in_little_room():
     assert [len(block.bytes) for block in blocks] == [8, 4, 3]
 
 
+def test_blocks_are_multiplied_together_but_each_counts_once(monkeypatch):
+    random = np.random.default_rng(0)
+    rows = pa.table({"features": list(random.normal(size=(70, 3))), "bucket": np.arange(70) % 2})
+    packed = pa.Table.from_batches(gradients._blocks(4, rows.to_batches()))
+    blocks = list(packed.to_pandas().itertuples())
+    network = random.normal(size=32), [3, 5, 2], random.normal(size=3), random.random(3)
+    one_by_one = sum(next(gradients._sums(*network, [block])) for block in blocks)
+
+    monkeypatch.setattr(gradients, "_add_gradient", Mock(wraps=gradients._add_gradient))
+    assert next(gradients._sums(*network, blocks)) == approx(one_by_one, abs=1e-12)
+    assert (one_by_one[0], gradients._add_gradient.call_count) == (18, 3)
+
+
 def test_a_descent_ends_at_the_minimum_or_where_no_step_helps():
     *_, last = descend(lambda at: (1 + at @ at, 2 * at), np.array([3.0, -4.0]))
     assert last == approx([0, 0], abs=1e-6)
