@@ -150,7 +150,8 @@ class ModelData:
 
         def encode(part: str) -> DataFrame:
             rows = claims.part(part) if sizes[part] else claims.rows.limit(0)
-            return _dealt(claims.encoder.encode(rows, ROW_COLUMNS), task_count(sizes[part]))
+            dealt = _dealt(claims.encoder.pack(rows, ROW_COLUMNS), task_count(sizes[part]))
+            return checkpointed(claims.encoder.unpack(dealt, ROW_COLUMNS))
 
         return cls(claims, *map_concurrently(claims.rows.sparkSession, encode, sizes))
 
@@ -197,16 +198,16 @@ def task_count(rows: int) -> int:
     return max(1, math.isqrt(rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
-def _dealt(vectors: DataFrame, tasks: int) -> DataFrame:
+def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
     """Deal rows to tasks by a hash, and the copies of a row in turn from there on.
 
     So neither the input's partitioning has any effect, nor does a row with many copies overload a
     task.
     """
-    columns = vectors.columns
+    columns = rows.columns
     turns = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(tasks)) - 1))
-    shares = vectors.groupBy(*columns).count().withColumn("turn", turns)
+    shares = rows.groupBy(*columns).count().withColumn("turn", turns)
     task = (F.pmod(F.xxhash64("id", "loss"), tasks) + F.col("turn")) % tasks
     in_order = shares.repartitionById(tasks, task.cast("int")).sortWithinPartitions(*columns)
     copies = F.expr(f"explode(array_repeat(0, int((count - turn - 1) div {tasks} + 1)))")
-    return checkpointed(in_order.withColumn("copy", copies).select(*columns))
+    return in_order.withColumn("copy", copies).select(*columns)

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import groupby
 from typing import Self
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossloom.concurrency import run_concurrently
@@ -78,11 +79,6 @@ class FeatureEncoder:
         trees know which elements have no order, and it is preserved in Parquet.
         """
         require_columns(claims, self.columns)
-        attributes, elements = {}, self._elements()
-        for place, (kind, attribute) in enumerate(elements):
-            attributes.setdefault(kind, []).append({"idx": place, **attribute})
-        metadata = {"ml_attr": {"num_attrs": len(elements), "attrs": attributes}}
-
         rows = self.index.apply(claims)
         if self.one_hot:
             rows = rows.selectExpr(*map(quoted, keep), *self._named_inputs())
@@ -91,7 +87,49 @@ class FeatureEncoder:
             vector = F.col("features")
         else:
             vector = array_to_vector(F.expr(f"array({', '.join(self._inputs().values())})"))
-        return rows.select(*keep, vector.alias("features", metadata=metadata))
+        return rows.select(*keep, self._as_features(vector))
+
+    def pack(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The rows of ``encode`` in less room, for shuffles. They group and sort as those do.
+
+        A narrow column's index takes a byte instead of a double. Sparse vectors stay as they are.
+        """
+        if self.one_hot:
+            return self.encode(claims, keep)
+        require_columns(claims, self.columns)
+        parts = (f"{value} AS {name}" for name, (value, _) in self._packing().items())
+        return self.index.apply(claims).selectExpr(*map(quoted, keep), *parts)
+
+    def unpack(self, packed: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The rows of ``encode`` from those of ``pack``."""
+        if self.one_hot:
+            return packed
+        parts = (
+            f"cast({name} AS array<double>)" if is_array else f"array({name})"
+            for name, (_, is_array) in self._packing().items()
+        )
+        vector = array_to_vector(F.expr(f"concat({', '.join(parts)})"))
+        return packed.select(*keep, self._as_features(vector))
+
+    def _packing(self) -> dict[str, tuple[str, bool]]:
+        """Per packed column, in vector order: its SQL, and whether it is an array of indexes."""
+        vocabularies, parts = self.index.vocabularies, []
+        for are_indexed, neighbours in groupby(self.columns, lambda name: name in vocabularies):
+            names = list(neighbours)
+            if are_indexed:
+                kind = "tinyint" if all(vocabularies[name].size < 128 for name in names) else "int"
+                indexes = (f"{kind}({quoted(index_column(name))})" for name in names)
+                parts.append((f"array({', '.join(indexes)})", True))
+            else:
+                parts += [(finite_sql(name, self.fills[name]), False) for name in names]
+        return {f"packed_{place}": part for place, part in enumerate(parts)}
+
+    def _as_features(self, vector: Column) -> Column:
+        attributes, elements = {}, self._elements()
+        for place, (kind, attribute) in enumerate(elements):
+            attributes.setdefault(kind, []).append({"idx": place, **attribute})
+        metadata = {"ml_attr": {"num_attrs": len(elements), "attrs": attributes}}
+        return vector.alias("features", metadata=metadata)
 
     def stages(self, spark: SparkSession) -> tuple[list[Transformer], list[str]]:
         """Plain MLlib stages that add ``features`` as ``encode`` does, and all columns they add."""
